@@ -36,10 +36,14 @@ def null_markers_to_null(c: str | Column, markers: Iterable[str] = NULL_MARKERS)
 
 
 def parse_number(c: str | Column) -> Column:
-    """A string trimmed of white space and parsed as a finite double, else null."""
+    """A string trimmed of white space and parsed as a finite double, else null.
+
+    Callers that derive several values from one parse should project the
+    result into a column once and build on that column.
+    """
     text = strip_space(_c(c).cast("string"))
-    num = F.when(text.rlike(NUMBER_TEXT_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(num) & (F.abs(num) < F.lit(float("inf"))), num)
+    num = F.when(text.rlike(NUMBER_TEXT_PATTERN), text).try_cast("double")
+    return F.when(F.abs(num) < F.lit(float("inf")), num)
 
 
 def finite(c: str | Column) -> Column:
@@ -58,17 +62,26 @@ def binary_label(c: str | Column, positives: Iterable[str] = POSITIVE_LABELS) ->
     return F.when(pos, 1).otherwise(0).cast("int")
 
 
+def integral_of(num: str | Column) -> Column:
+    """An already parsed number as an integer when it is whole, else null."""
+    n = _c(num)
+    return F.when(n == F.floor(n), n).try_cast("long").try_cast("int")
+
+
+def truncated_of(num: str | Column) -> Column:
+    """An already parsed number truncated toward zero, or 0 when null."""
+    n = _c(num)
+    return F.coalesce(F.when(n >= 0, F.floor(n)).otherwise(F.ceil(n)).try_cast("int"), F.lit(0))
+
+
 def integral_label(c: str | Column) -> Column:
     """The value as an integer when it parses as a finite whole number, else null."""
-    num = parse_number(c)
-    return F.when(num == F.floor(num), num.try_cast("long")).try_cast("int")
+    return integral_of(parse_number(c))
 
 
 def truncated_label(c: str | Column) -> Column:
     """The parsed number truncated toward zero, or 0 when it does not parse."""
-    num = parse_number(c)
-    trunc = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num))
-    return F.coalesce(trunc.try_cast("int"), F.lit(0)).cast("int")
+    return truncated_of(parse_number(c))
 
 
 def filled_rating(c: str | Column, fill: float = 3.0) -> Column:
@@ -84,11 +97,11 @@ def sentiment_name(label: str | Column) -> Column:
     return F.when(col == 1, F.lit("positive")).when(col == 0, F.lit("negative"))
 
 
-def number_or_text_key(c: str | Column) -> Column:
+def number_or_text_key(raw: str | Column, num: str | Column) -> Column:
     """A grouping key that compares values as numbers when they parse.
 
-    ``'1'`` and ``'1.0'`` share a key; unparseable values compare as text and
-    nulls compare equal to nulls.
+    ``num`` is the already parsed number of ``raw``. ``'1'`` and ``'1.0'``
+    share a key; unparseable values compare as text and nulls equal nulls.
     """
-    num = parse_number(c)
-    return F.struct(num.alias("num"), F.when(num.isNull(), _c(c)).alias("text"))
+    n = _c(num)
+    return F.struct(n.alias("num"), F.when(n.isNull(), _c(raw)).alias("text"))

@@ -128,12 +128,17 @@ def classifier_terms(c: str | Column) -> Column:
 
 
 def with_bigrams(tokens: Column) -> Column:
-    """Tokens followed by each pair of adjacent tokens joined by one space."""
-    pairs = F.transform(
-        F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
-        lambda t, i: F.concat(F.element_at(tokens, i + 1), F.lit(" "), t),
+    """Tokens followed by each pair of adjacent tokens joined by one space.
+
+    ``zip_with`` evaluates each array argument once; pass a column reference
+    so the tokens are not recomputed.
+    """
+    pairs = F.zip_with(
+        tokens,
+        F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(1))),
+        lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b)),
     )
-    return F.concat(tokens, pairs)
+    return F.concat(tokens, F.filter(pairs, lambda p: p.isNotNull()))
 
 
 def excerpt(c: str | Column, n: int) -> Column:

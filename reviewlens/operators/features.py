@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens import session
 from reviewlens.functions import text as TX
 
 TEST, TRAIN = "test", "train"
@@ -66,12 +67,16 @@ def stratified_split(
     locate the bucket holding each label's cut, and only rows of that one
     bucket are ranked. No task ever ranks a whole label.
     """
-    counts = {r[0]: r[1] for r in df.groupBy(label_col).count().collect()}
-    quota = split_quotas(counts, test_size)
     spark = df.sparkSession
     h = F.xxhash64(F.lit(seed), F.col(id_col))
-    keyed = df.withColumn("__h", h).withColumn("__b", F.shiftrightunsigned(F.col("__h"), 64 - bucket_bits))
+    # Written once to the reliable checkpoint folder: read three times below.
+    keyed = session.cut_lineage(
+        df.withColumn("__h", h).withColumn("__b", F.shiftrightunsigned(F.col("__h"), 64 - bucket_bits))
+    )
     per_bucket = keyed.groupBy(label_col, "__b").agg(F.count(F.lit(1)).alias("__nb"))
+    # One row per label, from the small bucket table.
+    counts = {r[0]: r[1] for r in per_bucket.groupBy(label_col).agg(F.sum("__nb")).collect()}
+    quota = split_quotas(counts, test_size)
     quotas = spark.createDataFrame([(int(k), int(v)) for k, v in quota.items()], f"{label_col} int, __q long")
     wb = Window.partitionBy(label_col).orderBy("__b")
     cum = per_bucket.join(F.broadcast(quotas), label_col).select(
@@ -94,7 +99,8 @@ def stratified_split(
     inside = marked.filter(F.col("__b") == F.col("__cut")).withColumn(
         "split", F.when(F.row_number().over(w) <= F.col("__left"), F.lit(TEST)).otherwise(F.lit(TRAIN))
     )
-    return outside.unionByName(inside).drop("__h", "__b", "__cut", "__left")
+    out = outside.unionByName(inside).drop("__h", "__b", "__cut", "__left")
+    return out
 
 
 # ---------------------------------------------------------------- vocabulary
@@ -105,11 +111,12 @@ def document_terms(docs: DataFrame, *, id_col: str, text_col: str, bigrams: bool
     Documents are hash-partitioned by id first, so the per-document count is
     computed where the document lives.
     """
-    tokens = TX.classifier_terms(text_col)
+    tokens = F.col("__tokens")
     terms = TX.with_bigrams(tokens) if bigrams else tokens
     return (
         docs.select(id_col, text_col)
         .repartition(id_col)
+        .select(id_col, TX.classifier_terms(text_col).alias("__tokens"))
         .select(id_col, F.explode(terms).alias("term"))
         .groupBy(id_col, "term")
         .agg(F.count(F.lit(1)).cast("int").alias("c"))

@@ -89,10 +89,11 @@ def coerce_label(df: DataFrame, source: str, target: str = C.LABEL_COL, *, on_in
     drops the rest; ``"zero"`` truncates parseable values toward zero and turns
     anything else into 0.
     """
+    parsed = df.withColumn("__num", P.parse_number(source))
     if on_invalid == "drop":
-        return df.withColumn(target, P.integral_label(source)).filter(F.col(target).isNotNull())
+        return parsed.withColumn(target, P.integral_of("__num")).filter(F.col(target).isNotNull()).drop("__num")
     if on_invalid == "zero":
-        return df.withColumn(target, P.truncated_label(source))
+        return parsed.withColumn(target, P.truncated_of("__num")).drop("__num")
     raise ValueError(f"on_invalid must be 'drop' or 'zero', not {on_invalid!r}")
 
 
@@ -189,6 +190,18 @@ def validate_reviews(
 EXPORT_CONTENT = ("feedback", "sentiment_label", "ratings")
 
 
+def _export_parsed(raw: DataFrame, id_col: str) -> DataFrame:
+    """Export lines with null markers removed and label and rating parsed once."""
+    text, label, rating = EXPORT_CONTENT
+    df = raw.select(
+        F.col(id_col),
+        P.null_markers_to_null(text).alias(text),
+        P.null_markers_to_null(label).alias(label),
+        P.null_markers_to_null(rating).alias(rating),
+    )
+    return df.select("*", P.parse_number(label).alias("__ln"), P.parse_number(rating).alias("__rn"))
+
+
 def clean_export(raw: DataFrame, *, id_col: str = "export_row") -> DataFrame:
     """Spreadsheet export to the cleaned stage.
 
@@ -197,26 +210,19 @@ def clean_export(raw: DataFrame, *, id_col: str = "export_row") -> DataFrame:
     stays), missing feedback dropped, label parsed as a whole number (else the
     line is dropped), rating parsed, sentiment named and length features added.
     """
-    df = raw.select(*[c for c in raw.columns if not c.lower().startswith("unnamed")])
     text, label, rating = EXPORT_CONTENT
-    df = df.select(
-        F.col(id_col),
-        P.null_markers_to_null(text).alias(text),
-        P.null_markers_to_null(label).alias(label),
-        P.null_markers_to_null(rating).alias(rating),
-    )
+    df = _export_parsed(raw, id_col)
     df = dedupe_content(
         df,
         [text, label, rating],
         id_col=id_col,
-        keys={label: P.number_or_text_key(label), rating: P.number_or_text_key(rating)},
+        keys={label: P.number_or_text_key(label, "__ln"), rating: P.number_or_text_key(rating, "__rn")},
     )
-    df = df.filter(F.col(text).isNotNull())
-    df = df.select(
+    df = df.filter(F.col(text).isNotNull()).select(
         F.col(id_col),
         F.col(text).alias(C.TEXT_COL),
-        P.integral_label(label).alias("sentiment_label"),
-        P.parse_number(rating).alias(C.RATING_COL),
+        P.integral_of("__ln").alias("sentiment_label"),
+        F.col("__rn").alias(C.RATING_COL),
     ).filter(F.col("sentiment_label").isNotNull())
     return df.select(
         id_col,
@@ -232,23 +238,16 @@ def clean_export(raw: DataFrame, *, id_col: str = "export_row") -> DataFrame:
 def export_cleaning_counts(raw: DataFrame, *, id_col: str = "export_row") -> DataFrame:
     """One row: lines in, repeated lines, lines dropped for missing feedback or a bad label, lines out."""
     text, label, rating = EXPORT_CONTENT
-    df = raw.select(
-        F.col(id_col),
-        P.null_markers_to_null(text).alias(text),
-        P.null_markers_to_null(label).alias(label),
-        P.null_markers_to_null(rating).alias(rating),
-    )
+    df = _export_parsed(raw, id_col)
     groups = df.groupBy(
-        F.col(text), P.number_or_text_key(label).alias("lk"), P.number_or_text_key(rating).alias("rk")
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min_by(F.col(label), F.col(id_col)).alias(label),
-    )
+        F.col(text), P.number_or_text_key(label, "__ln").alias("lk"), P.number_or_text_key(rating, "__rn").alias("rk")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    bad_label = P.integral_of(F.col("lk.num")).isNull()
     return groups.agg(
         F.sum("n").alias("n_in"),
         F.sum(F.col("n") - 1).alias("n_repeats"),
         F.count_if(F.col(text).isNull()).alias("n_missing_text"),
-        F.count_if(F.col(text).isNotNull() & P.integral_label(label).isNull()).alias("n_bad_label"),
+        F.count_if(F.col(text).isNotNull() & bad_label).alias("n_bad_label"),
     ).select(
         F.col("n_in").cast("long"),
         F.col("n_repeats").cast("long"),
