@@ -9,6 +9,8 @@ from reviewlens import session
 from reviewlens.operators import audit, rates, signals
 from reviewlens.plans import reviews as R
 from reviewlens.plans import tables as TB
+from reviewlens.config import DEFAULT_LEXICON as _LEX
+from reviewlens.plans.tables import FLAGGED_REVIEWS_SQL as _F, VALIDATED_REVIEWS_SQL as _V, _sql_str
 
 
 def concern_by_hospital(spark: SparkSession, tables_dir: str, min_reviews: int = 5) -> DataFrame:
@@ -94,3 +96,107 @@ def concern_report(spark: SparkSession, tables_dir: str, *, output: str | None =
         f"{path}/summary"
     )
     return spark.read.parquet(f"{path}/summary")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_CATS = list(_LEX)
+
+
+def _pct(part: str, total: str) -> str:
+    return f"(CASE WHEN {total} > 0 THEN 100.0 * CAST({part} AS DOUBLE) / CAST({total} AS DOUBLE) END)"
+
+
+_HOSPITAL_RATES_SQL = f"""
+SELECT hospital_name,
+       {', '.join(_pct(f'sum(flag_{c})', 'count(*)') + f' AS {c}_rate' for c in _CATS)},
+       CAST(count(*) AS BIGINT) AS total_reviews
+FROM ({_F}) WHERE hospital_name IS NOT NULL
+GROUP BY hospital_name HAVING count(*) >= 5
+"""
+
+CONCERN_BY_HOSPITAL_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY mistreatment_rate DESC, hospital_name) AS INTEGER) AS rank
+FROM ({_HOSPITAL_RATES_SQL})
+"""
+
+OVERVIEW_KPIS_SQL = f"""
+SELECT n_total, n_positive, n_negative, n_flagged, n_type_a, n_type_b,
+       {_pct('n_positive', 'n_total')} AS pct_positive, {_pct('n_flagged', 'n_total')} AS pct_flagged,
+       {_pct('n_type_a', 'n_total')} AS pct_type_a, {_pct('n_type_b', 'n_total')} AS pct_type_b
+FROM (SELECT CAST(count(*) AS BIGINT) AS n_total,
+             CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS n_positive,
+             CAST(count(*) FILTER (WHERE label = 0) AS BIGINT) AS n_negative,
+             CAST(count(*) FILTER (WHERE flag_any_concern = 1) AS BIGINT) AS n_flagged,
+             CAST(count(*) FILTER (WHERE label = 1 AND flag_any_concern = 1) AS BIGINT) AS n_type_a,
+             CAST(count(*) FILTER (WHERE label = 0 AND flag_any_concern = 0) AS BIGINT) AS n_type_b
+      FROM ({_F}))
+"""
+
+CONCERN_TOTALS_SQL = " UNION ALL ".join(
+    f"SELECT {_sql_str(c)} AS category, CAST(sum(flag_{c}) AS BIGINT) AS n_flagged, "
+    f"{_pct(f'sum(flag_{c})', 'count(*)')} AS rate FROM ({_F})"
+    for c in _CATS + ["any_concern"]
+)
+
+CONCERN_BY_SENTIMENT_SQL = " UNION ALL ".join(
+    f"SELECT {_sql_str(c)} AS category, {v} AS label, CAST(count(*) FILTER (WHERE label = {v}) AS BIGINT) AS n, "
+    f"{_pct(f'count(*) FILTER (WHERE label = {v} AND flag_{c} = 1)', f'count(*) FILTER (WHERE label = {v})')} AS rate "
+    f"FROM ({_F})"
+    for c in _CATS for v in (0, 1)
+)
+
+CONCERN_LIFT_SQL = f"""
+SELECT category, neg_rate, pos_rate, neg_rate - pos_rate AS lift,
+       CAST(row_number() OVER (ORDER BY neg_rate - pos_rate NULLS LAST, category) AS INTEGER) AS rank
+FROM (SELECT category, max(rate) FILTER (WHERE label = 0) AS neg_rate, max(rate) FILTER (WHERE label = 1) AS pos_rate
+      FROM ({CONCERN_BY_SENTIMENT_SQL}) GROUP BY category)
+"""
+
+CONCERN_COOCCURRENCE_SQL = " UNION ALL ".join(
+    f"SELECT {_sql_str(a)} AS category_a, {_sql_str(b)} AS category_b, "
+    f"CAST(count(*) FILTER (WHERE flag_{a} = 1 AND flag_{b} = 1) AS BIGINT) AS n FROM ({_F})"
+    for a in _CATS for b in _CATS
+)
+
+MISMATCH_SUMMARY_SQL = f"""
+WITH c AS (SELECT count(*) AS n,
+                  count(*) FILTER (WHERE label = 1 AND flag_any_concern = 1) AS a,
+                  count(*) FILTER (WHERE label = 0 AND flag_any_concern = 0) AS b FROM ({_F}))
+SELECT 'A: positive_label+concern_flags' AS mismatch_type, CAST(a AS BIGINT) AS n, {_pct('a', 'n')} AS pct FROM c
+UNION ALL SELECT 'B: negative_label+no_flags', CAST(b AS BIGINT), {_pct('b', 'n')} FROM c
+UNION ALL SELECT 'consistent', CAST(n - a - b AS BIGINT), {_pct('n - a - b', 'n')} FROM c
+"""
+
+TOP_HOSPITALS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, hospital_name, mistreatment_rate AS value
+FROM ({CONCERN_BY_HOSPITAL_SQL}) WHERE rank <= 15
+"""
+
+HOSPITAL_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT hospital_name, {_sql_str(c)} AS category, {c}_rate AS rate FROM ({CONCERN_BY_HOSPITAL_SQL}) WHERE rank <= 15"
+    for c in _CATS
+)
+
+_ALL_KEYWORDS = [k for kws in _LEX.values() for k in kws]
+
+TOP_KEYWORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, keyword) AS INTEGER) AS rank, keyword, n
+FROM (SELECT keyword, CAST(count(*) FILTER (WHERE contains(lower(coalesce(review_text, '')), keyword)) AS BIGINT) AS n
+      FROM ({_V}) CROSS JOIN (SELECT unnest([{', '.join(_sql_str(k) for k in dict.fromkeys(_ALL_KEYWORDS))}]) AS keyword)
+      GROUP BY keyword)
+WHERE n > 0
+QUALIFY rank <= 12
+"""
+
+CONCERN_REPORT_SQL = f"""
+WITH r AS ({CONCERN_BY_HOSPITAL_SQL}),
+     f AS ({_F})
+SELECT CAST((SELECT count(*) FROM r) AS BIGINT) AS n_hospitals,
+       'flag_mistreatment' AS ranked_by,
+       coalesce((SELECT hospital_name FROM r WHERE rank = 1), 'N/A') AS top_hospital,
+       coalesce((SELECT mistreatment_rate FROM r WHERE rank = 1), 0.0) AS top_rate,
+       coalesce((SELECT list(hospital_name ORDER BY rank) FROM r WHERE rank <= 5), []) AS top5,
+       CAST((SELECT count(*) FROM f WHERE label = 1 AND flag_any_concern = 1) AS BIGINT) AS n_type_a,
+       CAST((SELECT count(*) FROM f WHERE label = 0 AND flag_any_concern = 0) AS BIGINT) AS n_type_b
+"""

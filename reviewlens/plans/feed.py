@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens import session
+from reviewlens.config import DEFAULT_LEXICON
 from reviewlens.plans import tables as TB
+from reviewlens.plans.tables import _WS, _sql_str
 from reviewlens.streaming import triage
 
 
@@ -31,3 +33,22 @@ def triage_review_stream(spark: SparkSession, tables_dir: str, *, output: str |
     )
     query.awaitTermination()
     return triage.read_triage_output(spark, f"{run}/output")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _triggers(cat: str) -> str:
+    t = "lower(review_text)"
+    items = ", ".join(f"CASE WHEN contains({t}, {_sql_str(k)}) THEN {_sql_str(k)} END" for k in DEFAULT_LEXICON[cat])
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+TRIAGE_REVIEW_STREAM_SQL = f"""
+SELECT feed_id, received_at, hospital_name, {', '.join(DEFAULT_LEXICON)},
+       {' OR '.join(f'len({c}) > 0' for c in DEFAULT_LEXICON)} AS needs_review
+FROM (SELECT feed_id, min(received_at) AS received_at, arg_min(hospital_name, received_at) AS hospital_name,
+             {', '.join(f'arg_min({_triggers(c)}, received_at) AS {c}' for c in DEFAULT_LEXICON)}
+      FROM review_feed
+      WHERE review_text IS NOT NULL AND regexp_replace(review_text, '[{_WS}]+', '', 'g') <> ''
+      GROUP BY feed_id)
+"""

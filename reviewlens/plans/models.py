@@ -19,6 +19,7 @@ from reviewlens import config as C
 from reviewlens import session
 from reviewlens.operators import classify, evaluate, features, signals
 from reviewlens.plans import tables as TB
+from reviewlens.plans.tables import EXPORT_STAGE_SQL as _EX
 
 EXPORT_ID = "export_row"
 
@@ -200,3 +201,31 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = classify.score(model, rows).select(EXPORT_ID, "y_prob_positive")
     after = classify.score(reloaded, rows).select(EXPORT_ID, F.col("y_prob_positive").alias("y_prob_reloaded"))
     return before.join(after, EXPORT_ID)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_DOC_TERMS = f"""
+WITH d AS (SELECT export_row, regexp_extract_all(lower(coalesce(review_text, '')), '[\\pL\\pN_]{{2,}}') AS tok
+           FROM ({_EX}) WHERE sentiment_label IN (0, 1)),
+     t AS (SELECT export_row, unnest(tok) AS term FROM d
+           UNION ALL
+           SELECT export_row, unnest(list_transform(range(1, len(tok)), lambda i: tok[i] || ' ' || tok[i + 1])) FROM d)
+SELECT export_row, term, CAST(count(*) AS INTEGER) AS c FROM t GROUP BY export_row, term
+"""
+
+NGRAM_VOCABULARY_SQL = f"""
+WITH dt AS ({_DOC_TERMS}),
+     n AS (SELECT count(*) AS n FROM ({_EX}) WHERE sentiment_label IN (0, 1)),
+     kept AS (SELECT term, count(*) AS df, sum(c) AS total FROM dt GROUP BY term HAVING count(*) >= 2
+              ORDER BY total DESC, term LIMIT 10000)
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index, CAST(df AS BIGINT) AS df,
+       CAST(total AS BIGINT) AS total, 1.0 + ln((1.0 + (SELECT n FROM n)) / (1.0 + df)) AS idf
+FROM kept
+"""
+
+TFIDF_WEIGHTS_SQL = f"""
+WITH raw AS (SELECT dt.export_row, dt.term, (1.0 + ln(dt.c)) * v.idf AS r
+             FROM ({_DOC_TERMS}) dt JOIN ({NGRAM_VOCABULARY_SQL}) v USING (term))
+SELECT export_row, term, r / sqrt(sum(r * r) OVER (PARTITION BY export_row)) AS weight FROM raw
+"""

@@ -14,6 +14,16 @@ from reviewlens import session
 from reviewlens.functions import lexicon as L
 from reviewlens.operators import prepare, signals
 from reviewlens.plans import tables as TB
+from reviewlens.config import DEFAULT_LEXICON as _LEX
+from reviewlens.plans.tables import (
+    EXPORT_STAGE_SQL as _EXPORT_STAGE_SQL,
+    FLAGGED_REVIEWS_SQL as _F,
+    VALIDATED_REVIEWS_SQL as _V,
+    _sql_str,
+    sql_label,
+    sql_missing,
+    sql_number,
+)
 
 FLAGGED_COLUMNS = (
     "review_id", "review_text", "label", "hospital_name", "rating", "review_date",
@@ -171,3 +181,77 @@ def concern_flags_custom_lexicon(spark: SparkSession, tables_dir: str) -> DataFr
     v = TB.validated_reviews(spark, tables_dir)
     lex = TB.read_table(spark, tables_dir, TB.CONCERN_LEXICONS)
     return signals.custom_lexicon_flags(v, lex)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INGEST_LIBRARY_REVIEWS_SQL = _V
+BUILD_FLAGGED_STAGE_SQL = _F
+LOAD_STAGED_REVIEWS_SQL = _F
+STAGE_CSV_ROUNDTRIP_SQL = _F
+INGEST_FEEDBACK_EXPORT_SQL = _EXPORT_STAGE_SQL
+
+DROP_INCOMPLETE_REVIEWS_SQL = f"""
+SELECT n_in, n_missing_text, n_missing_sentiment, n_dropped, n_in - n_dropped AS n_out
+FROM (SELECT CAST(count(*) AS BIGINT) AS n_in,
+             CAST(count(*) FILTER (WHERE {sql_missing('review_text')}) AS BIGINT) AS n_missing_text,
+             CAST(count(*) FILTER (WHERE {sql_missing('sentiment')}) AS BIGINT) AS n_missing_sentiment,
+             CAST(count(*) FILTER (WHERE {sql_missing('review_text')} OR {sql_missing('sentiment')}) AS BIGINT) AS n_dropped
+      FROM hospital_reviews)
+"""
+
+BINARISE_SENTIMENT_SQL = f"""
+SELECT sentiment, {sql_label('sentiment')} AS label, CAST(count(*) AS BIGINT) AS n
+FROM hospital_reviews WHERE sentiment IS NOT NULL GROUP BY sentiment
+"""
+
+COERCE_LABEL_DROP_SQL = f"""
+SELECT export_row, label FROM (
+  SELECT export_row, CASE WHEN n = floor(n) THEN TRY_CAST(TRY_CAST(n AS BIGINT) AS INTEGER) END AS label
+  FROM (SELECT export_row, {sql_number('sentiment_label')} AS n FROM feedback_export))
+WHERE label IS NOT NULL
+"""
+
+COERCE_LABEL_ZERO_SQL = f"""
+SELECT export_row, CAST(coalesce(TRY_CAST(trunc(n) AS INTEGER), 0) AS INTEGER) AS label
+FROM (SELECT export_row, {sql_number('sentiment_label')} AS n FROM feedback_export)
+"""
+
+COERCE_RATING_SQL = f"""
+SELECT export_row, rating, CAST(trunc(coalesce(rating, 3.0)) AS INTEGER) AS rating_filled
+FROM (SELECT export_row, {sql_number('ratings')} AS rating FROM feedback_export)
+"""
+
+DEDUPE_REVIEWS_SQL = """
+SELECT min(review_id) AS review_id, review_text, sentiment, hospital_name, rating, review_date,
+       CAST(count(*) AS BIGINT) AS n_copies
+FROM hospital_reviews GROUP BY review_text, sentiment, hospital_name, rating, review_date
+"""
+
+FILTER_FLAGGED_SQL = f"SELECT review_id, label, hospital_name FROM ({_F}) WHERE flag_any_concern = 1"
+
+MISMATCH_CASES_SQL = f"""
+SELECT review_id, label, flag_any_concern, hospital_name,
+       CASE WHEN label = 1 THEN 'A: positive_label+concern_flags' ELSE 'B: negative_label+no_flags' END AS mismatch_type
+FROM ({_F}) WHERE (label = 1 AND flag_any_concern = 1) OR (label = 0 AND flag_any_concern = 0)
+"""
+
+LEXICON_PREDICT_SQL = f"SELECT review_id, label, CAST(flag_any_concern = 0 AS INTEGER) AS y_pred FROM ({_F})"
+
+EXPLAIN_FLAGS_SQL = f"""
+SELECT v.review_id, k.category, k.position, k.keyword
+FROM ({_V}) v JOIN (VALUES {', '.join(f"({_sql_str(c)}, {i + 1}, {_sql_str(k)})" for c, kws in _LEX.items() for i, k in enumerate(kws))})
+     AS k(category, position, keyword)
+  ON contains(lower(coalesce(v.review_text, '')), k.keyword)
+"""
+
+CONCERN_FLAGS_CUSTOM_LEXICON_SQL = f"""
+WITH kw AS (SELECT DISTINCT lexicon_name, category, lower(keyword) AS keyword FROM concern_lexicons WHERE keyword <> ''),
+     pairs AS (SELECT DISTINCT lexicon_name, category FROM concern_lexicons),
+     v AS (SELECT review_id, lower(coalesce(review_text, '')) AS t FROM ({_V}))
+SELECT v.review_id, p.lexicon_name, p.category,
+       CAST(count(kw.keyword) > 0 AS INTEGER) AS flag, CAST(count(kw.keyword) AS INTEGER) AS n_matched
+FROM v CROSS JOIN pairs p
+LEFT JOIN kw ON kw.lexicon_name = p.lexicon_name AND kw.category = p.category AND contains(v.t, kw.keyword)
+GROUP BY v.review_id, p.lexicon_name, p.category
+"""

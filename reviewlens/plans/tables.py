@@ -95,3 +95,93 @@ def read_stage(spark: SparkSession, path: str, required: tuple[str, ...] = ("rev
     if not all(c in df.columns for c in required):
         return None
     return df
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL stating what the jobs compute, over views named as the tables.
+# Tests run it next to the Spark jobs. Regex classes are spelled out because
+# DuckDB's ``\s`` is ASCII white space while the jobs use Unicode white space.
+
+_WS = r"\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def sql_missing(expr: str) -> str:
+    """SQL: the value is null or an exact null marker."""
+    from reviewlens.config import NULL_MARKERS
+
+    return f"({expr} IS NULL OR {expr} IN ({', '.join(_sql_str(m) for m in NULL_MARKERS)}))"
+
+
+def sql_trim(expr: str) -> str:
+    return f"regexp_replace({expr}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+
+
+def sql_number(expr: str) -> str:
+    """SQL: the trimmed value as a finite double, else null."""
+    t = sql_trim(f"CAST({expr} AS VARCHAR)")
+    num = (
+        f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+        f"THEN TRY_CAST({t} AS DOUBLE) END)"
+    )
+    return f"(CASE WHEN isfinite({num}) THEN {num} END)"
+
+
+def sql_label(expr: str) -> str:
+    """SQL: the 0/1 label of a free-form sentiment value."""
+    t = sql_trim(f"CAST({expr} AS VARCHAR)")
+    return f"(CASE WHEN lower({t}) IN ('positive', 'pos', '1') OR {sql_number(expr)} = 1 THEN 1 ELSE 0 END)::INTEGER"
+
+
+def sql_flags(text_expr: str = "review_text") -> str:
+    """SQL select-list of the five flag columns over ``text_expr``."""
+    from reviewlens.config import DEFAULT_LEXICON
+
+    t = f"lower(coalesce({text_expr}, ''))"
+    conds = {cat: "(" + " OR ".join(f"contains({t}, {_sql_str(k)})" for k in kws) + ")" for cat, kws in DEFAULT_LEXICON.items()}
+    cols = [f"CAST({c} AS INTEGER) AS flag_{cat}" for cat, c in conds.items()]
+    cols.append("CAST(" + " OR ".join(conds.values()) + " AS INTEGER) AS flag_any_concern")
+    return ",\n       ".join(cols)
+
+
+VALIDATED_REVIEWS_SQL = f"""
+SELECT DISTINCT review_id, review_text, {sql_label('sentiment')} AS label, hospital_name,
+       CASE WHEN isfinite(rating) THEN rating END AS rating, review_date
+FROM hospital_reviews
+WHERE NOT {sql_missing('review_text')} AND NOT {sql_missing('sentiment')}
+"""
+
+FLAGGED_REVIEWS_SQL = f"""
+SELECT review_id, review_text, label, hospital_name, rating, review_date,
+       {sql_flags()}
+FROM ({VALIDATED_REVIEWS_SQL})
+"""
+
+_EXPORT_PARSED_SQL = f"""
+SELECT export_row, feedback, sentiment_label, ratings,
+       {sql_number('sentiment_label')} AS ln, {sql_number('ratings')} AS rn
+FROM (SELECT export_row,
+             CASE WHEN NOT {sql_missing('feedback')} THEN feedback END AS feedback,
+             CASE WHEN NOT {sql_missing('sentiment_label')} THEN sentiment_label END AS sentiment_label,
+             CASE WHEN NOT {sql_missing('ratings')} THEN ratings END AS ratings
+      FROM feedback_export)
+"""
+
+EXPORT_STAGE_SQL = f"""
+SELECT export_row, review_text, sentiment_label, rating,
+       CASE sentiment_label WHEN 1 THEN 'positive' WHEN 0 THEN 'negative' END AS sentiment,
+       CAST(coalesce(length(review_text), 0) AS INTEGER) AS char_len,
+       CAST(len(regexp_extract_all(coalesce(review_text, ''), '[^{_WS}]+')) AS INTEGER) AS word_count
+FROM (
+  SELECT min(export_row) AS export_row, feedback AS review_text,
+         CASE WHEN ln = floor(ln) THEN TRY_CAST(TRY_CAST(ln AS BIGINT) AS INTEGER) END AS sentiment_label,
+         rn AS rating
+  FROM ({_EXPORT_PARSED_SQL})
+  GROUP BY feedback, ln, CASE WHEN ln IS NULL THEN sentiment_label END, rn, CASE WHEN rn IS NULL THEN ratings END
+)
+WHERE review_text IS NOT NULL AND sentiment_label IS NOT NULL
+"""
