@@ -46,9 +46,10 @@ def _triggers(cat: str) -> str:
 TRIAGE_REVIEW_STREAM_SQL = f"""
 SELECT feed_id, received_at, hospital_name, {', '.join(DEFAULT_LEXICON)},
        {' OR '.join(f'len({c}) > 0' for c in DEFAULT_LEXICON)} AS needs_review
-FROM (SELECT feed_id, min(received_at) AS received_at, arg_min(hospital_name, received_at) AS hospital_name,
-             {', '.join(f'arg_min({_triggers(c)}, received_at) AS {c}' for c in DEFAULT_LEXICON)}
+FROM (SELECT feed_id, received_at, hospital_name,
+             {', '.join(f'{_triggers(c)} AS {c}' for c in DEFAULT_LEXICON)}
       FROM review_feed
       WHERE review_text IS NOT NULL AND regexp_replace(review_text, '[{_WS}]+', '', 'g') <> ''
-      GROUP BY feed_id)
+      QUALIFY row_number() OVER (PARTITION BY feed_id
+                                 ORDER BY received_at, review_text, coalesce(hospital_name, '')) = 1)
 """

@@ -3,7 +3,8 @@
 Each new review gets its matched keywords per concern category and a
 ``needs_review`` verdict. The feed is delivered at least once, so a
 ``feed_id`` may arrive twice; the output keeps one row per ``feed_id``,
-carrying its earliest ``received_at``.
+carrying its earliest ``received_at`` (deliveries tied on that time are
+ordered by text, then hospital name).
 
 How it stays exact and small:
 
@@ -51,6 +52,11 @@ def _payload(lex: L.Lexicon):
     return F.struct(F.col("hospital_name"), *[F.col(c) for c in lex.names], F.col("needs_review"))
 
 
+def _delivery_order():
+    """Earliest delivery first; ties broken by text, then hospital, so the kept row is fixed."""
+    return F.struct(F.col("received_at"), F.col("review_text"), F.coalesce(F.col("hospital_name"), F.lit("")))
+
+
 def _result_columns(lex: L.Lexicon) -> list:
     return [
         F.col("feed_id"),
@@ -71,7 +77,7 @@ def triage_batch(
     rows = signals.triage(feed, lexicon=lex)
     firsts = rows.groupBy("feed_id").agg(
         F.min("received_at").alias("received_at"),
-        F.min_by(_payload(lex), F.col("received_at")).alias("p"),
+        F.min_by(_payload(lex), _delivery_order()).alias("p"),
     )
     return firsts.select(*_result_columns(lex))
 
@@ -86,7 +92,7 @@ def triage_updates(
     rows = signals.triage(feed_stream, lexicon=lex).withColumn("__batch_ts", F.current_timestamp())
     return rows.groupBy("feed_id").agg(
         F.min("received_at").alias("received_at"),
-        F.min_by(_payload(lex), F.col("received_at")).alias("p"),
+        F.min_by(_payload(lex), _delivery_order()).alias("p"),
         F.min("__batch_ts").alias("__first_batch"),
         F.max("__batch_ts").alias("__last_batch"),
     )
