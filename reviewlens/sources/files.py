@@ -199,13 +199,29 @@ def write_csv_stage(df: DataFrame, path: str) -> None:
     )
 
 
+# Quoted empty fields are read as this one-character value and turned back
+# into empty strings; unquoted empty fields are nulls.
+_EMPTY_SENTINEL = "\u0000"
+
+
 def read_csv_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stage written by :func:`write_csv_stage` with its schema."""
-    return (
+    """Read a stage written by :func:`write_csv_stage` with its schema.
+
+    Spark turns any value equal to ``nullValue`` into null after unquoting,
+    so quoted empty strings are read as a sentinel and mapped back to ``''``.
+    Only a text consisting of the single character U+0000 cannot round-trip.
+    """
+    df = (
         spark.read.options(**CSV_OPTIONS)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_SENTINEL)
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
     )
+    cols = [
+        F.when(F.col(f"`{f.name}`") == F.lit(_EMPTY_SENTINEL), F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for f in schema.fields
+    ]
+    return df.select(*cols)
