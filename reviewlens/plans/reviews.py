@@ -34,26 +34,15 @@ FLAGGED_COLUMNS = (
 def ingest_library_reviews(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
     """Validate scraped reviews into V, write V as a table and return it.
 
-    Fails before reading rows when a required column is absent. The number of
-    rows dropped as incomplete is gathered with ``observe`` during the write,
-    so no separate counting job runs, and is written beside V as ``counts``.
+    Fails before reading rows when a required column is absent. The counts
+    of rows in and rows dropped as incomplete are written beside V as
+    ``counts``; that aggregate reads only the text and label columns.
     """
-    from pyspark.sql import Observation
-
     raw = TB.read_table(spark, tables_dir, TB.HOSPITAL_REVIEWS)
     prepare.validate_schema(raw)
-    obs = Observation("ingest_library_reviews")
-    observed = raw.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(prepare.missing_value(C.TEXT_COL) | prepare.missing_value(C.RAW_SENTIMENT_COL)).alias("incomplete_rows"),
-    )
     path = output or session.run_path(spark, "validated_reviews")
-    prepare.validate_reviews(observed).write.mode("overwrite").parquet(f"{path}/reviews")
-    counts = obs.get
-    spark.createDataFrame(
-        [(int(counts["rows_in"]), int(counts["incomplete_rows"]))], "rows_in long, incomplete_rows long"
-    ).write.mode("overwrite").parquet(f"{path}/counts")
+    prepare.validate_reviews(raw).write.mode("overwrite").parquet(f"{path}/reviews")
+    prepare.incomplete_counts(raw).write.mode("overwrite").parquet(f"{path}/counts")
     return spark.read.parquet(f"{path}/reviews")
 
 
