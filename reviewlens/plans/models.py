@@ -22,6 +22,9 @@ from reviewlens.plans import tables as TB
 from reviewlens.plans.tables import EXPORT_STAGE_SQL as _EX
 
 EXPORT_ID = "export_row"
+# The held-out model is judged by its test quality, for which MLlib's usual
+# convergence tolerance suffices; the coefficient report fits to the optimum.
+HELD_OUT_TOL = 1e-7
 
 
 def _model_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
@@ -84,7 +87,9 @@ def fit_held_out(spark: SparkSession, tables_dir: str, *, path: str | None = Non
     rows = split_rows(spark, tables_dir)
     rows.write.mode("overwrite").parquet(f"{path}_split")
     split = spark.read.parquet(f"{path}_split")
-    model = classify.train(split.filter(F.col("split") == features.TRAIN), id_col=EXPORT_ID, text_col=C.TEXT_COL)
+    model = classify.train(
+        split.filter(F.col("split") == features.TRAIN), id_col=EXPORT_ID, text_col=C.TEXT_COL, tol=HELD_OUT_TOL
+    )
     classify.save(model, path)
     return model, path
 
