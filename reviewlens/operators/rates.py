@@ -245,3 +245,41 @@ def summary_facts(
         n_a.cast("long").alias("n_type_a"),
         n_b.cast("long").alias("n_type_b"),
     )
+
+
+def review_month(c: str = C.DATE_COL) -> Column:
+    """First day of the review's month for ``YYYY-MM-DD`` or ``DD/MM/YYYY`` dates, else null.
+
+    Relative phrases such as ``a month ago`` have no fixed date and give null.
+    """
+    col = F.trim(F.col(c))
+    iso = F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(col, "yyyy-MM-dd"))
+    dmy = F.when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(col, "dd/MM/yyyy"))
+    return F.trunc(F.coalesce(iso, dmy), "month")
+
+
+def concern_trend(
+    flagged: DataFrame,
+    *,
+    hospital_col: str = C.HOSPITAL_COL,
+    date_col: str = C.DATE_COL,
+    lexicon: LexiconLike = None,
+) -> DataFrame:
+    """Monthly review count and concern rates per hospital, for reviews with a datable month.
+
+    One partial aggregate keyed by (hospital, month); the hot hospital costs
+    one row per month and task before the shuffle.
+    """
+    lex = L.resolve(lexicon)
+    cols = [C.flag_col(c) for c in lex.names] + [C.ANY_FLAG]
+    names = list(lex.names) + ["any_concern"]
+    agg = (
+        flagged.select(hospital_col, review_month(date_col).alias("month"), *cols)
+        .filter(F.col(hospital_col).isNotNull() & F.col("month").isNotNull())
+        .groupBy(hospital_col, "month")
+        .agg(F.count(F.lit(1)).alias("n_reviews"), *[F.count_if(F.col(f) == 1).alias(f"__c{i}") for i, f in enumerate(cols)])
+    )
+    return agg.select(
+        hospital_col, "month", "n_reviews",
+        *[pct(F.col(f"__c{i}"), F.col("n_reviews")).alias(f"{n}_rate") for i, n in enumerate(names)],
+    )

@@ -77,6 +77,11 @@ def sample_mismatches(
     return audit.sample_mismatches(TB.flagged_reviews(spark, tables_dir), kind, n, seed, excerpt_len)
 
 
+def hospital_concern_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly review count and concern rates per hospital, from dated reviews."""
+    return rates.concern_trend(TB.flagged_reviews(spark, tables_dir))
+
+
 def concern_report(spark: SparkSession, tables_dir: str, *, output: str | None = None, min_reviews: int = 5) -> DataFrame:
     """From the raw table to hospital rates, mismatch rows and the summary figures.
 
@@ -200,3 +205,20 @@ SELECT CAST((SELECT count(*) FROM r) AS BIGINT) AS n_hospitals,
        CAST((SELECT count(*) FROM f WHERE label = 1 AND flag_any_concern = 1) AS BIGINT) AS n_type_a,
        CAST((SELECT count(*) FROM f WHERE label = 0 AND flag_any_concern = 0) AS BIGINT) AS n_type_b
 """
+
+def _month_sql(c: str) -> str:
+    t = f"trim({c})"
+    return (
+        f"date_trunc('month', coalesce("
+        f"CASE WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END, "
+        f"CASE WHEN regexp_matches({t}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') THEN TRY_CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) END))"
+    )
+
+
+HOSPITAL_CONCERN_TREND_SQL = f"""
+SELECT hospital_name, CAST(month AS DATE) AS month, CAST(count(*) AS BIGINT) AS n_reviews,
+       {', '.join(_pct(f'sum(flag_{c})', 'count(*)') + f' AS {c}_rate' for c in _CATS + ['any_concern'])}
+FROM (SELECT *, {_month_sql('review_date')} AS month FROM ({_F}))
+WHERE hospital_name IS NOT NULL AND month IS NOT NULL
+GROUP BY hospital_name, month
+"""
