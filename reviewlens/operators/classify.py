@@ -1,24 +1,24 @@
 """The TF-IDF logistic-regression sentiment classifier.
 
-The objective is ``0.5 * ||w||^2 + sum_i s_i * logloss_i`` with balanced
-class weights ``s_i = n / (2 * n_label)`` and an unpenalised intercept.
-MLlib averages the weighted loss over the weight total, which is ``n`` for
-balanced weights, so the same minimiser is reached with ``regParam = 1 / n``,
-no elastic net and no feature standardisation.
+The objective is ``0.5 * ||w||^2 / C + sum_i s_i * logloss_i`` with balanced
+class weights ``s_i = n / (2 * n_label)`` and an unpenalised intercept. It is
+solved to its exact minimum by the Newton-CG estimator of
+``reviewlens.operators.logistic``; the vectoriser and the fitted coefficients
+form one MLlib pipeline that saves and loads as a unit.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.features import SublinearTfidf
+from reviewlens.operators.logistic import WeightedLogisticRegression
 from reviewlens.operators.rates import with_rank
 
 WEIGHT = "__class_weight"
+PROBABILITY = "__prob_positive"
 
 
 def with_balanced_weights(df: DataFrame, label_col: str = "label", weight_col: str = WEIGHT) -> DataFrame:
@@ -31,30 +31,31 @@ def with_balanced_weights(df: DataFrame, label_col: str = "label", weight_col: s
 
 
 def sentiment_pipeline(
-    n_train: int,
     *,
     id_col: str,
     text_col: str,
     label_col: str = "label",
     min_df: int = 2,
     max_features: int = 10_000,
-    max_iter: int = 1_000,
-    tol: float = 1e-12,
+    max_iter: int = 100,
+    tol: float = 1e-7,
     c: float = 1.0,
 ) -> Pipeline:
-    """Vectoriser and L2 logistic regression as one MLlib pipeline."""
+    """Vectoriser and L2 logistic regression as one MLlib pipeline.
+
+    ``tol`` bounds the gradient norm at the solution; with the unit penalty it
+    also bounds each coefficient's distance from the exact minimiser.
+    """
     tfidf = SublinearTfidf(inputCol=text_col, outputCol="features", idCol=id_col, minDF=min_df, maxFeatures=max_features)
-    lr = LogisticRegression(
+    lr = WeightedLogisticRegression(
         featuresCol="features",
         labelCol=label_col,
         weightCol=WEIGHT,
-        regParam=1.0 / (c * n_train),
-        elasticNetParam=0.0,
-        standardization=False,
+        regParam=1.0 / c,
         fitIntercept=True,
         maxIter=max_iter,
         tol=tol,
-        family="binomial",
+        probabilityCol=PROBABILITY,
     )
     return Pipeline(stages=[tfidf, lr])
 
@@ -71,8 +72,7 @@ def train(
     train_rows = with_balanced_weights(docs.select(id_col, text_col, F.col(label_col).cast("double").alias(label_col)), label_col)
     train_rows = train_rows.persist()
     try:
-        n = train_rows.count()
-        model = sentiment_pipeline(n, id_col=id_col, text_col=text_col, label_col=label_col, **params).fit(train_rows)
+        model = sentiment_pipeline(id_col=id_col, text_col=text_col, label_col=label_col, **params).fit(train_rows)
     finally:
         train_rows.unpersist()
     return model
@@ -81,9 +81,8 @@ def train(
 def score(model: PipelineModel, rows: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     """Add ``y_prob_positive`` and ``y_pred`` (1 when the probability exceeds the threshold)."""
     out = model.transform(rows)
-    prob = vector_to_array(F.col("probability"))[1]
     keep = [c for c in rows.columns]
-    return out.select(*keep, prob.alias("y_prob_positive")).withColumn(
+    return out.select(*keep, F.col(PROBABILITY).alias("y_prob_positive")).withColumn(
         "y_pred", (F.col("y_prob_positive") > threshold).cast("int")
     )
 
@@ -96,8 +95,8 @@ def coefficients(model: PipelineModel) -> DataFrame:
     tfidf, lr = model.stages[0], model.stages[-1]
     spark = SparkSession.getActiveSession()
     terms = tfidf.getOrDefault(tfidf.vocabulary)
-    coefs = lr.coefficients.toArray().tolist()
-    rows = [(t, float(w)) for t, w in zip(terms, coefs)] + [("(intercept)", float(lr.intercept))]
+    coefs = lr.getOrDefault(lr.coefficients)
+    rows = [(t, float(w)) for t, w in zip(terms, coefs)] + [("(intercept)", float(lr.getOrDefault(lr.intercept)))]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 

@@ -22,9 +22,10 @@ from reviewlens.plans import tables as TB
 from reviewlens.plans.tables import EXPORT_STAGE_SQL as _EX
 
 EXPORT_ID = "export_row"
-# The held-out model is judged by its test quality, for which MLlib's usual
-# convergence tolerance suffices; the coefficient report fits to the optimum.
-HELD_OUT_TOL = 1e-7
+# The held-out model is judged by its test quality, for which a gradient norm of
+# 1e-4 (coefficients within about 1e-4 of the optimum) suffices; the full
+# model's coefficient report fits to 1e-7.
+HELD_OUT_TOL = 1e-4
 
 
 def _model_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
@@ -38,7 +39,7 @@ def _fit_digest() -> str:
     import hashlib
 
     h = hashlib.sha1()
-    for rel in ("operators/features.py", "operators/classify.py"):
+    for rel in ("operators/features.py", "operators/classify.py", "operators/logistic.py"):
         h.update((TB._PACKAGE / rel).read_bytes())
     return h.hexdigest()[:12]
 

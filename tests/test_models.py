@@ -127,3 +127,36 @@ def test_topics_recover_planted_vocabularies(spark):
     assert sorted(map(sorted, top.values())) == sorted([sorted(v1), sorted(v2)])
     dom = topics.dominant_topic(model, vectors).collect()
     assert all(abs(sum(r["mixture"]) - 1) < 1e-6 for r in dom)
+
+
+def test_weighted_logistic_regression_exact_on_mixed_vectors(spark, tmp_path):
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    from reviewlens.operators.logistic import WeightedLogisticModel, WeightedLogisticRegression
+
+    rng = np.random.default_rng(3)
+    X = rng.normal(size=(60, 4)) * (rng.random((60, 4)) < 0.6)
+    y = (X @ np.array([1.5, -2.0, 0.5, 0.0]) + rng.normal(scale=0.8, size=60) > 0).astype(float)
+    s = rng.uniform(0.5, 2.0, size=60)
+    X[7] = 0.0  # a row with no features at all
+    rows = []
+    for i in range(60):
+        nz = np.nonzero(X[i])[0]
+        vec = Vectors.dense(X[i]) if i % 2 else Vectors.sparse(4, nz.tolist(), X[i, nz].tolist())
+        rows.append((vec, float(y[i]), float(s[i])))
+    schema = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType()), StructField("w", DoubleType())])
+    df = spark.createDataFrame(rows, schema)
+    model = WeightedLogisticRegression(weightCol="w", regParam=0.5, tol=1e-10).fit(df)
+    # Exact minimiser of 0.5 * 0.5 * |w|^2 + sum s_i logloss_i.
+    exact = _newton(X / np.sqrt(0.5), y, s)
+    exact[:4] /= np.sqrt(0.5)
+    got = np.array(model.getOrDefault(model.coefficients) + [model.getOrDefault(model.intercept)])
+    assert np.allclose(got, exact, rtol=1e-6, atol=1e-9)
+    path = str(tmp_path / "lr")
+    model.write().overwrite().save(path)
+    again = WeightedLogisticModel.load(path)
+    a = [r["probability_positive"] for r in model.transform(df).collect()]
+    b = [r["probability_positive"] for r in again.transform(df).collect()]
+    margin = X @ got[:4] + got[4]
+    assert a == b and np.allclose(a, 1 / (1 + np.exp(-margin)), rtol=0, atol=1e-12)
