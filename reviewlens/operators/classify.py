@@ -13,8 +13,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.features import SublinearTfidf
-from reviewlens.operators.logistic import WeightedLogisticRegression
+from reviewlens.operators.features import SublinearTfidf, SublinearTfidfModel
+from reviewlens.operators.logistic import WeightedLogisticModel, WeightedLogisticRegression
 from reviewlens.operators.rates import with_rank
 
 WEIGHT = "__class_weight"
@@ -80,13 +80,44 @@ def train(
 
 def score(model: PipelineModel, rows: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     """Add ``y_prob_positive`` and ``y_pred`` (1 when the probability exceeds the threshold)."""
-    out = model.transform(rows)
     keep = [c for c in rows.columns]
+    out = _with_probability(model, rows) if _is_sentiment_model(model) else model.transform(rows)
     return out.select(*keep, F.col(PROBABILITY).alias("y_prob_positive")).withColumn(
         "y_pred", (F.col("y_prob_positive") > threshold).cast("int")
     )
 
 
+def _is_sentiment_model(model: PipelineModel) -> bool:
+    stages = model.stages
+    return len(stages) == 2 and isinstance(stages[0], SublinearTfidfModel) and isinstance(stages[1], WeightedLogisticModel)
+
+
+def _with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The vectoriser and classifier applied without building vectors.
+
+    TF-IDF weights ``(id, term_index, weight)`` meet the coefficient table (at
+    most ``maxFeatures`` rows, so it is broadcast) and are summed per document
+    in term order, the same products and order as the pipeline's own
+    transform, so both give identical probabilities. Rows with no known term
+    score the intercept alone.
+    """
+    tfidf, lr = model.stages
+    id_col = tfidf.getOrDefault(tfidf.idCol)
+    coef = lr.getOrDefault(lr.coefficients)
+    intercept = float(lr.getOrDefault(lr.intercept))
+    table = rows.sparkSession.createDataFrame(
+        [(i, float(c)) for i, c in enumerate(coef)], "term_index int, __coef double"
+    )
+    products = tfidf.weights(rows).join(F.broadcast(table), "term_index").select(
+        id_col, F.struct("term_index", (F.col("weight") * F.col("__coef")).alias("t")).alias("__p")
+    )
+    dots = products.groupBy(id_col).agg(
+        F.aggregate(F.sort_array(F.collect_list("__p")), F.lit(0.0), lambda acc, e: acc + e["t"]).alias("__dot")
+    )
+    margin = F.coalesce(F.col("__dot"), F.lit(0.0)) + F.lit(intercept)
+    return rows.join(dots, id_col, "left").withColumn(PROBABILITY, F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).drop("__dot")
+
+
 def coefficients(model: PipelineModel) -> DataFrame:
     """``(term, coefficient)`` per vocabulary term plus ``'(intercept)'``.
 

@@ -199,11 +199,18 @@ def top_features(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit, save (replacing), reload without refitting, and score both ways."""
+    """Save the held-out model (replacing a copy), reload it without refitting, and score both ways.
+
+    The held-out model is the stored one when present, else it is fitted
+    here; either way the copy is saved twice to the same folder, so the
+    second save replaces the first, and scoring uses the reloaded copy.
+    """
+    model, split = held_out_model(spark, tables_dir)
     path = session.run_path(spark, "sentiment_model")
-    model, path = fit_held_out(spark, tables_dir, path=path)
+    classify.save(model, path)
+    classify.save(model, path)
     reloaded = classify.load(path)
-    rows = spark.read.parquet(f"{path}_split").select(EXPORT_ID, C.TEXT_COL)
+    rows = split.select(EXPORT_ID, C.TEXT_COL)
     before = classify.score(model, rows).select(EXPORT_ID, "y_prob_positive")
     after = classify.score(reloaded, rows).select(EXPORT_ID, F.col("y_prob_positive").alias("y_prob_reloaded"))
     return before.join(after, EXPORT_ID)

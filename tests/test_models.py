@@ -160,3 +160,17 @@ def test_weighted_logistic_regression_exact_on_mixed_vectors(spark, tmp_path):
     b = [r["probability_positive"] for r in again.transform(df).collect()]
     margin = X @ got[:4] + got[4]
     assert a == b and np.allclose(a, 1 / (1 + np.exp(-margin)), rtol=0, atol=1e-12)
+
+
+def test_scoring_without_vectors_equals_pipeline_transform(spark):
+    df = spark.createDataFrame([(i, t, l) for i, (_, t, l) in enumerate(DOCS * 4)], DOC_SCHEMA)
+    model = classify.train(df, id_col="id", text_col="text")
+    odd = spark.createDataFrame(
+        [(100, "good good care bad", 1), (101, "nothing known here", 0), (102, None, 0), (103, "", 1)], DOC_SCHEMA
+    )
+    rows = df.unionByName(odd)
+    fast = {r["id"]: r["y_prob_positive"] for r in classify.score(model, rows).collect()}
+    full = {r["id"]: r[classify.PROBABILITY] for r in model.transform(rows).collect()}
+    assert fast == full and len(fast) == rows.count()
+    lr = model.stages[-1]
+    assert fast[101] == fast[102] == 1 / (1 + math.exp(-lr.getOrDefault(lr.intercept)))
