@@ -298,3 +298,40 @@ def attach_predictions(scored: DataFrame, reviews: DataFrame, threshold: float =
     return preds.join(reviews.select(id_col, "hospital_name", "review_text", "rating"), id_col, "inner").select(
         id_col, model_col, "hospital_name", "review_text", "rating", LABEL, PRED, "y_prob_positive"
     )
+
+
+def score_drift(
+    scored: DataFrame, reviews: DataFrame, *, baseline: str, candidate: str, threshold: float = 0.5,
+    id_col: str = "review_id", group_col: str = "hospital_name", model_col: str = MODEL, score_col: str = SCORE,
+) -> DataFrame:
+    """How a candidate model's scores move from a baseline's, per group of reviews.
+
+    Only reviews scored (non-null) by both models and present in ``reviews``
+    with a non-null group count. Per group: the number of such reviews, each
+    model's mean score, the mean and mean absolute shift (candidate minus
+    baseline), and how many reviews change predicted class at ``threshold``
+    (count and percentage). The two models' rows meet in one aggregation by
+    review id; the per-group aggregate is combined map-side, so a group
+    holding a large share of the reviews costs no more than any other.
+    """
+    pairs = (
+        scored.filter(F.col(model_col).isin(baseline, candidate) & F.col(score_col).isNotNull())
+        .groupBy(id_col)
+        .agg(
+            F.max(F.when(F.col(model_col) == baseline, F.col(score_col))).alias("__b"),
+            F.max(F.when(F.col(model_col) == candidate, F.col(score_col))).alias("__c"),
+        )
+        .filter(F.col("__b").isNotNull() & F.col("__c").isNotNull())
+    )
+    groups = reviews.select(id_col, group_col).filter(F.col(group_col).isNotNull())
+    joined = pairs.join(groups, id_col)
+    flipped = (F.col("__b") > threshold) != (F.col("__c") > threshold)
+    out = joined.groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.avg("__b").alias("mean_score_baseline"),
+        F.avg("__c").alias("mean_score_candidate"),
+        F.avg(F.col("__c") - F.col("__b")).alias("mean_shift"),
+        F.avg(F.abs(F.col("__c") - F.col("__b"))).alias("mean_abs_shift"),
+        F.count_if(flipped).alias("n_flipped"),
+    )
+    return out.withColumn("flip_rate", F.lit(100.0) * F.col("n_flipped") / F.col("n_reviews"))

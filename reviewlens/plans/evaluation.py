@@ -65,6 +65,18 @@ def attach_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.attach_predictions(_scores(spark, tables_dir), TB.validated_reviews(spark, tables_dir))
 
 
+BASELINE_MODEL, CANDIDATE_MODEL = "tfidf_logreg_v1", "tfidf_logreg_v2"
+
+
+def sentiment_model_drift(
+    spark: SparkSession, tables_dir: str, *, baseline: str = BASELINE_MODEL, candidate: str = CANDIDATE_MODEL
+) -> DataFrame:
+    """Per hospital, how the candidate model's scores shift from the baseline's on the same reviews."""
+    return E.score_drift(
+        _scores(spark, tables_dir), TB.validated_reviews(spark, tables_dir), baseline=baseline, candidate=candidate
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _SCORED = "SELECT review_id, model_name, label, score, CAST(score > 0.5 AS INTEGER) AS y_pred FROM model_scores WHERE score IS NOT NULL"
@@ -170,3 +182,17 @@ SELECT s.review_id, s.model_name, v.hospital_name, v.review_text, v.rating, s.la
        CASE WHEN s.score IS NOT NULL THEN CAST(s.score > 0.5 AS INTEGER) END AS y_pred, s.score AS y_prob_positive
 FROM model_scores s JOIN ({_V}) v USING (review_id)
 """
+
+SENTIMENT_MODEL_DRIFT_SQL = f"""
+WITH p AS (SELECT review_id,
+                  max(CASE WHEN model_name = '{BASELINE_MODEL}' THEN score END) AS b,
+                  max(CASE WHEN model_name = '{CANDIDATE_MODEL}' THEN score END) AS c
+           FROM model_scores WHERE score IS NOT NULL GROUP BY review_id)
+SELECT v.hospital_name, CAST(count(*) AS BIGINT) AS n_reviews, avg(b) AS mean_score_baseline,
+       avg(c) AS mean_score_candidate, avg(c - b) AS mean_shift, avg(abs(c - b)) AS mean_abs_shift,
+       CAST(count(*) FILTER (WHERE (b > 0.5) <> (c > 0.5)) AS BIGINT) AS n_flipped,
+       100.0 * count(*) FILTER (WHERE (b > 0.5) <> (c > 0.5)) / count(*) AS flip_rate
+FROM p JOIN ({_V}) v USING (review_id)
+WHERE b IS NOT NULL AND c IS NOT NULL AND v.hospital_name IS NOT NULL
+GROUP BY v.hospital_name
+"""

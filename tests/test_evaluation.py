@@ -67,3 +67,30 @@ def test_one_class_gives_null_auc(spark):
     assert E.roc_auc(df).collect()[0]["roc_auc"] is None
     row = E.compare_models(df).collect()[0]
     assert row["roc_auc"] is None and row["accuracy"] == 0.5
+
+
+def test_score_drift_by_group(spark):
+    from reviewlens.operators import evaluate as E
+
+    scores = spark.createDataFrame(
+        [
+            (1, "v1", 1, 0.40), (1, "v2", 1, 0.70),   # flips to positive
+            (2, "v1", 0, 0.20), (2, "v2", 0, 0.10),
+            (3, "v1", 1, 0.90), (3, "v2", 1, None),   # candidate did not score it
+            (4, "v1", 0, 0.60),                       # only the baseline scored it
+            (5, "v1", 1, 0.55), (5, "v2", 1, 0.45),   # hospital unknown
+            (6, "v1", 1, 0.30), (6, "v2", 1, 0.35),   # not a validated review
+            (7, "v3", 1, 0.99), (7, "v1", 1, 0.50), (7, "v2", 1, 0.51),
+        ],
+        "review_id long, model_name string, label int, score double",
+    )
+    reviews = spark.createDataFrame(
+        [(1, "A"), (2, "A"), (3, "A"), (4, "B"), (5, None), (7, "B")], "review_id long, hospital_name string"
+    )
+    got = {r["hospital_name"]: r.asDict() for r in E.score_drift(scores, reviews, baseline="v1", candidate="v2").collect()}
+    assert set(got) == {"A", "B"}
+    a, b = got["A"], got["B"]
+    assert a["n_reviews"] == 2 and a["n_flipped"] == 1 and a["flip_rate"] == 50.0
+    assert abs(a["mean_score_baseline"] - 0.30) < 1e-12 and abs(a["mean_score_candidate"] - 0.40) < 1e-12
+    assert abs(a["mean_shift"] - 0.10) < 1e-12 and abs(a["mean_abs_shift"] - 0.20) < 1e-12
+    assert b["n_reviews"] == 1 and b["n_flipped"] == 1 and abs(b["mean_shift"] - 0.01) < 1e-12
