@@ -1,4 +1,4 @@
-"""The live-feed triage job over the ``review_feed`` table."""
+"""The live-feed jobs over the ``review_feed`` table: triage and the daily backlog."""
 
 from __future__ import annotations
 
@@ -8,18 +8,15 @@ from reviewlens import session
 from reviewlens.config import DEFAULT_LEXICON
 from reviewlens.plans import tables as TB
 from reviewlens.plans.tables import _WS, _sql_str
-from reviewlens.streaming import triage
+from reviewlens.streaming import backlog, triage
 
 
-def triage_review_stream(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
-    """Read ``review_feed`` as a stream, triage every new review and return the appended rows.
+def _run_triage(spark: SparkSession, tables_dir: str, run: str, *, backlog_path: str | None = None) -> None:
+    """Stream ``review_feed`` through the triage until everything available is processed.
 
     The table is streamed as a file source (the folder holding it is the
-    base path, and the table's file or folder is matched by name). The run
-    processes everything available, then stops; output and checkpoint live
-    in a fresh folder under the shared root unless ``output`` is given.
+    base path, and the table's file or folder is matched by name).
     """
-    run = output or session.run_path(spark, "triage")
     source = TB.table_path(tables_dir, TB.REVIEW_FEED)
     base = tables_dir.rstrip("/")
     name = source[len(base) + 1:]
@@ -30,11 +27,34 @@ def triage_review_stream(spark: SparkSession, tables_dir: str, *, output: str |
         f"{run}/output",
         f"{run}/checkpoint",
         source_options={"basePath": base},
+        backlog_path=backlog_path,
     )
     query.awaitTermination()
+
+
+def triage_review_stream(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
+    """Read ``review_feed`` as a stream, triage every new review and return the appended rows.
+
+    The run processes everything available, then stops; output and checkpoint
+    live in a fresh folder under the shared root unless ``output`` is given.
+    """
+    run = output or session.run_path(spark, "triage")
+    _run_triage(spark, tables_dir, run)
     return triage.read_triage_output(spark, f"{run}/output")
 
 
+def triage_backlog_by_hospital(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
+    """Per hospital and delivery day: new reviews, how many need attention, and their share.
+
+    Runs the triage stream with per-batch backlog increments and returns the
+    summed backlog, which equals the same counts over the triage of the whole
+    feed (each ``feed_id`` once, on the day of its earliest delivery).
+    """
+    run = output or session.run_path(spark, "triage-backlog")
+    _run_triage(spark, tables_dir, run, backlog_path=f"{run}/backlog")
+    return backlog.read_backlog(spark, f"{run}/backlog")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _triggers(cat: str) -> str:
@@ -53,3 +73,11 @@ FROM (SELECT feed_id, received_at, hospital_name,
       QUALIFY row_number() OVER (PARTITION BY feed_id
                                  ORDER BY received_at, review_text, coalesce(hospital_name, '')) = 1)
 """
+
+TRIAGE_BACKLOG_BY_HOSPITAL_SQL = f"""
+SELECT hospital_name, CAST(received_at AS DATE) AS day, count(*) AS reviews,
+       count(*) FILTER (WHERE needs_review) AS needs_review,
+       (count(*) FILTER (WHERE needs_review)) / count(*) AS needs_review_share
+FROM ({TRIAGE_REVIEW_STREAM_SQL})
+GROUP BY hospital_name, CAST(received_at AS DATE)
+"""

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from reviewlens.functions import lexicon as L
 from reviewlens.operators import signals
+from reviewlens.streaming import backlog
 
 FEED_SCHEMA = T.StructType(
     [
@@ -109,11 +110,14 @@ def start_triage(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    backlog_path: str | None = None,
 ):
     """Start the triage stream from Parquet files under ``source_path``.
 
     Returns the ``StreamingQuery``. ``available_now`` processes what is there
-    and stops; ``processing_time`` (e.g. ``'1 minute'``) keeps running.
+    and stops; ``processing_time`` (e.g. ``'1 minute'``) keeps running. With
+    ``backlog_path``, each batch also writes its daily per-hospital counts
+    there (see :mod:`reviewlens.streaming.backlog`).
     """
     lex = L.resolve(lexicon)
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -125,8 +129,12 @@ def start_triage(
     result_cols = _result_columns(lex)
 
     def write_new(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{output_path}/batch_id={batch_id}"
         new = batch.filter(F.col("__first_batch") == F.col("__last_batch")).select(*result_cols)
-        new.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        new.write.mode("overwrite").parquet(folder)
+        if backlog_path:
+            # Counted from the rows just written, so the stateful batch is not run twice.
+            backlog.write_increment(spark.read.parquet(folder), backlog_path, batch_id)
 
     writer = (
         updates.writeStream.outputMode("update")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.sources import files
-from reviewlens.streaming import triage
+from reviewlens.streaming import backlog, triage
 
 T0 = dt.datetime(2024, 7, 1, 9, 0)
 
@@ -48,6 +48,39 @@ def test_stream_equals_batch_and_restart_repeats_nothing(spark, tmp_path):
     assert s_rows[2]["needs_review"] is False
 
 
+def test_backlog_increments_sum_to_batch_counts_across_restarts(spark, tmp_path):
+    late = dt.datetime(2024, 7, 1, 23, 58)
+    first = [
+        (1, late, late, "app", "H", "We waited hours"),
+        (2, late, None, "maps", "H", "Lovely nurses"),
+        (3, T0, T0, "kiosk", None, "Rude staff"),
+        (5, T0, T0, "kiosk", "K", "  "),
+    ]
+    # The repeat of id 1 is delivered after midnight; it must not count on the next day.
+    second = [
+        (1, late + dt.timedelta(minutes=6), late, "app", "H", "We waited hours"),
+        (4, late + dt.timedelta(minutes=7), None, "email", "H", "Fine"),
+    ]
+    src = tmp_path / "feed"
+    _feed(spark, first).coalesce(1).write.parquet(str(src / "part1"))
+    out, ck, bl = str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "backlog")
+    triage.start_triage(spark, str(src / "*"), out, ck, backlog_path=bl).awaitTermination()
+    _feed(spark, second).coalesce(1).write.parquet(str(src / "part2"))
+    triage.start_triage(spark, str(src / "*"), out, ck, backlog_path=bl).awaitTermination()
+    triage.start_triage(spark, str(src / "*"), out, ck, backlog_path=bl).awaitTermination()
+    streamed = backlog.read_backlog(spark, bl)
+    batch = backlog.backlog_batch(triage.triage_batch(_feed(spark, first + second)))
+    key = lambda r: (r["hospital_name"] or "", r["day"])
+    s_rows = sorted(streamed.collect(), key=key)
+    assert s_rows == sorted(batch.collect(), key=key)
+    got = {(r["hospital_name"], r["day"]): (r["reviews"], r["needs_review"]) for r in s_rows}
+    assert got == {
+        (None, dt.date(2024, 7, 1)): (1, 1),
+        ("H", dt.date(2024, 7, 1)): (2, 1),
+        ("H", dt.date(2024, 7, 2)): (1, 0),
+    }
+
+
 REVIEWS = [
     (1, 'He said "soon",\nthen left', "positive", "  Padded Hospital ", 4.5, "2024-01-01"),
     (2, "tab\there, comma, and 'quote'", "NA", None, float("nan"), None),
