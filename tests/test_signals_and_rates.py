@@ -141,6 +141,32 @@ def test_custom_lexicons_lower_case_and_ignore_empty(spark):
     assert len(out) == 6
 
 
+def test_custom_lexicon_join_paths_equal_literal_path(spark):
+    # Made-up reviews and keyword lists.
+    reviews = spark.createDataFrame(
+        [(1, "Hidden CHARGES and a long wait"), (2, None), (3, "rude reception, waited; billing error"), (4, "")],
+        "review_id long, review_text string",
+    )
+    lex = spark.createDataFrame(
+        [("x", "billing", 1, "Hidden Charges"), ("x", "billing", 2, "billing"), ("x", "billing", 3, "error"),
+         ("x", "comm", 1, " language "), ("y", "delays", 1, "WAIT"), ("y", "delays", 2, "waited"),
+         ("y", "staff", 1, "rude"), ("y", "staff", 2, "reception,")],
+        "lexicon_name string, category string, position int, keyword string",
+    )
+    key = lambda r: (r["review_id"], r["lexicon_name"], r["category"])
+    literal = sorted(signals.custom_lexicon_flags(reviews, lex).collect(), key=key)
+    one_chunk = sorted(signals.custom_lexicon_flags(reviews, lex, max_literal_keywords=0).collect(), key=key)
+    _, chunks = signals.keyword_chunks(signals.prepare_lexicons(lex), 300)
+    assert len(chunks) > 1
+    many = sorted(
+        signals.custom_lexicon_flags(reviews, lex, max_literal_keywords=0, max_broadcast_bytes=300).collect(), key=key
+    )
+    assert literal == one_chunk == many
+    assert len(literal) == 4 * 4
+    got = {key(r): (r["flag"], r["n_matched"]) for r in literal}
+    assert got[(3, "y", "delays")] == (1, 2) and got[(3, "x", "billing")] == (1, 2)
+
+
 def test_flag_plan_has_no_python_and_lowers_text_once(flagged):
     plan = flagged._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
