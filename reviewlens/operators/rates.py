@@ -283,3 +283,30 @@ def concern_trend(
         hospital_col, "month", "n_reviews",
         *[pct(F.col(f"__c{i}"), F.col("n_reviews")).alias(f"{n}_rate") for i, n in enumerate(names)],
     )
+
+
+def concern_by_rating(
+    flagged: DataFrame,
+    *,
+    rating_col: str = C.RATING_COL,
+    lexicon: LexiconLike = None,
+) -> DataFrame:
+    """Review count and concern rates per distinct star rating (reviews without a rating are left out).
+
+    Shows whether low ratings carry the concerns the lexicon finds, and which
+    concerns persist in high ratings. One partial aggregate keyed by the
+    rating: a handful of rows per task before the shuffle.
+    """
+    lex = L.resolve(lexicon)
+    cols = [C.flag_col(c) for c in lex.names] + [C.ANY_FLAG]
+    names = list(lex.names) + ["any_concern"]
+    agg = (
+        flagged.select(rating_col, *cols)
+        .filter(F.col(rating_col).isNotNull())
+        .groupBy(rating_col)
+        .agg(F.count(F.lit(1)).alias("n_reviews"), *[F.count_if(F.col(f) == 1).alias(f"__c{i}") for i, f in enumerate(cols)])
+    )
+    return agg.select(
+        rating_col, "n_reviews",
+        *[pct(F.col(f"__c{i}"), F.col("n_reviews")).alias(f"{n}_rate") for i, n in enumerate(names)],
+    )

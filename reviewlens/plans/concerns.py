@@ -33,6 +33,11 @@ def concern_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.concern_by_sentiment(TB.flagged_reviews(spark, tables_dir))
 
 
+def concern_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review count and concern rates per star rating of the flagged reviews."""
+    return rates.concern_by_rating(TB.flagged_reviews(spark, tables_dir))
+
+
 def concern_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative minus positive concern rate per category, ranked ascending."""
     return rates.concern_lift(TB.flagged_reviews(spark, tables_dir))
@@ -151,6 +156,13 @@ CONCERN_BY_SENTIMENT_SQL = " UNION ALL ".join(
     for c in _CATS for v in (0, 1)
 )
 
+CONCERN_BY_RATING_SQL = f"""
+SELECT rating, CAST(count(*) AS BIGINT) AS n_reviews,
+       {', '.join(_pct(f'count(*) FILTER (WHERE flag_{c} = 1)', 'count(*)') + f' AS {c}_rate' for c in _CATS + ['any_concern'])}
+FROM ({_F}) WHERE rating IS NOT NULL
+GROUP BY rating
+"""
+
 CONCERN_LIFT_SQL = f"""
 SELECT category, neg_rate, pos_rate, neg_rate - pos_rate AS lift,
        CAST(row_number() OVER (ORDER BY neg_rate - pos_rate NULLS LAST, category) AS INTEGER) AS rank
