@@ -310,3 +310,37 @@ def concern_by_rating(
         rating_col, "n_reviews",
         *[pct(F.col(f"__c{i}"), F.col("n_reviews")).alias(f"{n}_rate") for i, n in enumerate(names)],
     )
+
+
+def keyword_lift(
+    flagged: DataFrame,
+    *,
+    text_col: str = C.TEXT_COL,
+    label_col: str = C.LABEL_COL,
+    lexicon: LexiconLike = None,
+) -> DataFrame:
+    """Per lexicon keyword: its rate within negative and within positive reviews, and the difference.
+
+    Rates are percentages of each label's reviews whose lower-cased text
+    contains the keyword; ``lift`` is negative minus positive rate in
+    percentage points, as for categories. One row per (category, keyword) in
+    lexicon order. A single pass keeps two counters per distinct keyword, so
+    the table is scanned once and only one row is shuffled per task.
+    """
+    lex = L.resolve(lexicon)
+    pairs = [(cat, kw) for cat, kws in lex.categories for kw in kws]
+    index = {kw: i for i, kw in enumerate(dict.fromkeys(kw for _, kw in pairs))}
+    low, lab = F.col("__t"), F.col(label_col)
+    aggs = [F.count_if(lab == v).alias(f"__n{v}") for v in (0, 1)]
+    for kw, i in index.items():
+        aggs += [F.count_if((lab == v) & low.contains(kw)).alias(f"__k{i}_{v}") for v in (0, 1)]
+    agg = flagged.select(L.lowered_text(text_col).alias("__t"), lab).agg(*aggs)
+    rows = [
+        [
+            F.lit(cat), F.lit(kw), F.col(f"__k{index[kw]}_0"), F.col(f"__k{index[kw]}_1"),
+            pct(F.col(f"__k{index[kw]}_0"), F.col("__n0")), pct(F.col(f"__k{index[kw]}_1"), F.col("__n1")),
+        ]
+        for cat, kw in pairs
+    ]
+    out = _stack(agg, rows, ["category", "keyword", "n_negative", "n_positive", "neg_rate", "pos_rate"])
+    return out.withColumn("lift", F.col("neg_rate") - F.col("pos_rate"))

@@ -38,6 +38,11 @@ def concern_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.concern_by_rating(TB.flagged_reviews(spark, tables_dir))
 
 
+def keyword_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per default-lexicon keyword, negative minus positive rate of the reviews containing it."""
+    return rates.keyword_lift(TB.flagged_reviews(spark, tables_dir))
+
+
 def concern_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative minus positive concern rate per category, ranked ascending."""
     return rates.concern_lift(TB.flagged_reviews(spark, tables_dir))
@@ -163,6 +168,17 @@ FROM ({_F}) WHERE rating IS NOT NULL
 GROUP BY rating
 """
 
+KEYWORD_LIFT_SQL = "SELECT *, neg_rate - pos_rate AS lift FROM (" + " UNION ALL ".join(
+    f"SELECT {_sql_str(c)} AS category, {_sql_str(k)} AS keyword, "
+    f"CAST(count(*) FILTER (WHERE label = 0 AND contains(lower(coalesce(review_text, '')), {_sql_str(k)})) AS BIGINT) AS n_negative, "
+    f"CAST(count(*) FILTER (WHERE label = 1 AND contains(lower(coalesce(review_text, '')), {_sql_str(k)})) AS BIGINT) AS n_positive, "
+    + _pct(f"count(*) FILTER (WHERE label = 0 AND contains(lower(coalesce(review_text, '')), {_sql_str(k)}))", "count(*) FILTER (WHERE label = 0)")
+    + " AS neg_rate, "
+    + _pct(f"count(*) FILTER (WHERE label = 1 AND contains(lower(coalesce(review_text, '')), {_sql_str(k)}))", "count(*) FILTER (WHERE label = 1)")
+    + f" AS pos_rate FROM ({_F})"
+    for c in _CATS for k in _LEX[c]
+) + ")"
+
 CONCERN_LIFT_SQL = f"""
 SELECT category, neg_rate, pos_rate, neg_rate - pos_rate AS lift,
        CAST(row_number() OVER (ORDER BY neg_rate - pos_rate NULLS LAST, category) AS INTEGER) AS rank

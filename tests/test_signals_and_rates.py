@@ -170,3 +170,17 @@ def test_custom_lexicon_join_paths_equal_literal_path(spark):
 def test_flag_plan_has_no_python_and_lowers_text_once(flagged):
     plan = flagged._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_keyword_lift_counts_reviews_per_label(spark):
+    # Made-up reviews.
+    df = spark.createDataFrame(
+        [(1, "Long WAIT, rude", 0), (2, "fine", 0), (3, "waited", 1), (4, None, 1)],
+        "review_id long, review_text string, label int",
+    )
+    got = {(r["category"], r["keyword"]): r for r in rates.keyword_lift(df).collect()}
+    wait, rude, waited = got[("delays_wait", "wait")], got[("mistreatment", "rude")], got[("delays_wait", "waited")]
+    assert (wait["n_negative"], wait["n_positive"], wait["lift"]) == (1, 1, 0.0)
+    assert (rude["n_negative"], rude["n_positive"], rude["neg_rate"], rude["lift"]) == (1, 0, 50.0, 50.0)
+    assert (waited["n_negative"], waited["n_positive"], waited["lift"]) == (0, 1, -50.0)
+    assert len(got) == sum(len(ks) for ks in C.DEFAULT_LEXICON.values())
