@@ -344,3 +344,36 @@ def keyword_lift(
     ]
     out = _stack(agg, rows, ["category", "keyword", "n_negative", "n_positive", "neg_rate", "pos_rate"])
     return out.withColumn("lift", F.col("neg_rate") - F.col("pos_rate"))
+
+
+def mismatch_by_hospital(
+    flagged: DataFrame,
+    *,
+    min_reviews: int = 5,
+    hospital_col: str = C.HOSPITAL_COL,
+    label_col: str = C.LABEL_COL,
+) -> DataFrame:
+    """Type A and type B mismatch counts and shares per hospital with at least ``min_reviews`` reviews.
+
+    Type A is a positive label with a concern flag, type B a negative label
+    with none; shares are percentages of the hospital's reviews. Reviews with
+    no hospital are left out. One partial aggregate keyed by hospital, so the
+    hot hospital costs one row per task before the shuffle.
+    """
+    lab, anyf = F.col(label_col), F.col(C.ANY_FLAG)
+    agg = (
+        flagged.select(hospital_col, label_col, C.ANY_FLAG)
+        .filter(F.col(hospital_col).isNotNull())
+        .groupBy(hospital_col)
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.count_if((lab == 1) & (anyf == 1)).alias("type_a"),
+            F.count_if((lab == 0) & (anyf == 0)).alias("type_b"),
+        )
+        .filter(F.col("n_reviews") >= min_reviews)
+    )
+    return agg.select(
+        hospital_col, "n_reviews", "type_a", "type_b",
+        pct(F.col("type_a"), F.col("n_reviews")).alias("type_a_pct"),
+        pct(F.col("type_b"), F.col("n_reviews")).alias("type_b_pct"),
+    )

@@ -43,6 +43,11 @@ def keyword_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.keyword_lift(TB.flagged_reviews(spark, tables_dir))
 
 
+def mismatch_by_hospital(spark: SparkSession, tables_dir: str, *, min_reviews: int = 5) -> DataFrame:
+    """Type A and type B mismatch counts and shares per hospital with enough reviews."""
+    return rates.mismatch_by_hospital(TB.flagged_reviews(spark, tables_dir), min_reviews=min_reviews)
+
+
 def concern_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative minus positive concern rate per category, ranked ascending."""
     return rates.concern_lift(TB.flagged_reviews(spark, tables_dir))
@@ -179,6 +184,16 @@ KEYWORD_LIFT_SQL = "SELECT *, neg_rate - pos_rate AS lift FROM (" + " UNION ALL
     for c in _CATS for k in _LEX[c]
 ) + ")"
 
+MISMATCH_BY_HOSPITAL_SQL = f"""
+SELECT hospital_name, n_reviews, type_a, type_b, {_pct('type_a', 'n_reviews')} AS type_a_pct,
+       {_pct('type_b', 'n_reviews')} AS type_b_pct
+FROM (SELECT hospital_name, CAST(count(*) AS BIGINT) AS n_reviews,
+             CAST(count(*) FILTER (WHERE label = 1 AND flag_any_concern = 1) AS BIGINT) AS type_a,
+             CAST(count(*) FILTER (WHERE label = 0 AND flag_any_concern = 0) AS BIGINT) AS type_b
+      FROM ({_F}) WHERE hospital_name IS NOT NULL GROUP BY hospital_name)
+WHERE n_reviews >= 5
+"""
+
 CONCERN_LIFT_SQL = f"""
 SELECT category, neg_rate, pos_rate, neg_rate - pos_rate AS lift,
        CAST(row_number() OVER (ORDER BY neg_rate - pos_rate NULLS LAST, category) AS INTEGER) AS rank

@@ -184,3 +184,16 @@ def test_keyword_lift_counts_reviews_per_label(spark):
     assert (rude["n_negative"], rude["n_positive"], rude["neg_rate"], rude["lift"]) == (1, 0, 50.0, 50.0)
     assert (waited["n_negative"], waited["n_positive"], waited["lift"]) == (0, 1, -50.0)
     assert len(got) == sum(len(ks) for ks in C.DEFAULT_LEXICON.values())
+
+
+def test_mismatch_by_hospital_threshold_and_types(spark):
+    # Made-up hospitals: H has three reviews, K one, and one review has no hospital.
+    df = spark.createDataFrame(
+        [("H", 1, 1), ("H", 0, 0), ("H", 0, 1), ("K", 1, 1), (None, 1, 1)],
+        f"hospital_name string, label int, {C.ANY_FLAG} int",
+    )
+    got = {r["hospital_name"]: r for r in rates.mismatch_by_hospital(df, min_reviews=2).collect()}
+    assert set(got) == {"H"}
+    h = got["H"]
+    assert (h["n_reviews"], h["type_a"], h["type_b"]) == (3, 1, 1)
+    assert h["type_a_pct"] == pytest.approx(100 / 3) and h["type_b_pct"] == pytest.approx(100 / 3)
