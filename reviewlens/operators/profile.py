@@ -151,3 +151,33 @@ def length_histogram(lengths: DataFrame, measures: Sequence[str] = MEASURES, bin
     return grid.join(counts, ["measure", "bin"], "left").select(
         "measure", "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).alias("n")
     )
+
+
+def feed_profile(feed: DataFrame, *, late_after: str = "1 hour", very_late_after: str = "1 day") -> DataFrame:
+    """Delivery quality of a review feed per channel.
+
+    Per channel: deliveries, distinct reviews (``feed_id``), repeat deliveries
+    (deliveries beyond the first of a review), deliveries without a post time,
+    deliveries with blank text, and deliveries received more than
+    ``late_after`` and more than ``very_late_after`` after posting (both are
+    SQL interval strings). The first aggregate is keyed by (channel,
+    feed_id), which spreads a hot channel over all tasks; the second keeps one
+    row per channel.
+    """
+    posted, received = F.col("posted_at"), F.col("received_at")
+    per_review = feed.groupBy("channel", "feed_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(posted.isNull()).alias("no_post"),
+        F.count_if(T.is_blank("review_text")).alias("blank"),
+        F.count_if(received > posted + F.expr(f"INTERVAL {late_after}")).alias("late"),
+        F.count_if(received > posted + F.expr(f"INTERVAL {very_late_after}")).alias("very_late"),
+    )
+    return per_review.groupBy("channel").agg(
+        F.sum("n").cast("long").alias("deliveries"),
+        F.count(F.lit(1)).alias("reviews"),
+        (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeat_deliveries"),
+        F.sum("no_post").cast("long").alias("missing_posted_at"),
+        F.sum("blank").cast("long").alias("blank_text"),
+        F.sum("late").cast("long").alias("late_deliveries"),
+        F.sum("very_late").cast("long").alias("very_late_deliveries"),
+    )

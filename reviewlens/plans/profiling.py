@@ -83,6 +83,11 @@ def tokenise_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel of the live feed: deliveries, reviews, repeats, missing post times, blank and late rows."""
+    return profile.feed_profile(TB.read_table(spark, tables_dir, TB.REVIEW_FEED))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _WORDS = f"CAST(len(regexp_extract_all(coalesce(review_text, ''), '[^{_WS}]+')) AS INTEGER)"
@@ -154,3 +159,17 @@ SELECT review_id, regexp_extract_all(lower(coalesce(review_text, '')), '[^{_WS}]
        CAST(len(regexp_extract_all(lower(coalesce(review_text, '')), '[^{_WS}]+')) AS INTEGER) AS n_tokens
 FROM ({_V})
 """
+
+FEED_PROFILE_SQL = f"""
+SELECT channel, CAST(sum(n) AS BIGINT) AS deliveries, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeat_deliveries, CAST(sum(no_post) AS BIGINT) AS missing_posted_at,
+       CAST(sum(blank) AS BIGINT) AS blank_text, CAST(sum(late) AS BIGINT) AS late_deliveries,
+       CAST(sum(very_late) AS BIGINT) AS very_late_deliveries
+FROM (SELECT channel, feed_id, count(*) AS n,
+             count(*) FILTER (WHERE posted_at IS NULL) AS no_post,
+             count(*) FILTER (WHERE review_text IS NULL OR regexp_replace(review_text, '[{_WS}]+', '', 'g') = '') AS blank,
+             count(*) FILTER (WHERE received_at > posted_at + INTERVAL 1 HOUR) AS late,
+             count(*) FILTER (WHERE received_at > posted_at + INTERVAL 1 DAY) AS very_late
+      FROM review_feed GROUP BY channel, feed_id)
+GROUP BY channel
+"""

@@ -12,6 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.operators import profile
 from reviewlens.sources import files
 from reviewlens.streaming import backlog, triage
 
@@ -81,6 +82,21 @@ def test_backlog_increments_sum_to_batch_counts_across_restarts(spark, tmp_path)
     }
 
 
+def test_feed_profile_counts_per_channel(spark):
+    rows = [
+        (1, T0, T0, "app", "H", "Slow"),
+        (1, T0 + dt.timedelta(minutes=5), T0, "app", "H", "Slow"),
+        (2, T0 + dt.timedelta(hours=2), T0, "app", None, "  "),
+        (3, T0 + dt.timedelta(days=2), None, "kiosk", "K", "Fine"),
+        (4, T0 + dt.timedelta(hours=25), T0, "kiosk", "K", None),
+    ]
+    got = {r["channel"]: r.asDict() for r in profile.feed_profile(_feed(spark, rows)).collect()}
+    cols = ["deliveries", "reviews", "repeat_deliveries", "missing_posted_at", "blank_text", "late_deliveries",
+            "very_late_deliveries"]
+    assert [got["app"][c] for c in cols] == [3, 2, 1, 0, 1, 1, 0]
+    assert [got["kiosk"][c] for c in cols] == [2, 2, 0, 1, 1, 1, 1]
+
+
 REVIEWS = [
     (1, 'He said "soon",\nthen left', "positive", "  Padded Hospital ", 4.5, "2024-01-01"),
     (2, "tab\there, comma, and 'quote'", "NA", None, float("nan"), None),
