@@ -141,9 +141,10 @@ def top_features(coefs: DataFrame, n: int = 20) -> DataFrame:
     return pos.unionByName(neg).select("direction", "rank", "term", "coefficient")
 
 
-def save(model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline, replacing an earlier copy."""
-    model.write().overwrite().save(path)
+def save(model: PipelineModel, path: str, *, replace: bool = False) -> None:
+    """Save a fitted pipeline; ``replace`` is for a folder this run saved to already."""
+    writer = model.write()
+    (writer.overwrite() if replace else writer).save(path)
 
 
 def load(path: str) -> PipelineModel:

@@ -102,17 +102,17 @@ def concern_report(spark: SparkSession, tables_dir: str, *, output: str | None =
 
     The flagged stage is built (or reused), then the per-hospital rate table,
     the mismatch rows and the one-row summary are written under ``output``
-    and the summary is returned.
+    (which must not hold them yet) and the summary is returned.
     """
     flagged = R.build_flagged_stage(spark, tables_dir)
     path = output or session.run_path(spark, "concern_report")
     hospital_rates = rates.concern_by_hospital(flagged, min_reviews=min_reviews)
-    hospital_rates.write.mode("overwrite").parquet(f"{path}/hospital_rates")
+    hospital_rates.write.parquet(f"{path}/hospital_rates")
     stored_rates = spark.read.parquet(f"{path}/hospital_rates")
     signals.mismatch_cases(flagged).select(
         C.ID_COL, C.LABEL_COL, C.ANY_FLAG, C.HOSPITAL_COL, "mismatch_type"
-    ).write.mode("overwrite").parquet(f"{path}/mismatches")
-    rates.summary_facts(flagged, rates=stored_rates, min_reviews=min_reviews).write.mode("overwrite").parquet(
+    ).write.parquet(f"{path}/mismatches")
+    rates.summary_facts(flagged, rates=stored_rates, min_reviews=min_reviews).write.parquet(
         f"{path}/summary"
     )
     return spark.read.parquet(f"{path}/summary")

@@ -83,16 +83,25 @@ def _load(path: str) -> PipelineModel | None:
 
 
 def fit_held_out(spark: SparkSession, tables_dir: str, *, path: str | None = None) -> tuple[PipelineModel, str]:
-    """Train on the training split, save (replacing an earlier copy) and record the split."""
-    path = path or _model_path(spark, tables_dir, "held_out")
+    """Train on the training split, save the model and record the split beside it.
+
+    Both go to ``path`` (by default the stored held-out model's folder) when
+    nothing is there yet, else to a fresh folder; an earlier copy is kept.
+    Returns the model and the folder it was saved to.
+    """
     rows = split_rows(spark, tables_dir)
-    rows.write.mode("overwrite").parquet(f"{path}_split")
-    split = spark.read.parquet(f"{path}_split")
-    model = classify.train(
-        split.filter(F.col("split") == features.TRAIN), id_col=EXPORT_ID, text_col=C.TEXT_COL, tol=HELD_OUT_TOL
-    )
-    classify.save(model, path)
-    return model, path
+    fitted: dict[str, PipelineModel] = {}
+
+    def write(p: str) -> None:
+        rows.write.parquet(f"{p}_split")
+        split = spark.read.parquet(f"{p}_split")
+        fitted["model"] = classify.train(
+            split.filter(F.col("split") == features.TRAIN), id_col=EXPORT_ID, text_col=C.TEXT_COL, tol=HELD_OUT_TOL
+        )
+        classify.save(fitted["model"], p)
+
+    used = session.write_once(spark, path or _model_path(spark, tables_dir, "held_out"), "held_out_model", write)
+    return fitted["model"], used
 
 
 def held_out_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
@@ -112,7 +121,7 @@ def full_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     model = _load(path)
     if model is None:
         model = classify.train(labelled(spark, tables_dir), id_col=EXPORT_ID, text_col=C.TEXT_COL)
-        classify.save(model, path)
+        session.write_once(spark, path, "full_model", lambda p: classify.save(model, p))
     return model
 
 
@@ -202,13 +211,14 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the held-out model (replacing a copy), reload it without refitting, and score both ways.
 
     The held-out model is the stored one when present, else it is fitted
-    here; either way the copy is saved twice to the same folder, so the
-    second save replaces the first, and scoring uses the reloaded copy.
+    here; either way the copy is saved twice to the same fresh folder of this
+    run, so the second save replaces the first, and scoring uses the reloaded
+    copy.
     """
     model, split = held_out_model(spark, tables_dir)
     path = session.run_path(spark, "sentiment_model")
     classify.save(model, path)
-    classify.save(model, path)
+    classify.save(model, path, replace=True)
     reloaded = classify.load(path)
     rows = split.select(EXPORT_ID, C.TEXT_COL)
     before = classify.score(model, rows).select(EXPORT_ID, "y_prob_positive")

@@ -37,12 +37,13 @@ def ingest_library_reviews(spark: SparkSession, tables_dir: str, *, output: str
     Fails before reading rows when a required column is absent. The counts
     of rows in and rows dropped as incomplete are written beside V as
     ``counts``; that aggregate reads only the text and label columns.
+    ``output`` must not hold ``reviews`` or ``counts`` yet.
     """
     raw = TB.read_table(spark, tables_dir, TB.HOSPITAL_REVIEWS)
     prepare.validate_schema(raw)
     path = output or session.run_path(spark, "validated_reviews")
-    prepare.validate_reviews(raw).write.mode("overwrite").parquet(f"{path}/reviews")
-    prepare.incomplete_counts(raw).write.mode("overwrite").parquet(f"{path}/counts")
+    prepare.validate_reviews(raw).write.parquet(f"{path}/reviews")
+    prepare.incomplete_counts(raw).write.parquet(f"{path}/counts")
     return spark.read.parquet(f"{path}/reviews")
 
 
@@ -51,13 +52,13 @@ def ingest_feedback_export(spark: SparkSession, tables_dir: str, *, output: str
 
     Counts of repeats and dropped lines are gathered by
     :func:`reviewlens.operators.prepare.export_cleaning_counts` and written
-    beside the stage as ``counts``.
+    beside the stage as ``counts``. ``output`` must not hold either yet.
     """
     raw = TB.read_table(spark, tables_dir, TB.FEEDBACK_EXPORT)
     stage = prepare.clean_export(raw)
     path = output or session.run_path(spark, "feedback_stage")
-    stage.write.mode("overwrite").parquet(f"{path}/stage")
-    prepare.export_cleaning_counts(raw).write.mode("overwrite").parquet(f"{path}/counts")
+    stage.write.parquet(f"{path}/stage")
+    prepare.export_cleaning_counts(raw).write.parquet(f"{path}/counts")
     return spark.read.parquet(f"{path}/stage")
 
 
@@ -76,17 +77,21 @@ def build_flagged_stage(
     """Add concern flags to every validated review and keep the flagged stage.
 
     A stored stage is reused when present (and holding ``review_text``);
-    otherwise it is derived from the raw table and written, replacing any
-    earlier copy. The default folder is keyed by the raw table's path, the
-    lexicon and the code that derives it.
+    otherwise it is derived from the raw table and written. The default
+    folder is keyed by the raw table's path, the lexicon and the code that
+    derives it. An existing folder is never replaced: with ``refresh``, or
+    when the folder holds no readable stage, the new stage is written to a
+    fresh folder under the shared root and read from there.
     """
     path = stage_dir or TB.flagged_stage_path(spark, tables_dir, lexicon)
     if not refresh:
         stored = TB.read_stage(spark, path)
         if stored is not None:
             return stored
-    derive_flagged(spark, tables_dir, lexicon).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    written = session.write_once(
+        spark, path, "flagged_stage", lambda p: derive_flagged(spark, tables_dir, lexicon).write.parquet(p)
+    )
+    return spark.read.parquet(written)
 
 
 def load_staged_reviews(spark: SparkSession, tables_dir: str, *, stage_dir: str | None = None) -> DataFrame:

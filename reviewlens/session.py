@@ -12,6 +12,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +65,24 @@ def run_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{APP_FOLDER}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_once(spark: SparkSession, path: str, name: str, write: Callable[[str], None]) -> str:
+    """Write to ``path`` unless something is there already, else to a fresh run folder.
+
+    ``write`` writes to the folder it is given without replacing anything.
+    Nothing that exists is removed: a stage or model stored by an earlier
+    run, or a folder a caller named, stays as it is. Returns the folder used.
+    """
+    try:
+        write(path)
+        return path
+    except Exception as err:
+        if "already exist" not in str(err).lower():
+            raise
+    fresh = run_path(spark, name)
+    write(fresh)
+    return fresh
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably so that lost executors do not recompute it."""
     ensure_checkpoint_dir(df.sparkSession)

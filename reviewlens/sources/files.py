@@ -184,15 +184,14 @@ def read_json_columns(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 
 def write_csv_stage(df: DataFrame, path: str) -> None:
-    """Write a stage as headed CSV, replacing earlier output.
+    """Write a stage as headed CSV to a folder that does not exist yet.
 
     Nulls are written as empty fields and empty strings as ``""``, quotes are
     doubled and white space is kept, so :func:`read_csv_stage` returns the
     same values.
     """
     (
-        df.write.mode("overwrite")
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
+        df.write.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)

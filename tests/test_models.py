@@ -103,7 +103,9 @@ def test_model_roundtrip_scores_identically(spark, tmp_path):
     model = classify.train(df, id_col="id", text_col="text")
     path = str(tmp_path / "model")
     classify.save(model, path)
-    classify.save(model, path)
+    with pytest.raises(Exception, match="already exists"):
+        classify.save(model, path)
+    classify.save(model, path, replace=True)
     again = classify.load(path)
     a = {r["id"]: r["y_prob_positive"] for r in classify.score(model, df).collect()}
     b = {r["id"]: r["y_prob_positive"] for r in classify.score(again, df).collect()}
