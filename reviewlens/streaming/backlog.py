@@ -3,10 +3,11 @@
 The backlog is the number of new reviews per hospital and delivery day, and
 how many of them need human attention. It is maintained incrementally: each
 micro-batch of the triage stream writes the counts of the reviews that are
-new in that batch to ``<backlog>/batch_id=<n>`` (a small table: hospitals x
-days touched by the batch), replacing the folder if the batch is replayed.
-The backlog is the sum of those increments, so a restart neither loses nor
-double-counts a review, and no state beyond the triage stream's own is kept.
+new in that batch to a fresh attempt folder of the batch (a small table:
+hospitals x days touched by the batch; see
+:mod:`reviewlens.streaming.batches`). The backlog is the sum of one attempt
+per batch, so a restart neither loses nor double-counts a review, and no
+state beyond the triage stream's own is kept.
 
 A review is counted on the day of its earliest delivery, the same row the
 triage output keeps for its ``feed_id``; reviews with blank text are not
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.streaming import batches
+
 KEYS = ["hospital_name", "day"]
 COLUMNS = [*KEYS, "reviews", "needs_review", "needs_review_share"]
 
@@ -45,10 +48,10 @@ def backlog_batch(triaged: DataFrame) -> DataFrame:
 
 
 def write_increment(triaged_batch: DataFrame, backlog_path: str, batch_id: int) -> None:
-    """Write one micro-batch's counts; a replayed batch overwrites its own folder."""
-    daily_counts(triaged_batch).write.mode("overwrite").parquet(f"{backlog_path}/batch_id={batch_id}")
+    """Write one micro-batch's counts to a fresh attempt folder of that batch."""
+    daily_counts(triaged_batch).write.parquet(batches.attempt_folder(backlog_path, batch_id))
 
 
 def read_backlog(spark: SparkSession, backlog_path: str) -> DataFrame:
-    """The backlog so far: all increments under ``backlog_path`` summed."""
-    return combine(spark.read.parquet(backlog_path).select("hospital_name", "day", "reviews", "needs_review"))
+    """The backlog so far: one attempt of every batch's increment, summed."""
+    return combine(batches.read_batches(spark, backlog_path).select("hospital_name", "day", "reviews", "needs_review"))

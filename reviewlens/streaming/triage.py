@@ -16,10 +16,11 @@ How it stays exact and small:
   when its first and last batch are the current one, so repeats arriving in
   later batches are recognised and dropped, and repeats inside one batch
   collapse to the earliest delivery.
-* ``foreachBatch`` writes the new rows to ``<output>/batch_id=<n>``,
-  replacing that folder if a batch is replayed after a failure. Together
-  with the checkpoint this neither loses nor repeats a ``feed_id`` across a
-  stop and restart.
+* ``foreachBatch`` writes the new rows to a fresh attempt folder of batch
+  ``n`` (see :mod:`reviewlens.streaming.batches`); a batch replayed after a
+  failure writes the same rows to another attempt, and readers keep one.
+  Together with the checkpoint this neither loses nor repeats a ``feed_id``
+  across a stop and restart, and no output folder is ever replaced.
 
 The same triage transform and the same earliest-delivery rule give the
 batch result in :func:`triage_batch`.
@@ -35,7 +36,7 @@ from pyspark.sql import types as T
 
 from reviewlens.functions import lexicon as L
 from reviewlens.operators import signals
-from reviewlens.streaming import backlog
+from reviewlens.streaming import backlog, batches
 
 FEED_SCHEMA = T.StructType(
     [
@@ -129,9 +130,9 @@ def start_triage(
     result_cols = _result_columns(lex)
 
     def write_new(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{output_path}/batch_id={batch_id}"
+        folder = batches.attempt_folder(output_path, batch_id)
         new = batch.filter(F.col("__first_batch") == F.col("__last_batch")).select(*result_cols)
-        new.write.mode("overwrite").parquet(folder)
+        new.write.parquet(folder)
         if backlog_path:
             # Counted from the rows just written, so the stateful batch is not run twice.
             backlog.write_increment(spark.read.parquet(folder), backlog_path, batch_id)
@@ -149,7 +150,7 @@ def start_triage(
 
 
 def read_triage_output(spark: SparkSession, output_path: str, *, lexicon=None) -> DataFrame:
-    """The appended triage rows, without the batch folder column."""
+    """The appended triage rows (one attempt per micro-batch), without the folder columns."""
     lex = L.resolve(lexicon)
     cols = ["feed_id", "received_at", "hospital_name", *lex.names, "needs_review"]
-    return spark.read.parquet(output_path).select(*cols)
+    return batches.read_batches(spark, output_path).select(*cols)

@@ -141,3 +141,16 @@ def test_missing_path_and_unknown_type(spark, tmp_path):
         files.read_reviews(spark, str(tmp_path / "nope.csv"), "csv")
     with pytest.raises(ValueError):
         files.read_reviews(spark, str(tmp_path / "x.xml"), "xml")
+
+
+def test_replayed_batch_attempts_are_read_once(spark, tmp_path):
+    from reviewlens.streaming import batches
+
+    root = str(tmp_path / "out")
+    rows = spark.createDataFrame([(1,), (2,)], "x int")
+    # Batch 0 written twice, as after a replay; batch 1 once.
+    rows.write.parquet(batches.attempt_folder(root, 0))
+    rows.write.parquet(batches.attempt_folder(root, 0))
+    spark.createDataFrame([(3,)], "x int").write.parquet(batches.attempt_folder(root, 1))
+    assert sorted(r["x"] for r in batches.read_batches(spark, root).collect()) == [1, 2, 3]
+    assert len(spark.read.parquet(root).collect()) == 5
