@@ -14,3 +14,15 @@ def test_write_once_keeps_existing_folder(spark, tmp_path):
     assert other != path
     assert [r["x"] for r in spark.read.parquet(path).collect()] == [1]
     assert [r["x"] for r in spark.read.parquet(other).collect()] == [2]
+
+
+def test_refreshed_stage_leaves_stored_stage_in_place(spark, small, tmp_path):
+    from reviewlens.plans import reviews
+
+    stage_dir = str(tmp_path / "flagged")
+    first = reviews.build_flagged_stage(spark, small, stage_dir=stage_dir)
+    files = sorted(spark.read.parquet(stage_dir).inputFiles())
+    again = reviews.build_flagged_stage(spark, small, stage_dir=stage_dir, refresh=True)
+    assert sorted(spark.read.parquet(stage_dir).inputFiles()) == files
+    assert not any(f.startswith(stage_dir) or f.startswith("file:" + stage_dir) for f in again.inputFiles())
+    assert sorted(again.collect()) == sorted(first.collect())
