@@ -36,5 +36,8 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
         if m:
             b, a = int(m.group(1)), m.group(2)
             chosen[b] = min(chosen.get(b, a), a)
+    if not chosen:
+        # Output written without attempt folders (one folder per batch) is read as it is.
+        return spark.read.parquet(root)
     folders = [f"{root.rstrip('/')}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
     return spark.read.option("basePath", root).parquet(*folders)

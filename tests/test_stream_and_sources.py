@@ -154,3 +154,12 @@ def test_replayed_batch_attempts_are_read_once(spark, tmp_path):
     spark.createDataFrame([(3,)], "x int").write.parquet(batches.attempt_folder(root, 1))
     assert sorted(r["x"] for r in batches.read_batches(spark, root).collect()) == [1, 2, 3]
     assert len(spark.read.parquet(root).collect()) == 5
+
+
+def test_batch_folders_without_attempts_are_read_as_they_are(spark, tmp_path):
+    from reviewlens.streaming import batches
+
+    root = str(tmp_path / "out")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{root}/batch_id=0")
+    spark.createDataFrame([(2,)], "x int").write.parquet(f"{root}/batch_id=1")
+    assert sorted(r["x"] for r in batches.read_batches(spark, root).collect()) == [1, 2]
