@@ -43,9 +43,8 @@ def with_columns_from_text(
     """
     kept = [c for c in (table.columns if keep is None else keep) if c not in added]
     source = table.select(*dict.fromkeys([*kept, text]))
-    schema = T.StructType([source.schema[c] for c in kept])
-    for name, kind in added.items():
-        schema.add(name, kind if kind != "bigint" else "long")
+    new_fields = T.StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in added.items()))
+    schema = T.StructType([*(source.schema[c] for c in kept), *new_fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reviewlens.llm import decontamination, exact_dedup, toxicity
+from reviewlens.llm import decontamination, exact_dedup, near_dedup, toxicity
 from reviewlens.llm.batches import sample_per_label
 
 
@@ -44,3 +44,8 @@ def group_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the share of each item found."""
     return decontamination.contained_items(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share at least 85% of their three-word shingles, directly or through others."""
+    return near_dedup.near_duplicates(read(spark, tables_dir, "documents"), size=3, percent=85)
