@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reviewlens.llm import decontamination, exact_dedup, near_dedup, toxicity
+from reviewlens.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity
 from reviewlens.llm.batches import sample_per_label
 
 
@@ -49,3 +49,15 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that share at least 85% of their three-word shingles, directly or through others."""
     return near_dedup.near_duplicates(read(spark, tables_dir, "documents"), size=3, percent=85)
+
+
+def domain_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The language of each document that is labelled as good, as its domain."""
+    good = labels.where("quality = 1").select("doc_id")
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(good, "doc_id", "left_semi")
+
+
+def mix_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often training should read each document for a more even mix of languages."""
+    docs = read(spark, tables_dir, "documents")
+    return mixing.mix(docs, domain_labels(docs, read(spark, tables_dir, "labels")), least=1.0)

@@ -25,7 +25,7 @@ from reviewlens.llm.shingles import BASE, scramble
 
 ORDER = 12
 DISCOUNT = 0.75
-PASSAGE_WORDS = 4
+PASSAGE_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def letter_runs(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return scramble(run[real]), scramble(~context[real]), owner[real]
 
 
-def fit(labelled: DataFrame, label: str = "toxic", per_label: int = 6000, least: int = 8) -> ToxicityModel:
+def fit(labelled: DataFrame, label: str = "toxic", per_label: int = 6000, least: int = 4) -> ToxicityModel:
     """Fit on rows with ``doc_id``, ``text`` and a 0/1 label.
 
     At most about ``per_label`` texts of each class are used; four fifths give the
