@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from reviewlens.llm.shingles import word_hashes, word_spans
+from reviewlens.llm.shingles import BYTE_VALUES, CASED_VALUES, word_hashes, word_spans
 
 ARROW = {"double": pa.float64(), "int": pa.int32(), "bigint": pa.int64(), "boolean": pa.bool_(), "string": pa.string(),
          "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64()), "array<double>": pa.list_(pa.float64())}
@@ -59,15 +59,39 @@ def with_columns_from_text(
     return source.mapInArrow(run, schema)
 
 
-def distinct_words(texts: list[bytes | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct lower-cased words of some texts, the number of each word in order, and where each text starts."""
-    lowered = [(t or b"").decode("utf-8", "replace").lower().encode() for t in texts]
-    whole = b" ".join(lowered)
-    starts, ends = word_spans(np.frombuffer(whole, np.uint8))
-    begins = np.cumsum([0, *(len(t) + 1 for t in lowered)])
-    _, first, number = np.unique(word_hashes(whole), return_index=True, return_inverse=True)
-    words = [whole[s:e].decode("utf-8", "replace") for s, e in zip(starts[first].tolist(), ends[first].tolist())]
-    return words, number, np.searchsorted(starts, begins)
+class WordValues:
+    """Numbers for words, worked out once for each distinct word while there is room.
+
+    ``work`` turns a list of words into an array with a row for each. Words are lower-cased unless ``cased``.
+    """
+
+    def __init__(self, work: Callable[[list[str]], np.ndarray], limit: int = 500_000, cased: bool = False):
+        self.work, self.limit, self.cased = work, limit, cased
+        self.keys, self.rows = np.zeros(0, np.uint64), None
+
+    def of(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The row of every word of the texts in order, and where each text starts and ends among them."""
+        if self.cased:
+            parts = [t or b"" for t in texts]
+        else:
+            parts = [(t or b"").decode("utf-8", "replace").lower().encode() for t in texts]
+        whole = b" ".join(parts)
+        starts, ends = word_spans(np.frombuffer(whole, np.uint8))
+        hashes = word_hashes(whole, CASED_VALUES if self.cased else BYTE_VALUES)
+        keys, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.keys) > self.limit:
+            self.keys, self.rows = np.zeros(0, np.uint64), None
+        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        new = self.keys[at] != keys if len(self.keys) else np.ones(len(keys), bool)
+        if new.any() or self.rows is None:
+            pick = first[new]
+            words = [whole[s:e].decode("utf-8", "replace") for s, e in zip(starts[pick].tolist(), ends[pick].tolist())]
+            rows = self.work(words)
+            merged = np.concatenate([self.keys, keys[new]])
+            order = np.argsort(merged, kind="stable")
+            self.keys, self.rows = merged[order], (rows if self.rows is None else np.concatenate([self.rows, rows]))[order]
+        begins = np.cumsum([0, *(len(p) + 1 for p in parts)])
+        return self.rows[np.searchsorted(self.keys, keys)[number]], np.searchsorted(starts, begins)
 
 
 def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

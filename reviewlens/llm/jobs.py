@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reviewlens.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity
+from reviewlens.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, toxicity
 from reviewlens.llm.batches import sample_per_label
 
 
@@ -61,3 +61,12 @@ def mix_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often training should read each document for a more even mix of languages."""
     docs = read(spark, tables_dir, "documents")
     return mixing.mix(docs, domain_labels(docs, read(spark, tables_dir, "labels")), least=1.0)
+
+
+def identify_languages(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The language of each document; those held out taught the model nothing."""
+    docs = read(spark, tables_dir, "documents")
+    learn = docs.where(~held_out(3, 1)).select("doc_id", "text", "lang")
+    model = language_id.fit(learn, language_id.vocabulary(vocabulary))
+    found = language_id.with_language(docs, model, ["doc_id"])
+    return found.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")

@@ -12,6 +12,7 @@ import numpy as np
 _RNG = np.random.default_rng(20240229)
 #: A random odd number for each byte, with A-Z equal to a-z.
 BYTE_VALUES = _RNG.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+CASED_VALUES = BYTE_VALUES.copy()
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -42,29 +43,29 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-def word_hashes(text: bytes | None) -> np.ndarray:
+def word_hashes(text: bytes | None, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """The 64-bit hash of each word in order; none for a null or blank text.
 
     Each word is a polynomial of its bytes modulo 2**64, taken from running sums
-    over the text. Long texts go in steps that end between words.
+    over the text. Long texts go in steps that end between words. ``CASED_VALUES`` tell A from a.
     """
     data = np.frombuffer(text or b"", np.uint8)
     if len(data) <= STEP:
-        return _hash_step(data)
+        return _hash_step(data, values)
     starts, ends = word_spans(data)
     parts, at = [], 0
     while at < len(starts):
         stop = max(at + 1, int(np.searchsorted(ends, starts[at] + STEP, "right")))
-        parts.append(_hash_step(data[starts[at] : ends[stop - 1]]))
+        parts.append(_hash_step(data[starts[at] : ends[stop - 1]], values))
         at = stop
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
-def _hash_step(data: np.ndarray) -> np.ndarray:
+def _hash_step(data: np.ndarray, values: np.ndarray) -> np.ndarray:
     up, down = (_UP, _DOWN) if len(data) <= STEP else (_powers(BASE, len(data)), _powers(INVERSE, len(data)))
     starts, ends = word_spans(data)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
     return scramble((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 

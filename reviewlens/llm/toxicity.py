@@ -15,12 +15,13 @@ not use, is the text's score.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from reviewlens.llm.batches import distinct_words, sample_per_label, with_columns_from_text
+from reviewlens.llm.batches import WordValues, sample_per_label, with_columns_from_text
 from reviewlens.llm.shingles import BASE, scramble
 
 ORDER = 12
@@ -39,6 +40,8 @@ class ToxicityModel:
 
     def word_ratios(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per word: the difference of its log-likelihoods, toxic minus ordinary, and its letters."""
+        if not words:
+            return np.zeros(0), np.zeros(0)
         grams, contexts, owner = letter_runs(words)
         value, known = self._find(grams)
         fallback, _ = self._find(contexts)
@@ -50,25 +53,27 @@ class ToxicityModel:
         known = self.keys[at] == wanted
         return np.where(known, self.ratios[at], 0.0), known
 
-    def differences(self, texts: list[bytes | None]) -> np.ndarray:
+    def words(self) -> WordValues:
+        return WordValues(lambda words: np.column_stack(self.word_ratios(words)))
+
+    def differences(self, texts: list[bytes | None], words: WordValues) -> np.ndarray:
         """The largest length-normalised difference over each text's passages; 0 without words."""
-        words, number, bounds = distinct_words(texts)
+        values, bounds = words.of(texts)
+        ratio, letters = np.concatenate([np.zeros((1, 2)), np.cumsum(values, axis=0)]).T
         out = np.zeros(len(texts))
-        if not words:
-            return out
-        ratio, letters = self.word_ratios(words)
-        ratio, letters = np.concatenate([[0.0], np.cumsum(ratio[number])]), np.concatenate([[0], np.cumsum(letters[number])])
         for k, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             if end > start:
-                # the last passage reaches back over the one before, so that none is much shorter
-                cut = np.arange(start, max(start + 1, end - PASSAGE_WORDS + 1), PASSAGE_WORDS // 2)
-                cut = np.append(cut, max(start, end - PASSAGE_WORDS))
+                cut = np.arange(start, max(start + 1, end - PASSAGE_WORDS + 1))
                 stop = np.minimum(cut + PASSAGE_WORDS, end)
                 out[k] = ((ratio[stop] - ratio[cut]) / np.maximum(letters[stop] - letters[cut], 3 * PASSAGE_WORDS)).max()
         return out
 
-    def scores(self, texts: list[bytes | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * self.differences(texts) + self.offset)))
+    def scores(self, texts: list[bytes | None], words: WordValues) -> np.ndarray:
+        return 1 / (1 + np.exp(-(self.slope * self.differences(texts, words) + self.offset)))
+
+
+def scored(work, words: WordValues, texts: list[bytes | None]) -> list[np.ndarray]:
+    return [work(texts, words)]
 
 
 def letter_runs(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,7 +115,7 @@ def fit(labelled: DataFrame, label: str = "toxic", per_label: int = 6000, least:
     table = _ratios(counts) if len(counts) else pd.DataFrame({"key": np.zeros(1, np.uint64), "ratio": np.zeros(1)})
     order = np.argsort(table.key.to_numpy())
     model = ToxicityModel(table.key.to_numpy()[order], table.ratio.to_numpy()[order], 1.0, 0.0)
-    rest = with_columns_from_text(sample.where("not counts"), lambda: lambda texts: [model.differences(texts)], {"difference": "double"}, ["toxic"]).toPandas()
+    rest = with_columns_from_text(sample.where("not counts"), lambda: partial(scored, model.differences, model.words()), {"difference": "double"}, ["toxic"]).toPandas()
     slope, offset = fit_logistic(rest.difference.to_numpy(), rest.toxic.to_numpy())
     return ToxicityModel(model.keys, model.ratios, slope, offset)
 
@@ -121,9 +126,9 @@ def _letter_counts(sample: DataFrame, least: int) -> pd.DataFrame:
     def count(frames):
         for frame in frames:
             for toxic, part in frame.groupby("toxic"):
-                runs, contexts, per_text = [], [], 0
+                runs, contexts = [], []
                 for text in part.text:
-                    words, _, _ = distinct_words([text.encode()])
+                    words = list(set(text.lower().split()))
                     if words:
                         run, context, _ = letter_runs(words)
                         run, first = np.unique(run, return_index=True)
@@ -181,4 +186,4 @@ def fit_logistic(x: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[flo
 def with_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None, name: str = "score") -> DataFrame:
     """Add the chance, 0 to 1, that each text is toxic. Null, empty and blank texts get that of a text without evidence."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_columns_from_text(docs, lambda: lambda texts: [shared.value.scores(texts)], {name: "double"}, keep)
+    return with_columns_from_text(docs, lambda: partial(scored, shared.value.scores, shared.value.words()), {name: "double"}, keep)
