@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reviewlens.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, toxicity
+from reviewlens.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, quality, toxicity
 from reviewlens.llm.batches import sample_per_label
 
 
@@ -70,3 +70,12 @@ def identify_languages(spark: SparkSession, tables_dir: str, vocabulary: str | N
     model = language_id.fit(learn, language_id.vocabulary(vocabulary))
     found = language_id.with_language(docs, model, ["doc_id"])
     return found.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def score_quality(spark: SparkSession, tables_dir: str, per_label: int = 5000) -> DataFrame:
+    """The chance that each document is of good quality; those held out taught the model nothing."""
+    docs = read(spark, tables_dir, "documents")
+    learn = read(spark, tables_dir, "labels").where(~held_out(4, 2))
+    model = quality.fit(labelled_texts(docs, learn, "quality", per_label), "quality", per_label)
+    scored = quality.with_quality(docs, model, ["doc_id"])
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
