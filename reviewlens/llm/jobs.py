@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reviewlens.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, quality, toxicity
+from reviewlens.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, quality, toxicity, warc
 from reviewlens.llm.batches import sample_per_label
 
 
@@ -79,3 +79,10 @@ def score_quality(spark: SparkSession, tables_dir: str, per_label: int = 5000) -
     model = quality.fit(labelled_texts(docs, learn, "quality", per_label), "quality", per_label)
     scored = quality.with_quality(docs, model, ["doc_id"])
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, look all of them up in the capture index, and read their records back."""
+    captures, directory = warc.archive(read(spark, tables_dir, "pages"))
+    found = warc.find_captures(captures.select("url_key"), directory)
+    return warc.read_records(found).drop("payload")
