@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reviewlens.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, quality, toxicity, warc
+from reviewlens.llm import decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, quality, toxicity, warc
 from reviewlens.llm.batches import sample_per_label
 
 
@@ -86,3 +86,9 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures, directory = warc.archive(read(spark, tables_dir, "pages"))
     found = warc.find_captures(captures.select("url_key"), directory)
     return warc.read_records(found).drop("payload")
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page without the site around it."""
+    pages = read(spark, tables_dir, "pages")
+    return html_text.with_main_text(pages, html_text.fit(pages), ["page_id", "url"])
