@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reviewlens.llm import decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, quality, toxicity, warc
+from reviewlens.llm import decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, ngram_lm, quality, toxicity, warc
 from reviewlens.llm.batches import sample_per_label
 
 
@@ -92,3 +92,10 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every page without the site around it."""
     pages = read(spark, tables_dir, "pages")
     return html_text.with_main_text(pages, html_text.fit(pages), ["page_id", "url"])
+
+
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of each document under a language model of those not held out."""
+    docs = read(spark, tables_dir, "documents")
+    scored = ngram_lm.with_scores(docs, ngram_lm.fit(docs.where(~held_out(7, 2))), ["doc_id"])
+    return scored.withColumn("held_out", held_out(7, 2)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
