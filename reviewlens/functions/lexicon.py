@@ -74,10 +74,10 @@ def lowered_text(c: str | Column) -> Column:
 
 def any_keyword(lowered: Column, keywords: Iterable[str]) -> Column:
     """True when any keyword is a substring of the (lower-cased) text."""
-    cond = F.lit(False)
-    for kw in keywords:
-        cond = cond | lowered.contains(kw)
-    return cond
+    tests = [lowered.contains(kw) for kw in keywords] or [F.lit(False)]
+    while len(tests) > 1:  # joined in pairs, so that long lists don't nest deeply
+        tests = [a | b for a, b in zip(tests[::2], tests[1::2])] + tests[len(tests) // 2 * 2 :]
+    return tests[0]
 
 
 def matched_keywords(lowered: Column, keywords: Iterable[str]) -> Column:

@@ -211,12 +211,6 @@ def roc_curve(scored: DataFrame, *, model_col: str = MODEL, label_col: str = LAB
         model_col, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
     )
-    totals = st.groupBy(model_col).agg(F.first("N").alias("N"), F.first("P").alias("P"))
-    origin = origin.join(totals, model_col).select(
-        model_col, "point", "threshold",
-        F.when(F.col("N") > 0, F.col("fpr")).alias("fpr"),
-        F.when(F.col("P") > 0, F.col("tpr")).alias("tpr"),
-    )
     return origin.unionByName(pts)
 
 

@@ -12,6 +12,7 @@ any row is read.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ def validate_schema(df: DataFrame, required: Sequence[str] = REQUIRED_REVIEW_COL
     """Fail before reading any row when a required column is absent."""
     missing = [c for c in required if c not in df.columns]
     if missing:
-        raise KeyError(f"Missing required columns: {missing}; available columns: {df.columns}")
+        raise KeyError(f"the review table lacks {missing}; it has {df.columns}")
     return df
 
 
@@ -103,8 +104,11 @@ def name_sentiment(df: DataFrame, label: str = "sentiment_label", target: str =
 
 
 def dedupe_by_id(df: DataFrame, id_col: str = C.ID_COL) -> DataFrame:
-    """One row per id, for tables whose rows sharing an id are exact copies."""
-    return df.dropDuplicates([id_col])
+    """One row per id, for tables whose rows sharing an id are exact copies.
+
+    A table without the id column stays as it is, and so do rows without an id.
+    """
+    return df.distinct() if id_col in df.columns else df
 
 
 def dedupe_content(
@@ -141,16 +145,15 @@ def standardise_export_columns(
 ) -> DataFrame:
     """Trim headers, rename the export's columns and drop unnamed ones.
 
-    Columns whose trimmed header is blank, starts with ``Unnamed`` (as pandas
-    writes it) or is Spark's ``_c<N>`` placeholder for a blank CSV header are
-    dropped whatever they hold.
+    Columns whose trimmed header is blank or ``Unnamed`` with at most a number
+    behind it, as spreadsheet exports write blank headers, are dropped whatever
+    they hold.
     """
     renames = renames or {"Feedback": C.TEXT_COL, "Sentiment Label": "sentiment_label", "Ratings": C.RATING_COL}
     cols = []
     for name in df.columns:
         trimmed = name.strip()
-        low = trimmed.lower()
-        if trimmed == "" or low.startswith("unnamed") or (low.startswith("_c") and low[2:].isdigit()):
+        if trimmed == "" or re.fullmatch(r"unnamed[ :_]*\d*", trimmed, re.IGNORECASE):
             continue
         cols.append(F.col(f"`{name}`").alias(renames.get(trimmed, trimmed)))
     return df.select(*cols)
@@ -163,12 +166,13 @@ def validate_reviews(
     dedupe: bool = True,
 ) -> DataFrame:
     """Scraped reviews to the canonical table: required columns, complete rows,
-    a binary label, a finite rating and one row per review id.
+    a binary label, a finite rating and one row per review id. Without an id
+    column every complete row stays.
     """
     validate_schema(raw)
     df = drop_incomplete(raw)
     cols = [
-        F.col(id_col),
+        *([F.col(id_col)] if id_col in raw.columns else []),
         F.col(C.TEXT_COL),
         P.binary_label(C.RAW_SENTIMENT_COL).alias(C.LABEL_COL),
         F.col(C.HOSPITAL_COL),

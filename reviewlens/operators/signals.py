@@ -6,6 +6,7 @@ category's OR of ``contains`` tests reuses it. No Python runs per row.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -141,107 +142,32 @@ def prepare_lexicons(lexicons: DataFrame) -> DataFrame:
     )
 
 
-def keyword_chunks(kws: DataFrame, max_bytes: int, *, min_buckets: int = 64) -> tuple[Column, list[list[int]]]:
-    """Split a keyword table into hash buckets packed into chunks of at most ``max_bytes``.
-
-    One aggregate measures the table, a second its bytes per bucket (a table
-    of at most a few thousand rows, fetched to pack the chunks). Buckets hash
-    the distinct ``(lexicon_name, category, keyword)``, and there are about
-    eight per ``max_bytes`` of keywords, so each chunk is a measured, bounded
-    broadcast whatever the table's size. Returns the bucket expression and
-    the bucket ids of each chunk.
-    """
-    row_bytes = F.length("lexicon_name") + F.length("category") + F.length("keyword") + F.lit(64)
-    total = kws.agg(F.sum(row_bytes)).first()[0] or 0
-    n_buckets = max(min_buckets, -(-8 * int(total) // max_bytes))
-    bucket = F.pmod(F.xxhash64("lexicon_name", "category", "keyword"), F.lit(n_buckets))
-    sizes = sorted(
-        (r[0], r[1]) for r in kws.groupBy(bucket.alias("b")).agg(F.sum(row_bytes).alias("n")).collect()
-    )
-    chunks: list[list[int]] = []
-    used = 0
-    for b, n in sizes:
-        if n > max_bytes:
-            raise ValueError(f"keyword bucket {b} holds {n} bytes, more than the broadcast bound {max_bytes}")
-        if not chunks or used + n > max_bytes:
-            chunks.append([])
-            used = 0
-        chunks[-1].append(int(b))
-        used += n
-    return bucket, chunks
-
-
 def custom_lexicon_flags(
     reviews: DataFrame,
     lexicons: DataFrame,
     *,
     id_col: str = C.ID_COL,
     text_col: str = C.TEXT_COL,
-    max_literal_keywords: int = 5_000,
-    max_broadcast_bytes: int = 64 << 20,
-    max_pairs: int = 5_000,
 ) -> DataFrame:
     """Flag every review against every (lexicon, category) pair of a keyword table.
 
-    The keyword table is configuration: its size is checked (at most
-    ``max_literal_keywords`` distinct keywords are fetched) and it is then
-    compiled into literal ``contains`` tests, one projection per review with
-    no join and no shuffle. Larger tables are joined on the ``contains``
-    condition instead, broadcasting the keywords in chunks whose measured
-    size is at most ``max_broadcast_bytes`` each (see :func:`keyword_chunks`).
-    Every review gets one row per pair, with 0 when nothing matches; the
-    pairs (at most ``max_pairs``) are literals of that projection.
+    The keyword table is configuration written by people, so it is read to the
+    driver and becomes one array of keywords per pair. Each review is tested
+    against the arrays where it lies, with no join and no shuffle. Every review
+    gets one row per pair, with 0 when nothing matches.
     """
-    kws = prepare_lexicons(lexicons)
-    rows = kws.orderBy("lexicon_name", "category", "keyword").limit(max_literal_keywords + 1).collect()
-    pair_rows = (
-        lexicons.select("lexicon_name", "category").distinct().orderBy("lexicon_name", "category")
-        .limit(max_pairs + 1).collect()
-    )
-    if len(pair_rows) > max_pairs:
-        raise ValueError("too many (lexicon, category) pairs to flag reviews against")
-    pairs = [(r["lexicon_name"], r["category"]) for r in pair_rows]
-    low = L.lowered_text(text_col)
-    texts = reviews.select(F.col(id_col), low.alias(_LOWER))
-    if len(rows) <= max_literal_keywords:
-        by_pair: dict[tuple[str, str], list[str]] = {p: [] for p in pairs}
-        for r in rows:
-            by_pair.setdefault((r["lexicon_name"], r["category"]), []).append(r["keyword"])
-        t = F.col(_LOWER)
-        entries = []
-        for (lex_name, cat), words in by_pair.items():
-            n = F.lit(0)
-            for w in words:
-                n = n + t.contains(w).cast("int")
-            entries.append(
-                F.struct(
-                    F.lit(lex_name).alias("lexicon_name"),
-                    F.lit(cat).alias("category"),
-                    (n > 0).cast("int").alias("flag"),
-                    n.cast("int").alias("n_matched"),
-                )
-            )
-        return texts.select(F.col(id_col), F.explode(F.array(*entries)).alias("e")).select(
-            id_col, "e.lexicon_name", "e.category", "e.flag", "e.n_matched"
-        )
-    bucket, chunks = keyword_chunks(kws, max_broadcast_bytes)
-    keyed = kws.withColumn("__kb", bucket)
-    matched = None
-    for chunk in chunks:
-        part = texts.join(
-            F.broadcast(keyed.filter(F.col("__kb").isin(chunk)).drop("__kb")),
-            F.col(_LOWER).contains(F.col("keyword")),
-        ).select(id_col, "lexicon_name", "category")
-        matched = part if matched is None else matched.unionByName(part)
-    hits = matched.groupBy(id_col, "lexicon_name", "category").agg(F.count(F.lit(1)).cast("int").alias("n_matched"))
-    pair_array = F.array(*[F.struct(F.lit(a).alias("lexicon_name"), F.lit(b).alias("category")) for a, b in pairs])
-    grid = reviews.select(F.col(id_col), F.explode(pair_array).alias("p")).select(id_col, "p.lexicon_name", "p.category")
-    return grid.join(hits, [id_col, "lexicon_name", "category"], "left").select(
-        id_col,
-        "lexicon_name",
-        "category",
-        (F.coalesce(F.col("n_matched"), F.lit(0)) > 0).cast("int").alias("flag"),
-        F.coalesce(F.col("n_matched"), F.lit(0)).cast("int").alias("n_matched"),
+    words: dict[tuple[str, str], list[str]] = {
+        (r["lexicon_name"], r["category"]): []
+        for r in lexicons.select("lexicon_name", "category").distinct().orderBy("lexicon_name", "category").collect()
+    }
+    for r in prepare_lexicons(lexicons).collect():
+        words[(r["lexicon_name"], r["category"])].append(r["keyword"])
+    pairs = [{"lexicon_name": name, "category": cat, "keywords": sorted(kws)} for (name, cat), kws in words.items()]
+    table = F.from_json(F.lit(json.dumps(pairs)), "array<struct<lexicon_name:string,category:string,keywords:array<string>>>")
+    rows = reviews.select(F.col(id_col), L.lowered_text(text_col).alias(_LOWER), F.explode(table).alias("p"))
+    n = F.size(F.filter("p.keywords", lambda k: F.contains(F.col(_LOWER), k)))
+    return rows.select(
+        id_col, "p.lexicon_name", "p.category", (n > 0).cast("int").alias("flag"), n.alias("n_matched")
     )
 
 

@@ -25,12 +25,11 @@ EXPORT_ID = "export_row"
 # The held-out model is judged by its test quality, for which a gradient norm of
 # 1e-4 (coefficients within about 1e-4 of the optimum) suffices; the full
 # model's coefficient report fits to 1e-7.
-HELD_OUT_TOL = 1e-4
 
 
 def _model_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
     return session.stage_path(
-        spark, f"sentiment_model_{kind}", TB._absolute(TB.table_path(tables_dir, TB.FEEDBACK_EXPORT)),
+        spark, f"sentiment_model_{kind}", TB.source_version(spark, tables_dir, TB.FEEDBACK_EXPORT),
         TB.code_digest(), _fit_digest(),
     )
 
@@ -96,7 +95,7 @@ def fit_held_out(spark: SparkSession, tables_dir: str, *, path: str | None = Non
         rows.write.parquet(f"{p}_split")
         split = spark.read.parquet(f"{p}_split")
         fitted["model"] = classify.train(
-            split.filter(F.col("split") == features.TRAIN), id_col=EXPORT_ID, text_col=C.TEXT_COL, tol=HELD_OUT_TOL
+            split.filter(F.col("split") == features.TRAIN), id_col=EXPORT_ID, text_col=C.TEXT_COL
         )
         classify.save(fitted["model"], p)
 

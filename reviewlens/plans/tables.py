@@ -79,10 +79,21 @@ def labelled_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_stage(spark, tables_dir).filter(F.col("sentiment_label").isin(0, 1))
 
 
+def source_version(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """The table's path with a digest of its files' names, sizes and times, so that results stored
+    for one version are not taken for those of another."""
+    from pyspark.sql import functions as F
+
+    path = table_path(tables_dir, table)
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest = files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0]
+    return f"{_absolute(path)}@{digest}"
+
+
 def flagged_stage_path(spark: SparkSession, tables_dir: str, lexicon: L.Lexicon | None = None) -> str:
     lex = L.resolve(lexicon)
     return session.stage_path(
-        spark, "flagged", _absolute(table_path(tables_dir, HOSPITAL_REVIEWS)), lex.categories, code_digest()
+        spark, "flagged", source_version(spark, tables_dir, HOSPITAL_REVIEWS), lex.categories, code_digest()
     )
 
 

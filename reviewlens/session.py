@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
         if current:
             return current
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
             )

@@ -59,7 +59,7 @@ def read_reviews(
     *,
     schema: T.StructType = REVIEW_SCHEMA,
     markers: Iterable[str] = NULL_MARKERS,
-    json_layout: str = "auto",
+    json_layout: str = "records",
 ) -> DataFrame:
     """Read a review file into typed columns.
 
@@ -85,7 +85,8 @@ def read_csv(
     """Read a headed CSV as strings, map null markers to null, then cast.
 
     Numeric columns are parsed leniently (a bad value becomes null); ``NaN``
-    in a numeric column stays NaN, as the writer wrote it.
+    in a numeric column stays NaN, as the writer wrote it. Columns of the schema
+    that the file lacks are absent from the result.
     """
     try:
         raw = spark.read.options(**CSV_OPTIONS).csv(path)
@@ -97,7 +98,6 @@ def read_csv(
     cols = []
     for field in schema.fields:
         if field.name not in raw.columns:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
@@ -108,27 +108,20 @@ def read_csv(
     return raw.select(*cols, *extra)
 
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    rows = spark.read.text(path).filter(F.trim(F.col("value")) != "").limit(1).collect()
-    return rows[0]["value"].lstrip() if rows else ""
-
-
 def read_json(
     spark: SparkSession,
     path: str,
     *,
     schema: T.StructType = REVIEW_SCHEMA,
-    layout: str = "auto",
+    layout: str = "records",
 ) -> DataFrame:
     """Read reviews from JSON.
 
     ``layout``: ``'records'`` (one array of objects), ``'columns'`` (an object
     mapping each column to an object from row position to value, as pandas
-    writes by default), ``'lines'`` (one object per line) or ``'auto'``.
+    writes by default) or ``'lines'`` (one object per line).
     """
     try:
-        if layout == "auto":
-            layout = detect_json_layout(spark, path)
         if layout == "records":
             return spark.read.schema(schema).option("multiLine", "true").json(path)
         if layout == "lines":
@@ -142,24 +135,6 @@ def read_json(
     raise ValueError(f"unknown JSON layout {layout!r}")
 
 
-def detect_json_layout(spark: SparkSession, path: str) -> str:
-    """'records' for a top-level array, 'columns' when the document's values are
-    objects (or the document spans lines), else 'lines'."""
-    first = _first_line(spark, path)
-    if first.startswith("["):
-        return "records"
-    parsed = (
-        spark.createDataFrame([(first,)], "v string")
-        .select(F.from_json(F.col("v"), "map<string,string>").alias("m"))
-        .collect()[0]["m"]
-    )
-    if parsed is None:
-        return "columns"
-    if any(v is not None and v.lstrip().startswith("{") for v in parsed.values()):
-        return "columns"
-    return "lines"
-
-
 def read_json_columns(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an object of columns: ``{column: {position: value}}``.
 

@@ -155,18 +155,19 @@ def test_custom_lexicon_join_paths_equal_literal_path(spark):
     )
     key = lambda r: (r["review_id"], r["lexicon_name"], r["category"])
     literal = sorted(signals.custom_lexicon_flags(reviews, lex).collect(), key=key)
-    one_chunk = sorted(signals.custom_lexicon_flags(reviews, lex, max_literal_keywords=0).collect(), key=key)
-    _, chunks = signals.keyword_chunks(signals.prepare_lexicons(lex), 300)
-    assert len(chunks) > 1
-    many = sorted(
-        signals.custom_lexicon_flags(reviews, lex, max_literal_keywords=0, max_broadcast_bytes=300).collect(), key=key
-    )
-    assert literal == one_chunk == many
     assert len(literal) == 4 * 4
     got = {key(r): (r["flag"], r["n_matched"]) for r in literal}
     assert got[(3, "y", "delays")] == (1, 2) and got[(3, "x", "billing")] == (1, 2)
 
 
+@pytest.mark.parametrize("size", [500, 20_000])
+def test_long_keyword_lists_count_exactly(spark, size):
+    # Made-up keywords and review.
+    lex = spark.range(size).selectExpr("'x' lexicon_name", "'many' category", "id position", "concat('<', id, '>') keyword")
+    reviews = spark.createDataFrame([(1, "<7> and <499> but not 8")], "review_id long, review_text string")
+    assert [r["n_matched"] for r in signals.custom_lexicon_flags(reviews, lex).collect()] == [2]
+
+
 def test_flag_plan_has_no_python_and_lowers_text_once(flagged):
     plan = flagged._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

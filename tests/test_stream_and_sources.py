@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.operators import profile
+from reviewlens.operators import prepare, profile
 from reviewlens.sources import files
 from reviewlens.streaming import backlog, triage
 
@@ -131,11 +131,29 @@ def test_json_layouts_read_alike(spark, tmp_path):
     cols = {k: {str(i): rec[k] for i, rec in enumerate(records)} for k in records[0]}
     (base / "columns.json").write_text(json.dumps(cols, indent=2))
     (base / "lines.json").write_text("\n".join(json.dumps(r) for r in records))
-    reads = [sorted(files.read_reviews(spark, str(base / f), "json").collect(), key=repr) for f in ("records.json", "columns.json", "lines.json")]
+    reads = [sorted(files.read_reviews(spark, str(base / f"{f}.json"), "json", json_layout=f).collect(), key=repr) for f in ("records", "columns", "lines")]
     assert reads[0] == reads[1] == reads[2]
     assert reads[0][0]["review_text"].startswith('He said "soon",\n')
 
 
+def test_json_lines_keep_texts_that_begin_with_a_brace(spark, tmp_path):
+    # Made-up reviews.
+    rows = [{"review_id": k, "review_text": t} for k, t in enumerate(["{sic} slow", "[no] bed", "fine"])]
+    path = tmp_path / "lines.json"
+    path.write_text("\n".join(map(json.dumps, rows)))
+    assert files.read_reviews(spark, str(path), "json", json_layout="lines").count() == 3
+
+
+def test_csv_without_ids_keeps_every_review(spark, tmp_path):
+    # Made-up reviews.
+    path = tmp_path / "plain.csv"
+    path.write_text("review_text,sentiment,hospital_name\nslow,negative,A\nkind,positive,A\nkind,positive,B\n")
+    assert prepare.validate_reviews(files.read_reviews(spark, str(path), "csv")).count() == 3
+    path.write_text("review_text,sentiment\nslow,negative\n")
+    with pytest.raises(KeyError, match="hospital_name"):
+        prepare.validate_reviews(files.read_reviews(spark, str(path), "csv"))
+
+
 def test_missing_path_and_unknown_type(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         files.read_reviews(spark, str(tmp_path / "nope.csv"), "csv")
