@@ -158,7 +158,8 @@ def _word_vectors(sample: DataFrame, model: QualityModel) -> np.ndarray:
                         for k in range(SIZE):
                             sums[:, k] += np.bincount(here, vectors[there, k], len(sums))
         used = np.flatnonzero(np.abs(sums).sum(axis=1))
-        yield pd.DataFrame({"term": used, "vector": list(sums[used])})
+        if len(used):
+            yield pd.DataFrame({"term": used, "vector": list(sums[used])})
 
     found = sample.select("text").mapInPandas(count, "term int, vector array<double>")
     total = found.groupBy("term").agg(F.array(*[F.sum(F.col("vector")[k]) for k in range(SIZE)]).alias("vector")).toPandas()
