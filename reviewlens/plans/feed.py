@@ -11,7 +11,7 @@ from reviewlens.plans.tables import _WS, _sql_str
 from reviewlens.streaming import backlog, triage
 
 
-def _run_triage(spark: SparkSession, tables_dir: str, run: str, *, backlog_path: str | None = None) -> None:
+def _run_triage(spark: SparkSession, tables_dir: str, run: str) -> None:
     """Stream ``review_feed`` through the triage until everything available is processed.
 
     The table is streamed as a file source (the folder holding it is the
@@ -27,7 +27,6 @@ def _run_triage(spark: SparkSession, tables_dir: str, run: str, *, backlog_path:
         f"{run}/output",
         f"{run}/checkpoint",
         source_options={"basePath": base},
-        backlog_path=backlog_path,
     )
     query.awaitTermination()
 
@@ -46,13 +45,10 @@ def triage_review_stream(spark: SparkSession, tables_dir: str, *, output: str |
 def triage_backlog_by_hospital(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
     """Per hospital and delivery day: new reviews, how many need attention, and their share.
 
-    Runs the triage stream with per-batch backlog increments and returns the
-    summed backlog, which equals the same counts over the triage of the whole
-    feed (each ``feed_id`` once, on the day of its earliest delivery).
+    Runs the triage stream and counts what it has written: each ``feed_id``
+    once, on the day of its earliest delivery.
     """
-    run = output or session.run_path(spark, "triage-backlog")
-    _run_triage(spark, tables_dir, run, backlog_path=f"{run}/backlog")
-    return backlog.read_backlog(spark, f"{run}/backlog")
+    return backlog.daily_backlog(triage_review_stream(spark, tables_dir, output=output))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -71,7 +67,7 @@ FROM (SELECT feed_id, received_at, hospital_name,
       FROM review_feed
       WHERE review_text IS NOT NULL AND regexp_replace(review_text, '[{_WS}]+', '', 'g') <> ''
       QUALIFY row_number() OVER (PARTITION BY feed_id
-                                 ORDER BY received_at, review_text, coalesce(hospital_name, '')) = 1)
+                                 ORDER BY received_at, md5(review_text), coalesce(hospital_name, '')) = 1)
 """
 
 TRIAGE_BACKLOG_BY_HOSPITAL_SQL = f"""

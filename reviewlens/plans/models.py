@@ -3,9 +3,9 @@
 Two fitted models exist. The *held-out* model is trained on the training
 split of the labelled export and judged on its test rows; the *full* model is
 trained on every labelled export row and explains the vocabulary's weights.
-Both are saved under the session's shared folder, keyed by the export's path
-and the code that fits them, so later jobs load a fitted model instead of
-training again.
+Both are saved under the session's shared folder, keyed by the export's files
+and the code that fits them, so later jobs load the model trained last
+instead of training again.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reviewlens import config as C
 from reviewlens import session
@@ -22,9 +21,6 @@ from reviewlens.plans import tables as TB
 from reviewlens.plans.tables import EXPORT_STAGE_SQL as _EX
 
 EXPORT_ID = "export_row"
-# The held-out model is judged by its test quality, for which a gradient norm of
-# 1e-4 (coefficients within about 1e-4 of the optimum) suffices; the full
-# model's coefficient report fits to 1e-7.
 
 
 def _model_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
@@ -74,53 +70,36 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.tfidf_weights(counts, vocab, id_col=EXPORT_ID).select(EXPORT_ID, "term", "weight")
 
 
-def _load(path: str) -> PipelineModel | None:
-    try:
-        return classify.load(path)
-    except (AnalysisException, Exception):
-        return None
-
+def fit_held_out(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """Train on the training split and store model and split together as the current version."""
+    rows = split_rows(spark, tables_dir)
 
-def fit_held_out(spark: SparkSession, tables_dir: str, *, path: str | None = None) -> tuple[PipelineModel, str]:
-    """Train on the training split, save the model and record the split beside it.
+    def write(folder: str) -> None:
+        rows.write.parquet(f"{folder}/split")
+        train = spark.read.parquet(f"{folder}/split").filter(F.col("split") == features.TRAIN)
+        classify.save(classify.train(train, id_col=EXPORT_ID, text_col=C.TEXT_COL), f"{folder}/model")
 
-    Both go to ``path`` (by default the stored held-out model's folder) when
-    nothing is there yet, else to a fresh folder; an earlier copy is kept.
-    Returns the model and the folder it was saved to.
-    """
-    rows = split_rows(spark, tables_dir)
-    fitted: dict[str, PipelineModel] = {}
+    return _stored_model(spark, session.store_version(spark, _model_path(spark, tables_dir, "held_out"), write))
 
-    def write(p: str) -> None:
-        rows.write.parquet(f"{p}_split")
-        split = spark.read.parquet(f"{p}_split")
-        fitted["model"] = classify.train(
-            split.filter(F.col("split") == features.TRAIN), id_col=EXPORT_ID, text_col=C.TEXT_COL
-        )
-        classify.save(fitted["model"], p)
 
-    used = session.write_once(spark, path or _model_path(spark, tables_dir, "held_out"), "held_out_model", write)
-    return fitted["model"], used
+def _stored_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
+    return classify.load(f"{folder}/model"), spark.read.parquet(f"{folder}/split")
 
 
 def held_out_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
-    """The saved held-out model and its recorded split, fitting them when absent."""
-    path = _model_path(spark, tables_dir, "held_out")
-    model = _load(path)
-    split = TB.read_stage(spark, f"{path}_split", required=("split",))
-    if model is None or split is None:
-        model, path = fit_held_out(spark, tables_dir, path=path)
-        split = spark.read.parquet(f"{path}_split")
-    return model, split
+    """The model last trained on the training split, and that split; trained now if there is none."""
+    folder = session.current_version(spark, _model_path(spark, tables_dir, "held_out"))
+    return _stored_model(spark, folder) if folder else fit_held_out(spark, tables_dir)
 
 
 def full_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The model fitted on every labelled export row, saved and reused."""
+    """The model fitted on every labelled export row, stored and reused while the export stays the same."""
     path = _model_path(spark, tables_dir, "full")
-    model = _load(path)
-    if model is None:
-        model = classify.train(labelled(spark, tables_dir), id_col=EXPORT_ID, text_col=C.TEXT_COL)
-        session.write_once(spark, path, "full_model", lambda p: classify.save(model, p))
+    folder = session.current_version(spark, path)
+    if folder:
+        return classify.load(folder)
+    model = classify.train(labelled(spark, tables_dir), id_col=EXPORT_ID, text_col=C.TEXT_COL)
+    session.store_version(spark, path, lambda p: classify.save(model, p))
     return model
 
 
@@ -134,8 +113,7 @@ def _test_metrics(scored: DataFrame, model_name: str) -> DataFrame:
 
 def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the held-out model, save it with its split, and report test quality."""
-    model, path = fit_held_out(spark, tables_dir)
-    split = spark.read.parquet(f"{path}_split")
+    model, split = fit_held_out(spark, tables_dir)
     test = split.filter(F.col("split") == features.TEST)
     scored = classify.score(model, test)
     m = evaluate.compare_models(_test_metrics(scored, "tfidf_logreg"))
@@ -171,12 +149,10 @@ def compare_lexicon_and_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def score_new_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every validated scraped review with the saved held-out model."""
+    """Score every validated scraped review with the held-out model that was saved last."""
     model, _ = held_out_model(spark, tables_dir)
-    reloaded = classify.load(_model_path(spark, tables_dir, "held_out"))
-    del model
     v = TB.validated_reviews(spark, tables_dir).select(C.ID_COL, C.TEXT_COL)
-    return _score_with(reloaded, v, C.ID_COL)
+    return _score_with(model, v, C.ID_COL)
 
 
 def _score_with(model: PipelineModel, rows: DataFrame, id_col: str) -> DataFrame:

@@ -76,43 +76,37 @@ def build_flagged_stage(
 ) -> DataFrame:
     """Add concern flags to every validated review and keep the flagged stage.
 
-    A stored stage is reused when present (and holding ``review_text``);
-    otherwise it is derived from the raw table and written. The default
-    folder is keyed by the raw table's path, the lexicon and the code that
-    derives it. An existing folder is never replaced: with ``refresh``, or
-    when the folder holds no readable stage, the new stage is written to a
-    fresh folder under the shared root and read from there.
+    The stored stage is read when there is one with ``review_text``; else, or
+    with ``refresh``, it is derived from the raw table and stored as the new
+    current version, which all later calls read. By default stages are kept
+    apart by the raw table's files, the lexicon and the code that derives
+    them, so new reviews lead to a new stage; ``stage_dir`` names a folder for
+    the versions instead, and then only ``refresh`` takes in new reviews.
     """
     path = stage_dir or TB.flagged_stage_path(spark, tables_dir, lexicon)
-    if not refresh:
-        stored = TB.read_stage(spark, path)
-        if stored is not None:
-            return stored
-    written = session.write_once(
-        spark, path, "flagged_stage", lambda p: derive_flagged(spark, tables_dir, lexicon).write.parquet(p)
-    )
-    return spark.read.parquet(written)
+    stored = None if refresh else TB.read_stage(spark, path)
+    if stored is not None:
+        return stored
+    stage = derive_flagged(spark, tables_dir, lexicon)
+    return spark.read.parquet(session.store_version(spark, path, lambda p: stage.write.parquet(p)))
 
 
 def load_staged_reviews(spark: SparkSession, tables_dir: str, *, stage_dir: str | None = None) -> DataFrame:
-    """Return the flagged stage: read it when stored, else derive and store it.
-
-    Runs twice when the stage is absent: once deriving and storing, once
-    reading back, and returns the read-back rows, which equal the derived ones.
-    """
-    path = stage_dir or session.run_path(spark, "staged_reviews")
-    build_flagged_stage(spark, tables_dir, stage_dir=path)
-    return build_flagged_stage(spark, tables_dir, stage_dir=path)
+    """Return the flagged stage: read it when stored, else derive and store it for the next call."""
+    return build_flagged_stage(spark, tables_dir, stage_dir=stage_dir)
 
 
 def stage_csv_roundtrip(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write the flagged stage as a headed CSV folder and read it back unchanged."""
+    """Write the flagged stage as a headed CSV folder and read it back unchanged.
+
+    A later run with the same ``output`` replaces the earlier one as its current version.
+    """
     from reviewlens.sources import files
 
     stage = derive_flagged(spark, tables_dir)
     path = output or session.run_path(spark, "flagged_csv")
-    files.write_csv_stage(stage, path)
-    return files.read_csv_stage(spark, path, stage.schema)
+    written = session.store_version(spark, path, lambda p: files.write_csv_stage(stage, p))
+    return files.read_csv_stage(spark, written, stage.schema)
 
 
 def drop_incomplete_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

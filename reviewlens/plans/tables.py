@@ -12,7 +12,6 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from reviewlens import session
 from reviewlens.functions import lexicon as L
@@ -98,14 +97,10 @@ def flagged_stage_path(spark: SparkSession, tables_dir: str, lexicon: L.Lexicon
 
 
 def read_stage(spark: SparkSession, path: str, required: tuple[str, ...] = ("review_text",)) -> DataFrame | None:
-    """A stored stage, or None when it is absent or lacks a required column."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if not all(c in df.columns for c in required):
-        return None
-    return df
+    """The current version of a stored stage, or None when there is none or it lacks a required column."""
+    folder = session.current_version(spark, path)
+    stage = folder and spark.read.parquet(folder)
+    return stage if stage and all(c in stage.columns for c in required) else None
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -15,7 +15,9 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 APP_FOLDER = "reviewlens"
 
@@ -66,22 +68,31 @@ def run_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{APP_FOLDER}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_once(spark: SparkSession, path: str, name: str, write: Callable[[str], None]) -> str:
-    """Write to ``path`` unless something is there already, else to a fresh run folder.
+def store_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Store a new version of a result below ``path`` and make it the current one.
 
-    ``write`` writes to the folder it is given without replacing anything.
-    Nothing that exists is removed: a stage or model stored by an earlier
-    run, or a folder a caller named, stays as it is. Returns the folder used.
+    ``write`` fills the new folder that it is given. The version is listed in
+    the small table ``versions`` only after that, so a write that stops
+    half-way is never read, and no earlier version is touched. Returns the
+    version's folder.
     """
+    name = f"version-{uuid.uuid4().hex[:12]}"
+    write(f"{path}/{name}")
+    entry = spark.range(0, 1, 1, 1).select(F.lit(name).alias("name"), F.current_timestamp().alias("stored_at"))
+    entry.write.mode("append").parquet(f"{path}/versions")
+    return f"{path}/{name}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version below ``path``, or None if there is none."""
     try:
-        write(path)
-        return path
-    except Exception as err:
-        if "already exist" not in str(err).lower():
+        versions = spark.read.schema("name string, stored_at timestamp").parquet(f"{path}/versions")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-    fresh = run_path(spark, name)
-    write(fresh)
-    return fresh
+        return None
+    name = versions.agg(F.max_by("name", F.struct("stored_at", "name"))).first()[0]
+    return name and f"{path}/{name}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

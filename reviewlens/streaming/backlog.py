@@ -1,57 +1,20 @@
-"""Daily triage backlog per hospital, kept up to date by the feed stream.
+"""Daily triage backlog per hospital, from the triaged feed.
 
-The backlog is the number of new reviews per hospital and delivery day, and
-how many of them need human attention. It is maintained incrementally: each
-micro-batch of the triage stream writes the counts of the reviews that are
-new in that batch to a fresh attempt folder of the batch (a small table:
-hospitals x days touched by the batch; see
-:mod:`reviewlens.streaming.batches`). The backlog is the sum of one attempt
-per batch, so a restart neither loses nor double-counts a review, and no
-state beyond the triage stream's own is kept.
-
-A review is counted on the day of its earliest delivery, the same row the
-triage output keeps for its ``feed_id``; reviews with blank text are not
-triaged and so not counted.
+The backlog is the number of reviews per hospital and delivery day, and how
+many of them need human attention. A review counts on the day of its earliest
+delivery, the same row the triage output keeps for its ``feed_id``; reviews
+with blank text are not triaged and so not counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.streaming import batches
-
-KEYS = ["hospital_name", "day"]
-COLUMNS = [*KEYS, "reviews", "needs_review", "needs_review_share"]
-
-
-def daily_counts(triaged: DataFrame, *, time_col: str = "received_at") -> DataFrame:
-    """``(hospital_name, day, reviews, needs_review)`` of triaged rows, one per feed_id."""
-    return triaged.groupBy(F.col("hospital_name"), F.to_date(time_col).alias("day")).agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_if(F.col("needs_review")).alias("needs_review"),
-    )
-
 
-def combine(increments: DataFrame) -> DataFrame:
-    """Sum per-batch increments into the backlog and add the share needing review."""
-    totals = increments.groupBy(*KEYS).agg(
-        F.sum("reviews").cast("long").alias("reviews"),
-        F.sum("needs_review").cast("long").alias("needs_review"),
+def daily_backlog(triaged: DataFrame, *, time_col: str = "received_at") -> DataFrame:
+    """Per hospital and day: reviews, those that need attention, and their share; one input row per ``feed_id``."""
+    counts = triaged.groupBy("hospital_name", F.to_date(time_col).alias("day")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if("needs_review").alias("needs_review")
     )
-    return totals.withColumn("needs_review_share", F.col("needs_review") / F.col("reviews")).select(*COLUMNS)
-
-
-def backlog_batch(triaged: DataFrame) -> DataFrame:
-    """The backlog of a triaged feed read as a table (one row per ``feed_id``)."""
-    return combine(daily_counts(triaged))
-
-
-def write_increment(triaged_batch: DataFrame, backlog_path: str, batch_id: int) -> None:
-    """Write one micro-batch's counts to a fresh attempt folder of that batch."""
-    daily_counts(triaged_batch).write.parquet(batches.attempt_folder(backlog_path, batch_id))
-
-
-def read_backlog(spark: SparkSession, backlog_path: str) -> DataFrame:
-    """The backlog so far: one attempt of every batch's increment, summed."""
-    return combine(batches.read_batches(spark, backlog_path).select("hospital_name", "day", "reviews", "needs_review"))
+    return counts.withColumn("needs_review_share", F.col("needs_review") / F.col("reviews"))

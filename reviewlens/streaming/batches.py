@@ -1,43 +1,31 @@
-"""Micro-batch output folders that a replayed batch never replaces.
-
-Each micro-batch writes to ``<root>/batch_id=<n>/attempt=<id>``, a folder
-that is new to that write. A batch replayed after a failure reads the same
-offsets against the same state version, so it writes the same rows again
-under a new attempt. Readers keep one attempt per batch (the smallest id),
-so every batch counts once and no folder is ever overwritten. A write that
-fails part-way leaves its files under Spark's hidden ``_temporary`` folder,
-which readers skip.
+"""Micro-batch output that counts every batch once, also after a crash.
+
+Each write of a micro-batch goes to a folder of its own,
+``<root>/rows/batch_id=<n>/attempt=<id>``, and is listed in the small table
+``<root>/attempts`` when it is complete. A batch replayed after a failure reads
+the same offsets against the same state version, so it writes the same rows
+again under another attempt. Readers take one complete attempt per batch;
+attempts that stopped half-way are not listed and so never read.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_ATTEMPT = re.compile(r"/batch_id=(\d+)/attempt=(a[0-9a-f]+)/")
 
-
-def attempt_folder(root: str, batch_id: int) -> str:
-    """A fresh folder for one write of micro-batch ``batch_id`` under ``root``."""
-    return f"{root}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
+def write_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch to a fresh attempt, then list the attempt as complete."""
+    attempt = f"a{uuid.uuid4().hex}"
+    batch.write.parquet(f"{root}/rows/batch_id={batch_id}/attempt={attempt}")
+    entry = batch.sparkSession.range(0, 1, 1, 1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
+    entry.write.mode("append").parquet(f"{root}/attempts")
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Every micro-batch under ``root`` once, from its first attempt.
-
-    The choice is made from the file listing Spark builds for the read, so
-    no data is scanned or shuffled to drop repeated attempts.
-    """
-    chosen: dict[int, str] = {}
-    for f in spark.read.parquet(root).inputFiles():
-        m = _ATTEMPT.search(f)
-        if m:
-            b, a = int(m.group(1)), m.group(2)
-            chosen[b] = min(chosen.get(b, a), a)
-    if not chosen:
-        # Output written without attempt folders (one folder per batch) is read as it is.
-        return spark.read.parquet(root)
-    folders = [f"{root.rstrip('/')}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
-    return spark.read.option("basePath", root).parquet(*folders)
+    """The rows of every complete micro-batch under ``root`` once, with their ``batch_id``."""
+    attempts = spark.read.schema("batch_id long, attempt string").parquet(f"{root}/attempts")
+    chosen = attempts.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(f"{root}/rows").join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -4,23 +4,21 @@ Each new review gets its matched keywords per concern category and a
 ``needs_review`` verdict. The feed is delivered at least once, so a
 ``feed_id`` may arrive twice; the output keeps one row per ``feed_id``,
 carrying its earliest ``received_at`` (deliveries tied on that time are
-ordered by text, then hospital name).
+ordered by the text's MD5 digest, then hospital name).
 
 How it stays exact and small:
 
-* Triggers are computed per row before any state (a stateless projection),
-  so the review text never enters the state store.
-* A streaming aggregation keyed by ``feed_id`` keeps the earliest delivery
-  and the micro-batch timestamps at which the id was first and last seen.
-  In update mode each batch emits the ids it touched; an id is new exactly
-  when its first and last batch are the current one, so repeats arriving in
-  later batches are recognised and dropped, and repeats inside one batch
-  collapse to the earliest delivery.
-* ``foreachBatch`` writes the new rows to a fresh attempt folder of batch
-  ``n`` (see :mod:`reviewlens.streaming.batches`); a batch replayed after a
-  failure writes the same rows to another attempt, and readers keep one.
-  Together with the checkpoint this neither loses nor repeats a ``feed_id``
-  across a stop and restart, and no output folder is ever replaced.
+* Triggers are computed per row before any state (a stateless projection), and
+  ties are broken by a digest of the text, so the review text never enters the
+  state store.
+* A streaming aggregation keyed by ``feed_id`` keeps the earliest delivery and
+  the time of the micro-batch that brought it. In update mode each batch emits
+  the ids it touched; those whose earliest delivery came with this very batch
+  are written. That is once for most ids, and again when an earlier
+  delivery arrives late.
+* Each micro-batch is written by :mod:`reviewlens.streaming.batches`, which with
+  the checkpoint neither loses nor repeats a batch across a stop and restart.
+  Readers take an id's last written row, which is its earliest delivery.
 
 The same triage transform and the same earliest-delivery rule give the
 batch result in :func:`triage_batch`.
@@ -36,7 +34,7 @@ from pyspark.sql import types as T
 
 from reviewlens.functions import lexicon as L
 from reviewlens.operators import signals
-from reviewlens.streaming import backlog, batches
+from reviewlens.streaming import batches
 
 FEED_SCHEMA = T.StructType(
     [
@@ -55,8 +53,8 @@ def _payload(lex: L.Lexicon):
 
 
 def _delivery_order():
-    """Earliest delivery first; ties broken by text, then hospital, so the kept row is fixed."""
-    return F.struct(F.col("received_at"), F.col("review_text"), F.coalesce(F.col("hospital_name"), F.lit("")))
+    """Earliest delivery first; ties broken by text digest, then hospital, so the kept row is fixed."""
+    return [F.col("received_at"), F.md5("review_text").alias("digest"), F.coalesce(F.col("hospital_name"), F.lit("")).alias("hospital")]
 
 
 def _result_columns(lex: L.Lexicon) -> list:
@@ -79,7 +77,7 @@ def triage_batch(
     rows = signals.triage(feed, lexicon=lex)
     firsts = rows.groupBy("feed_id").agg(
         F.min("received_at").alias("received_at"),
-        F.min_by(_payload(lex), _delivery_order()).alias("p"),
+        F.min_by(_payload(lex), F.struct(*_delivery_order())).alias("p"),
     )
     return firsts.select(*_result_columns(lex))
 
@@ -94,8 +92,8 @@ def triage_updates(
     rows = signals.triage(feed_stream, lexicon=lex).withColumn("__batch_ts", F.current_timestamp())
     return rows.groupBy("feed_id").agg(
         F.min("received_at").alias("received_at"),
-        F.min_by(_payload(lex), _delivery_order()).alias("p"),
-        F.min("__batch_ts").alias("__first_batch"),
+        F.min_by(_payload(lex), F.struct(*_delivery_order(), "__batch_ts")).alias("p"),
+        F.min(F.struct(*_delivery_order(), "__batch_ts"))["__batch_ts"].alias("__kept_batch"),
         F.max("__batch_ts").alias("__last_batch"),
     )
 
@@ -111,14 +109,11 @@ def start_triage(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    backlog_path: str | None = None,
 ):
     """Start the triage stream from Parquet files under ``source_path``.
 
     Returns the ``StreamingQuery``. ``available_now`` processes what is there
-    and stops; ``processing_time`` (e.g. ``'1 minute'``) keeps running. With
-    ``backlog_path``, each batch also writes its daily per-hospital counts
-    there (see :mod:`reviewlens.streaming.backlog`).
+    and stops; ``processing_time`` (e.g. ``'1 minute'``) keeps running.
     """
     lex = L.resolve(lexicon)
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -130,12 +125,8 @@ def start_triage(
     result_cols = _result_columns(lex)
 
     def write_new(batch: DataFrame, batch_id: int) -> None:
-        folder = batches.attempt_folder(output_path, batch_id)
-        new = batch.filter(F.col("__first_batch") == F.col("__last_batch")).select(*result_cols)
-        new.write.parquet(folder)
-        if backlog_path:
-            # Counted from the rows just written, so the stateful batch is not run twice.
-            backlog.write_increment(spark.read.parquet(folder), backlog_path, batch_id)
+        new = batch.filter(F.col("__kept_batch") == F.col("__last_batch")).select(*result_cols)
+        batches.write_batch(new, output_path, batch_id)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -150,7 +141,8 @@ def start_triage(
 
 
 def read_triage_output(spark: SparkSession, output_path: str, *, lexicon=None) -> DataFrame:
-    """The appended triage rows (one attempt per micro-batch), without the folder columns."""
+    """The triaged feed so far: one row per ``feed_id``, the one written last."""
     lex = L.resolve(lexicon)
-    cols = ["feed_id", "received_at", "hospital_name", *lex.names, "needs_review"]
-    return batches.read_batches(spark, output_path).select(*cols)
+    cols = ["received_at", "hospital_name", *lex.names, "needs_review"]
+    last = batches.read_batches(spark, output_path).groupBy("feed_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("row"))
+    return last.select("feed_id", "row.*")

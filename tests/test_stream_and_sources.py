@@ -49,7 +49,7 @@ def test_stream_equals_batch_and_restart_repeats_nothing(spark, tmp_path):
     assert s_rows[2]["needs_review"] is False
 
 
-def test_backlog_increments_sum_to_batch_counts_across_restarts(spark, tmp_path):
+def test_backlog_equals_batch_counts_across_restarts(spark, tmp_path):
     late = dt.datetime(2024, 7, 1, 23, 58)
     first = [
         (1, late, late, "app", "H", "We waited hours"),
@@ -64,13 +64,13 @@ def test_backlog_increments_sum_to_batch_counts_across_restarts(spark, tmp_path)
     ]
     src = tmp_path / "feed"
     _feed(spark, first).coalesce(1).write.parquet(str(src / "part1"))
-    out, ck, bl = str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "backlog")
-    triage.start_triage(spark, str(src / "*"), out, ck, backlog_path=bl).awaitTermination()
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    triage.start_triage(spark, str(src / "*"), out, ck).awaitTermination()
     _feed(spark, second).coalesce(1).write.parquet(str(src / "part2"))
-    triage.start_triage(spark, str(src / "*"), out, ck, backlog_path=bl).awaitTermination()
-    triage.start_triage(spark, str(src / "*"), out, ck, backlog_path=bl).awaitTermination()
-    streamed = backlog.read_backlog(spark, bl)
-    batch = backlog.backlog_batch(triage.triage_batch(_feed(spark, first + second)))
+    triage.start_triage(spark, str(src / "*"), out, ck).awaitTermination()
+    triage.start_triage(spark, str(src / "*"), out, ck).awaitTermination()
+    streamed = backlog.daily_backlog(triage.read_triage_output(spark, out))
+    batch = backlog.daily_backlog(triage.triage_batch(_feed(spark, first + second)))
     key = lambda r: (r["hospital_name"] or "", r["day"])
     s_rows = sorted(streamed.collect(), key=key)
     assert s_rows == sorted(batch.collect(), key=key)
@@ -161,23 +161,29 @@ def test_missing_path_and_unknown_type(spark, tmp_path):
         files.read_reviews(spark, str(tmp_path / "x.xml"), "xml")
 
 
-def test_replayed_batch_attempts_are_read_once(spark, tmp_path):
+def test_each_batch_is_read_once_and_only_when_complete(spark, tmp_path):
     from reviewlens.streaming import batches
 
     root = str(tmp_path / "out")
     rows = spark.createDataFrame([(1,), (2,)], "x int")
-    # Batch 0 written twice, as after a replay; batch 1 once.
-    rows.write.parquet(batches.attempt_folder(root, 0))
-    rows.write.parquet(batches.attempt_folder(root, 0))
-    spark.createDataFrame([(3,)], "x int").write.parquet(batches.attempt_folder(root, 1))
-    assert sorted(r["x"] for r in batches.read_batches(spark, root).collect()) == [1, 2, 3]
-    assert len(spark.read.parquet(root).collect()) == 5
-
-
-def test_batch_folders_without_attempts_are_read_as_they_are(spark, tmp_path):
-    from reviewlens.streaming import batches
-
-    root = str(tmp_path / "out")
-    spark.createDataFrame([(1,)], "x int").write.parquet(f"{root}/batch_id=0")
-    spark.createDataFrame([(2,)], "x int").write.parquet(f"{root}/batch_id=1")
-    assert sorted(r["x"] for r in batches.read_batches(spark, root).collect()) == [1, 2]
+    # Batch 0 written twice, as after a replay; batch 1 once whole and once in part.
+    batches.write_batch(rows, root, 0)
+    batches.write_batch(rows, root, 0)
+    batches.write_batch(spark.createDataFrame([(3,), (4,)], "x int"), root, 1)
+    spark.createDataFrame([(3,)], "x int").write.parquet(f"{root}/rows/batch_id=1/attempt=a0")
+    assert sorted(r["x"] for r in batches.read_batches(spark, root).collect()) == [1, 2, 3, 4]
+
+
+def test_earlier_delivery_in_a_later_batch_wins(spark, tmp_path):
+    noon = T0 + dt.timedelta(hours=15)
+    deliveries = [[(1, noon, T0, "app", "H", "We waited"), (2, T0, T0, "app", "H", "Fine")],
+                  [(1, T0, T0, "app", "H", "We waited"), (2, T0, T0, "app", "H", "Fine")],
+                  [(1, noon + dt.timedelta(days=1), T0, "app", "H", "We waited")]]
+    src, out, ck = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "ck")
+    for k, part in enumerate(deliveries):
+        _feed(spark, part).coalesce(1).write.parquet(str(src / f"part{k}"))
+        triage.start_triage(spark, str(src / "*"), out, ck).awaitTermination()
+    streamed = triage.read_triage_output(spark, out)
+    batch = triage.triage_batch(_feed(spark, sum(deliveries, [])))
+    assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
+    assert {r["feed_id"]: r["received_at"] for r in streamed.collect()} == {1: T0, 2: T0}
