@@ -118,3 +118,15 @@ def top_keywords(
     counts = _stack(agg, [[F.lit(kw), F.col(f"__k{i}")] for i, kw in enumerate(keywords)], ["keyword", "n"])
     top = counts.filter(F.col("n") > 0).orderBy(F.col("n").desc(), F.col("keyword").asc()).limit(n)
     return with_rank(top, [F.col("n").desc(), F.col("keyword").asc()]).select("rank", "keyword", "n")
+
+
+def hospital_audit_list(flagged: DataFrame, hospital_rates: DataFrame, category: str = "mistreatment", share: float = 0.25) -> DataFrame:
+    """Every review behind the rates of the worst hospitals, with its trigger words.
+
+    ``hospital_rates`` comes from ``rates.concern_by_hospital``; the first ``share`` of its ranks, rounded up, is audited.
+    """
+    last = F.ceil(hospital_rates.agg(F.count(F.lit(1))).scalar() * F.lit(share))
+    audited = hospital_rates.filter(F.col("rank") <= last).select(C.HOSPITAL_COL, F.col("rank").alias("hospital_rank"), f"{category}_rate")
+    triggers = L.matched_keywords(L.lowered_text(C.TEXT_COL), L.DEFAULT.keywords(category))
+    return flagged.filter(F.col(C.flag_col(category)) == 1).join(audited, C.HOSPITAL_COL).select(
+        C.ID_COL, "hospital_rank", C.HOSPITAL_COL, f"{category}_rate", C.LABEL_COL, C.TEXT_COL, triggers.alias("triggers"))

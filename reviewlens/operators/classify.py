@@ -118,6 +118,18 @@ def _with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return rows.join(dots, id_col, "left").withColumn(PROBABILITY, F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).drop("__dot")
 
 
+def explain(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Per document and known term: its TF-IDF ``weight`` and ``contribution`` to the log-odds of label 1.
+
+    A document's contributions and the intercept add up to the log-odds of its score.
+    """
+    tfidf, lr = model.stages
+    terms = zip(tfidf.getOrDefault(tfidf.vocabulary), lr.getOrDefault(lr.coefficients))
+    table = rows.sparkSession.createDataFrame([(i, t, float(c)) for i, (t, c) in enumerate(terms)], "term_index int, term string, coefficient double")
+    return tfidf.weights(rows).join(F.broadcast(table), "term_index").select(
+        tfidf.getOrDefault(tfidf.idCol), "term", "weight", (F.col("weight") * F.col("coefficient")).alias("contribution"))
+
+
 def coefficients(model: PipelineModel) -> DataFrame:
     """``(term, coefficient)`` per vocabulary term plus ``'(intercept)'``.
 

@@ -8,9 +8,10 @@ threshold (0.5 gives 0).
 All metrics come from one grouped aggregate per model. ROC points and the
 exact AUC need running sums over scores in descending order; instead of one
 window over all of a model's scores (a single task), scores are first counted
-per distinct value, then cut into order-preserving score buckets whose
-totals give each bucket's offset, and the running sums are taken within
-buckets. Every step is exact and no task holds more than one bucket.
+per distinct value, then dealt to buckets by ranges of score that hold similar
+numbers of distinct scores, however crowded these are. Bucket totals give each
+bucket's offset, and the running sums are taken within buckets. Every step is
+exact and no task holds more than one bucket.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators.ordering import in_ranges
+
 MODEL = "model_name"
 LABEL = "label"
 SCORE = "score"
 PRED = "y_pred"
-SCORE_BUCKETS = 1024
 
 
 def _ratio(a: Column, b: Column) -> Column:
@@ -120,8 +122,7 @@ def classification_report(pred: DataFrame, *, model_col: str = MODEL, label_col:
     )
 
 
-def score_table(scored: DataFrame, *, model_col: str = MODEL, label_col: str = LABEL, score_col: str = SCORE,
-                buckets: int = SCORE_BUCKETS) -> DataFrame:
+def score_table(scored: DataFrame, *, model_col: str = MODEL, label_col: str = LABEL, score_col: str = SCORE) -> DataFrame:
     """One row per model and distinct score, in descending score order, with
     running counts ``fp``/``tp`` (negatives/positives scoring at least it),
     the next lower score's own counts, and whether it is the first or last.
@@ -131,8 +132,8 @@ def score_table(scored: DataFrame, *, model_col: str = MODEL, label_col: str = L
         scored.filter(F.col(score_col).isNotNull())
         .groupBy(model_col, F.col(score_col).alias("score"))
         .agg(F.count_if(y == 0).alias("neg"), F.count_if(y == 1).alias("pos"))
-        .withColumn("bucket", F.floor(F.col("score") * buckets).cast("long"))
     )
+    per_score = in_ranges(per_score, [F.col(model_col), F.col("score")], "bucket")
     by_bucket = per_score.groupBy(model_col, "bucket").agg(
         F.sum("neg").alias("b_neg"),
         F.sum("pos").alias("b_pos"),
@@ -257,13 +258,11 @@ def error_examples(
     id_col: str = "review_id",
     model_col: str = MODEL,
     text_col: str = "review_text",
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """The first ``n`` false positives and false negatives of each model, by id.
 
     The ``row_number() <= n`` filter becomes a per-task group limit before the
-    shuffle. The chosen rows are counted before they are broadcast to fetch
-    excerpts, so the large text table is streamed once and never shuffled.
+    shuffle, so few ids are left to fetch excerpts for.
     """
     errs = misclassified(scored).withColumn(
         "error_type", F.when(F.col(LABEL) == 0, F.lit("false_positive")).otherwise(F.lit("false_negative"))
@@ -272,8 +271,7 @@ def error_examples(
     top = errs.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
     top = top.select(model_col, "error_type", "rank", id_col, LABEL, PRED, SCORE)
     ids = top.select(id_col).distinct()
-    small = ids.count() <= max_broadcast_rows
-    excerpts = texts.join(F.broadcast(ids) if small else ids, id_col, "left_semi").select(
+    excerpts = texts.join(ids, id_col, "left_semi").select(
         id_col, F.substring(F.col(text_col), 1, excerpt_len).alias("excerpt")
     ).dropDuplicates([id_col])
     return top.join(excerpts, id_col, "left").select(

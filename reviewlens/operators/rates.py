@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewlens import config as C
 from reviewlens.functions import lexicon as L
+from reviewlens.operators.ordering import ranked
 
 LexiconLike = L.Lexicon | Mapping[str, Iterable[str]] | None
 
@@ -145,7 +146,8 @@ def concern_by_hospital(
     """Per-hospital concern rates for hospitals with at least ``min_reviews`` rows.
 
     Hospital names are compared exactly as stored; null names are dropped.
-    Ranked by the first category's rate descending, then name. The aggregate
+    Ranked by the first category's rate descending, then name; with
+    ``include_any`` by the rate of any concern. The aggregate
     is partial per map task, so the hot hospital costs one row per task.
     """
     lex = L.resolve(lexicon)
@@ -166,15 +168,15 @@ def concern_by_hospital(
         F.col("total_reviews"),
     )
     if rank:
-        out = with_rank(out, [F.col(f"{cats[0]}_rate").desc(), F.col(hospital_col).asc()])
+        out = ranked(out, [F.col(f"{cats[-1 if include_any else 0]}_rate").desc(), F.col(hospital_col).asc()])
     return out
 
 
 def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number rows from 1 in the given order.
 
-    Used on aggregated tables whose size is the number of groups (hospitals,
-    terms kept by a cap), never on review rows.
+    For tables of a fixed small size, such as the rows that a top-n keeps;
+    others take :func:`reviewlens.operators.ordering.ranked`.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -234,16 +236,15 @@ def summary_facts(
         F.sort_array(F.collect_list(F.when(F.col("rank") <= 5, F.struct(F.col("rank"), F.col(hospital_col))))).alias("__top5"),
     )
     lab, anyf = F.col(label_col), F.col(C.ANY_FLAG)
-    n_a = flagged.agg(F.count_if((lab == 1) & (anyf == 1))).scalar()
-    n_b = flagged.agg(F.count_if((lab == 0) & (anyf == 0))).scalar()
+    mismatches = flagged.agg(F.struct(F.count_if((lab == 1) & (anyf == 1)).alias("a"), F.count_if((lab == 0) & (anyf == 0)).alias("b"))).scalar()
     return hosp.select(
         F.col("n_hospitals").cast("long"),
         F.lit(C.flag_col(first)).alias("ranked_by"),
         F.coalesce(F.col("top_hospital"), F.lit("N/A")).alias("top_hospital"),
         F.coalesce(F.col("top_rate"), F.lit(0.0)).alias("top_rate"),
         F.transform(F.col("__top5"), lambda s: s[hospital_col]).alias("top5"),
-        n_a.cast("long").alias("n_type_a"),
-        n_b.cast("long").alias("n_type_b"),
+        mismatches["a"].cast("long").alias("n_type_a"),
+        mismatches["b"].cast("long").alias("n_type_b"),
     )
 
 
@@ -377,3 +378,61 @@ def mismatch_by_hospital(
         pct(F.col("type_a"), F.col("n_reviews")).alias("type_a_pct"),
         pct(F.col("type_b"), F.col("n_reviews")).alias("type_b_pct"),
     )
+
+
+def any_concern_ranking(flagged: DataFrame, *, min_reviews: int = 5, hospital_col: str = C.HOSPITAL_COL, z: float = 1.96) -> DataFrame:
+    """Hospitals ranked by the share of reviews with any concern, with its Wilson score interval in percent.
+
+    The interval is wide where few reviews stand behind a rate. ``z`` is the
+    normal quantile of the confidence wanted (1.96 for 95%).
+    """
+    n, p = F.col("total_reviews").cast("double"), F.col("n_flagged") / F.col("total_reviews")
+    centre, half = p + z * z / (2 * n), z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+    low, high = (100 * side / (1 + z * z / n) for side in (centre - half, centre + half))
+    rate = pct(F.col("n_flagged"), F.col("total_reviews"))
+    out = (
+        flagged.filter(F.col(hospital_col).isNotNull())
+        .groupBy(hospital_col)
+        .agg(F.count(F.lit(1)).alias("total_reviews"), F.count_if(F.col(C.ANY_FLAG) == 1).alias("n_flagged"))
+        .filter(F.col("total_reviews") >= min_reviews)
+        .select("*", rate.alias("any_concern_rate"), F.when(low < 1e-9, 0.0).otherwise(low).alias("rate_low"),
+                F.least(F.greatest(high, rate), F.lit(100.0)).alias("rate_high"))
+    )
+    return ranked(out, [F.col("any_concern_rate").desc(), F.col(hospital_col).asc()])
+
+
+def concern_concentration(flagged: DataFrame, *, hospital_col: str = C.HOSPITAL_COL) -> DataFrame:
+    """Cumulative share of flagged reviews over hospitals, those with most flagged reviews first."""
+    counts = flagged.filter(F.col(hospital_col).isNotNull()).groupBy(hospital_col).agg(F.count_if(F.col(C.ANY_FLAG) == 1).alias("n_flagged"))
+    rows = ranked(counts, [F.col("n_flagged").desc(), F.col(hospital_col).asc()], sums={"so_far": "n_flagged"})
+    total = rows.agg(F.struct(F.count(F.lit(1)).alias("hospitals"), F.sum("n_flagged").alias("flagged"))).scalar()
+    return rows.select(hospital_col, "n_flagged", "rank", pct(F.col("rank"), total["hospitals"]).alias("hospital_share"),
+                       pct(F.col("so_far"), total["flagged"]).alias("flag_share"))
+
+
+#: Code points of the scripts that reviews are grouped by.
+SCRIPTS = {
+    "devanagari": "[\\u0900-\\u097F]",
+    "kannada": "[\\u0C80-\\u0CFF]",
+    "other_indic": "[\\u0980-\\u0C7F\\u0D00-\\u0DFF]",
+}
+ANY_INDIC = "[\\u0900-\\u0DFF]"
+
+
+def coverage_by_script(flagged: DataFrame, *, text_col: str = C.TEXT_COL, label_col: str = C.LABEL_COL) -> DataFrame:
+    """Per script: reviews, their flagged rate, negative ones, and negative ones that no keyword explains.
+
+    A review that mixes scripts counts for each; ``none`` holds those without any Indic letter.
+    """
+    text, negative, found = F.coalesce(F.col(text_col), F.lit("")), F.col(label_col) == 0, F.col(C.ANY_FLAG) == 1
+    groups = {s: text.rlike(letters) for s, letters in SCRIPTS.items()} | {"none": ~text.rlike(ANY_INDIC)}
+    marked = flagged.select(negative.alias("negative"), found.alias("found"), *[c.alias(s) for s, c in groups.items()])
+    aggs = []
+    for s in groups:
+        aggs += [F.count_if(F.col(s)).alias(f"{s}_n"), F.count_if(F.col(s) & F.col("found")).alias(f"{s}_found"),
+                 F.count_if(F.col(s) & F.col("negative")).alias(f"{s}_negative"),
+                 F.count_if(F.col(s) & F.col("negative") & ~F.col("found")).alias(f"{s}_unexplained")]
+    c = lambda s, part: F.col(f"{s}_{part}")
+    rows = [[F.lit(s), c(s, "n"), pct(c(s, "found"), c(s, "n")), c(s, "negative"), c(s, "unexplained"), pct(c(s, "unexplained"), c(s, "negative"))]
+            for s in groups]
+    return _stack(marked.agg(*aggs), rows, ["script", "n_reviews", "flagged_rate", "n_negative", "n_unexplained", "unexplained_rate"])

@@ -33,14 +33,9 @@ def concern_flags(
     """
     lex = L.resolve(lexicon)
     low = F.col(_LOWER)
-    conds = {cat: L.any_keyword(low, kws) for cat, kws in lex.categories}
-    flags = {C.flag_col(cat): cond.cast("int") for cat, cond in conds.items()}
-    if include_any:
-        any_cond = F.lit(False)
-        for cond in conds.values():
-            any_cond = any_cond | cond
-        flags[C.ANY_FLAG] = any_cond.cast("int")
-    return df.withColumn(_LOWER, L.lowered_text(text_col)).withColumns(flags).drop(_LOWER)
+    flags = {C.flag_col(cat): L.any_keyword(low, kws).cast("int") for cat, kws in lex.categories}
+    out = df.withColumn(_LOWER, L.lowered_text(text_col)).withColumns(flags).drop(_LOWER)
+    return out.withColumn(C.ANY_FLAG, F.greatest(F.lit(0), F.lit(0), *flags)) if include_any else out
 
 
 def trigger_columns(
@@ -187,3 +182,36 @@ def triage(
     for cat in lex.names:
         need = need | (F.size(F.col(cat)) > 0)
     return out.withColumn("needs_review", need)
+
+
+def lexicon_changes(
+    reviews: DataFrame,
+    lexicons: DataFrame,
+    *,
+    id_col: str = C.ID_COL,
+    text_col: str = C.TEXT_COL,
+    current: L.Lexicon | Mapping[str, Iterable[str]] | None = None,
+) -> DataFrame:
+    """Flag decisions that change when an analyst's keyword list replaces the current lexicon.
+
+    One row per (lexicon_name, category, review) that exactly one of the two
+    flags: ``gained`` by the analyst's list or ``lost``, with the keywords of the
+    flagging side in the order of its list. A category that one side lacks flags
+    nothing there. Keyword tables are written by people, so they are read to the driver.
+    """
+    old = dict(L.resolve(current).categories)
+    first = lexicons.groupBy("lexicon_name", "category", F.lower("keyword").alias("keyword")).agg(F.min("position").alias("position"))
+    new: dict[str, dict[str, list[str]]] = {}
+    for r in first.orderBy("lexicon_name", "category", "position", "keyword").collect():
+        found = new.setdefault(r["lexicon_name"], {}).setdefault(r["category"], [])
+        found += [r["keyword"]] if r["keyword"] else []
+    pairs = [{"lexicon_name": name, "category": cat, "new": cats.get(cat, []), "old": old.get(cat, ())}
+             for name, cats in new.items() for cat in dict.fromkeys([*old, *cats])]
+    table = F.from_json(F.lit(json.dumps(pairs)), "array<struct<lexicon_name:string,category:string,new:array<string>,old:array<string>>>")
+    rows = reviews.select(id_col, L.lowered_text(text_col).alias(_LOWER), F.explode(table).alias("p"))
+    found = lambda side: F.filter(f"p.{side}", lambda k: F.contains(F.col(_LOWER), k)).alias(side)
+    rows = rows.select("p.lexicon_name", "p.category", id_col, found("new"), found("old"))
+    gained = F.size("new") > 0
+    return rows.filter(gained != (F.size("old") > 0)).select(
+        "lexicon_name", "category", id_col, F.when(gained, "gained").otherwise("lost").alias("change"),
+        F.when(gained, F.col("new")).otherwise(F.col("old")).alias("keywords"))

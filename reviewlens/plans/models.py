@@ -177,6 +177,12 @@ def score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _score_with(full_model(spark, tables_dir), v, C.ID_COL)
 
 
+def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each term of each validated review pushes the full model towards a positive label."""
+    v = TB.validated_reviews(spark, tables_dir).select(F.col(C.ID_COL).alias(EXPORT_ID), C.TEXT_COL)
+    return classify.explain(full_model(spark, tables_dir), v).withColumnRenamed(EXPORT_ID, C.ID_COL)
+
+
 def top_features(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The terms with the largest and smallest coefficients of the full model."""
     return classify.top_features(classify.coefficients(full_model(spark, tables_dir)), n)

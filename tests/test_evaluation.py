@@ -54,7 +54,7 @@ def test_auc_equals_pairwise_count_across_buckets(spark, seed):
     got = E.roc_auc(df).collect()[0]["roc_auc"]
     assert got == pytest.approx(_brute_auc(rows))
     # Few score buckets force the running sums across bucket boundaries.
-    st = E.score_table(df, buckets=3).orderBy("score", ascending=False).collect()
+    st = E.score_table(df).orderBy("score", ascending=False).collect()
     fp = tp = 0
     for r in st:
         fp += r["neg"]
