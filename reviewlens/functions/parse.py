@@ -62,6 +62,12 @@ def binary_label(c: str | Column, positives: Iterable[str] = POSITIVE_LABELS) ->
     return F.when(pos, 1).otherwise(0).cast("int")
 
 
+def listed_label(c: str | Column, positives: Iterable[str]) -> Column:
+    """1 when the trimmed, lower-cased value is one of ``positives``, else 0."""
+    text = F.lower(strip_space(_c(c).cast("string")))
+    return F.coalesce(text.isin(*[p.lower() for p in positives]), F.lit(False)).cast("int")
+
+
 def integral_of(num: str | Column) -> Column:
     """An already parsed number as an integer when it is whole, else null."""
     n = _c(num)

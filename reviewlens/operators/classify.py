@@ -124,8 +124,8 @@ def explain(model: PipelineModel, rows: DataFrame) -> DataFrame:
     A document's contributions and the intercept add up to the log-odds of its score.
     """
     tfidf, lr = model.stages
-    terms = zip(tfidf.getOrDefault(tfidf.vocabulary), lr.getOrDefault(lr.coefficients))
-    table = rows.sparkSession.createDataFrame([(i, t, float(c)) for i, (t, c) in enumerate(terms)], "term_index int, term string, coefficient double")
+    coef = lr.getOrDefault(lr.coefficients)
+    table = rows.sparkSession.createDataFrame([(i, float(c)) for i, c in enumerate(coef)], "term_index int, coefficient double")
     return tfidf.weights(rows).join(F.broadcast(table), "term_index").select(
         tfidf.getOrDefault(tfidf.idCol), "term", "weight", (F.col("weight") * F.col("coefficient")).alias("contribution"))
 

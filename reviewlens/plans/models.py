@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reviewlens import config as C
 from reviewlens import session
 from reviewlens.operators import classify, evaluate, features, signals
+from reviewlens.operators.rates import pct
 from reviewlens.plans import tables as TB
 from reviewlens.plans.tables import EXPORT_STAGE_SQL as _EX
 
@@ -129,6 +130,33 @@ def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def export_key_results(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
+    """From the raw export to its headline figures: labels, concerns, mismatches and the model's held-out quality.
+
+    The cleaned and the flagged stage are written under ``output``. Among
+    categories with equal counts the first of the lexicon is the top one.
+    """
+    path = output or session.run_path(spark, "key_results")
+    TB.export_stage(spark, tables_dir).write.parquet(f"{path}/stage")
+    signals.concern_flags(spark.read.parquet(f"{path}/stage")).write.parquet(f"{path}/flagged")
+    flagged = spark.read.parquet(f"{path}/flagged")
+    positive, negative, found = F.col("sentiment_label") == 1, F.col("sentiment_label") == 0, F.col(C.ANY_FLAG) == 1
+    top = F.array_max(F.array(*[
+        F.struct(F.count_if(F.col(C.flag_col(c)) == 1).alias("n"), F.lit(-i).alias("place"), F.lit(c).alias("category"))
+        for i, c in enumerate(C.DEFAULT_LEXICON)]))
+    counts = flagged.agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if(positive).alias("n_positive"), F.count_if(negative).alias("n_negative"),
+        F.count_if(found).alias("n_flagged"), F.count_if(positive & found).alias("n_type_a"),
+        F.count_if(negative & ~found).alias("n_type_b"), top.alias("top"))
+    model, split = held_out_model(spark, tables_dir)
+    scored = classify.score(model, split.filter(F.col("split") == features.TEST))
+    quality = evaluate.compare_models(_test_metrics(scored, "tfidf_logreg")).select(F.struct("accuracy", "roc_auc")).scalar()
+    return counts.select(
+        "n_reviews", "n_positive", "n_negative", "n_flagged", "n_type_a", "n_type_b", F.col("top.category").alias("top_category"),
+        pct(F.col("top.n"), F.col("n_reviews")).alias("top_category_rate"),
+        quality["accuracy"].alias("accuracy"), quality["roc_auc"].alias("roc_auc"))
+
+
 def compare_lexicon_and_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword rule and the held-out model scored on the same test rows."""
     model, split = held_out_model(spark, tables_dir)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from reviewlens import config as C
 from reviewlens import session
 from reviewlens.functions import lexicon as L
-from reviewlens.operators import prepare, signals
+from reviewlens.functions import parse as P
+from reviewlens.operators import prepare, rates, signals
 from reviewlens.plans import tables as TB
 from reviewlens.config import DEFAULT_LEXICON as _LEX
 from reviewlens.plans.tables import (
@@ -62,6 +63,51 @@ def ingest_feedback_export(spark: SparkSession, tables_dir: str, *, output: str
     return spark.read.parquet(f"{path}/stage")
 
 
+def load_plain_reviews(
+    spark: SparkSession, path: str, *, text: str, label: str, hospital: str, rating: str, positive: tuple[str, ...], output: str | None = None
+) -> DataFrame:
+    """Load a CSV file of reviews that has no ids and its own column names, validate it and return the reviews.
+
+    ``text``, ``label``, ``hospital`` and ``rating`` name the file's columns;
+    labels in ``positive`` become 1 and all others 0. Fails before reading rows when
+    a column is absent. Records without text or label are dropped; their number is
+    written beside the reviews as ``counts``. Equal records all stay, as without
+    ids nothing marks a copy.
+    """
+    from pyspark.sql.types import StructType
+
+    from reviewlens.sources import files
+
+    raw = files.read_csv(spark, path, schema=StructType([]))
+    prepare.validate_schema(raw, (text, label, hospital, rating))
+    folder = output or session.run_path(spark, "plain_reviews")
+    prepare.incomplete_counts(raw, text, label).write.parquet(f"{folder}/counts")
+    prepare.drop_incomplete(raw, (text, label)).select(
+        F.col(text).alias(C.TEXT_COL),
+        P.listed_label(label, positive).alias(C.LABEL_COL),
+        P.null_markers_to_null(hospital).alias(C.HOSPITAL_COL),
+        P.parse_number(rating).alias(C.RATING_COL),
+    ).write.parquet(f"{folder}/reviews")
+    return spark.read.parquet(f"{folder}/reviews")
+
+
+def add_scrape(spark: SparkSession, scraped: DataFrame, stage_dir: str) -> DataFrame:
+    """Take newly scraped raw reviews into the flagged stage stored at ``stage_dir`` and report on it.
+
+    Reviews that the stage holds already count once. Returns one row: ``n_new``, the
+    reviews it lacked before, and its headline counts ``n_total``, ``n_flagged``,
+    ``n_type_a`` and ``n_type_b``.
+    """
+    before = TB.read_stage(spark, stage_dir)
+    stage = TB.with_flags(scraped).select(*FLAGGED_COLUMNS)
+    if before is not None:
+        stage = before.unionByName(stage.join(before.select(C.ID_COL), C.ID_COL, "left_anti"))
+    session.store_version(spark, stage_dir, lambda p: stage.write.parquet(p))
+    known = before.count() if before is not None else 0
+    counts = rates.overview_kpis(TB.read_stage(spark, stage_dir))
+    return counts.select((F.col("n_total") - known).alias("n_new"), "n_total", "n_flagged", "n_type_a", "n_type_b")
+
+
 def derive_flagged(spark: SparkSession, tables_dir: str, lexicon: L.Lexicon | None = None) -> DataFrame:
     return TB.flagged_reviews(spark, tables_dir, lexicon).select(*FLAGGED_COLUMNS)
 

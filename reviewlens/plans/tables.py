@@ -61,7 +61,11 @@ def flagged_reviews(spark: SparkSession, tables_dir: str, lexicon: L.Lexicon | N
     deduplication then carries only the columns a later step reads; reports
     that only count flags never move the review text.
     """
-    raw = read_table(spark, tables_dir, HOSPITAL_REVIEWS)
+    return with_flags(read_table(spark, tables_dir, HOSPITAL_REVIEWS), lexicon)
+
+
+def with_flags(raw: DataFrame, lexicon: L.Lexicon | None = None) -> DataFrame:
+    """Raw scraped reviews, validated and flagged, one row per id."""
     rows = prepare.validate_reviews(raw, dedupe=False)
     return prepare.dedupe_by_id(signals.concern_flags(rows, lexicon=lexicon))
 

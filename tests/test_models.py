@@ -176,3 +176,35 @@ def test_scoring_without_vectors_equals_pipeline_transform(spark):
     assert fast == full and len(fast) == rows.count()
     lr = model.stages[-1]
     assert fast[101] == fast[102] == 1 / (1 + math.exp(-lr.getOrDefault(lr.intercept)))
+
+
+def test_term_contributions_add_up_to_the_log_odds(spark, small):
+    from reviewlens.plans import models
+
+    intercept = models.train_classifier(spark, small).filter("term = '(intercept)'").first()["coefficient"]
+    sums = {r[0]: r[1] for r in models.explain_predictions(spark, small).groupBy("review_id").agg(F.sum("contribution")).collect()}
+    for r in models.score_reviews(spark, small).collect():
+        assert math.log(r["y_prob_positive"] / (1 - r["y_prob_positive"])) == pytest.approx(sums.get(r["review_id"], 0.0) + intercept, abs=1e-8)
+
+
+def test_retraining_replaces_the_model_that_scores(spark, small):
+    from reviewlens import session
+    from reviewlens.plans import models
+
+    path = models._model_path(spark, small, "held_out")
+    models.held_out_model(spark, small)
+    before = session.current_version(spark, path)
+    models.train_sentiment_classifier(spark, small)
+    assert session.current_version(spark, path) != before
+    key = models.export_key_results(spark, small).first()
+    assert key["n_reviews"] >= key["n_positive"] + key["n_negative"] and 0 <= key["roc_auc"] <= 1
+
+
+def test_topics_share_one_model(spark, small):
+    from reviewlens.plans import topics
+
+    fitted = {r["topic"]: r["top_terms"] for r in topics.fit_topics(spark, small).collect()}
+    terms = topics.topic_terms(spark, small).orderBy("topic", "rank").collect()
+    assert fitted == {t: [r["term"] for r in terms if r["topic"] == t] for t in fitted}
+    per_topic = {r["topic"]: r["n_reviews"] for r in topics.topic_distribution(spark, small).collect()}
+    assert sum(per_topic.values()) == topics.dominant_topic(spark, small).count()
