@@ -6,7 +6,6 @@ All review texts below are made up for the tests.
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens import config as C
 from reviewlens.operators import audit, rates, signals

@@ -7,10 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.operators import prepare, profile
 from reviewlens.sources import files
