@@ -8,7 +8,9 @@ from invented site furniture and passages of the pages themselves.
 
 from __future__ import annotations
 
+import math
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -24,12 +26,12 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
 #: Elements that stand in a line of text; all others begin and end a block.
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
                "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-PATH_SIZE, WORD_SIZE, STATE = 96, 16, 20
+PATH_SIZE, WORD_SIZE, STATE = 256, 16, 20
 SIZE = PATH_SIZE + WORD_SIZE + 5
 
 #: Names under which sites keep their article, and all else.
 MAIN_PLACES = ["article", "main", "main article", "div.content", "div#content", "div.post", "div.entry-content", "section.story", "div.article-body", "div#main", "div.text"]
-OTHER_PLACES = ["nav", "header", "footer", "aside", "div.ad", "div.ads", "div.advert", "div.banner", "div.promo", "div.sponsored", "div.menu", "div#menu", "ul.breadcrumbs", "div.sidebar", "div#sidebar",
+OTHER_PLACES = ["nav", "header", "footer", "aside", "aside.sidebar", "aside.related", "aside.author", "div.ad", "div.ads", "div.advert", "div.banner", "div.promo", "div.sponsored", "div.menu", "div#menu", "ul.breadcrumbs", "div.sidebar", "div#sidebar",
                 "div.widget", "div.cookie-notice", "div.cookie", "div.notice", "div.alert", "div.popup", "form", "form.search", "form.newsletter", "div.subscribe", "div.comments", "section#comments",
                 "div.comment", "ol.comment-list", "div.related", "div.share", "div.social", "div.footer", "div.header", "div.navigation", "div.copyright", "div.disclaimer", "div.tags"]
 #: A private character that tells main passages of practice pages.
@@ -95,26 +97,35 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return parser.blocks
 
 
+@lru_cache(10_000)
+def path_places(path: tuple[str, ...]) -> list[int]:
+    return sorted({crc32(token.encode()) % PATH_SIZE for token in path})
+
+
 def block_vectors(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
     out = np.zeros((len(blocks), SIZE), np.float32)
     for row, (path, text, linked) in zip(out, blocks):
-        for token in path:
-            row[crc32(token.encode()) % PATH_SIZE] = 1
-        words = text.split()
-        for word in words[:: max(1, len(words) // 50)]:
-            row[PATH_SIZE + crc32(word.lower().encode()) % WORD_SIZE] += 1
-        row[PATH_SIZE : PATH_SIZE + WORD_SIZE] /= max(1.0, float(row[PATH_SIZE : PATH_SIZE + WORD_SIZE].sum()))
-        row[-5:] = np.log1p(len(text)) / 5, linked / len(text), text[-1] in ".!?", len(words) > 20, 1
+        row[path_places(path)] = 1
+        words = text.lower().split()
+        shown = words[:: max(1, len(words) // 50)]
+        hashed = [0] * WORD_SIZE
+        for word in shown:
+            hashed[crc32(word.encode()) % WORD_SIZE] += 1 / len(shown)
+        row[PATH_SIZE:] = *hashed, math.log1p(len(text)) / 5, linked / len(text), text[-1] in ".!?", len(words) > 20, 1
     return out
 
 
 class Labeller:
-    """A bidirectional LSTM over block vectors with one output per block."""
+    """A bidirectional LSTM over block vectors with one output per block.
+
+    Input weights start at zero, so that tags and words which training never showed say nothing.
+    """
 
     def __init__(self, seed: int = 5):
         rng = np.random.default_rng(seed)
         make = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape)
-        self.values = [make(SIZE, 4 * STATE), make(STATE, 4 * STATE), np.zeros(4 * STATE), make(SIZE, 4 * STATE), make(STATE, 4 * STATE), np.zeros(4 * STATE), make(2 * STATE), np.zeros(())]
+        direction = lambda: [np.zeros((SIZE, 4 * STATE)), make(STATE, 4 * STATE), np.zeros(4 * STATE)]
+        self.values = [*direction(), *direction(), make(2 * STATE), np.zeros(())]
 
     def _read(self, x: np.ndarray, real: np.ndarray, values: list[np.ndarray], order: range) -> tuple[np.ndarray, list]:
         """The state after each block, reading in ``order``; padding leaves it as it is."""
@@ -155,9 +166,10 @@ class Labeller:
 
     def train(self, pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 8, batch: int = 32) -> None:
         rng, moments, step = np.random.default_rng(1), [[np.zeros_like(v), np.zeros_like(v)] for v in self.values], 0
+        last = epochs * -(-len(pages) // batch)
         for _ in range(epochs):
-            order = rng.permutation(len(pages))
-            for start in range(0, len(pages), batch):
+            order = np.argsort([len(y) * rng.uniform(0.8, 1.2) for _, y in pages])  # pages of similar length go together
+            for start in rng.permutation(np.arange(0, len(pages), batch)):
                 part = [pages[k] for k in order[start : start + batch]]
                 x, real = padded([v for v, _ in part])
                 label, _ = padded([y[:, None] for _, y in part])
@@ -168,9 +180,10 @@ class Labeller:
                           *self._slopes(x, back, range(x.shape[1] - 1, -1, -1), spread[:, :, STATE:], self.values[3:6]),
                           np.einsum("bt,bts->s", error, both), error.sum()]
                 step += 1
+                rate = 0.02 * (1 - (step - 1) / last)
                 for k, slope in enumerate(slopes):
                     first, second = moments[k] = [0.9 * moments[k][0] + 0.1 * slope, 0.999 * moments[k][1] + 0.001 * slope**2]
-                    self.values[k] = self.values[k] - 0.01 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+                    self.values[k] = self.values[k] - rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
 
     def main_blocks(self, vectors: list[np.ndarray]) -> list[np.ndarray]:
         """For each page, which of its blocks are main text. Pages of similar length are read together."""
@@ -196,7 +209,11 @@ def padded(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def practice_page(rng: np.random.Generator, passages: list[str]) -> str:
     """An invented page: main passages begin with ``MARK``, site furniture around and inside the article does not."""
-    passage = lambda most: " ".join(passages[rng.integers(len(passages))].split()[: rng.integers(1, most)])
+
+    def passage(most: int) -> str:
+        """The first words of a passage, few as often as many; half of the texts end as a sentence does."""
+        text = " ".join(passages[rng.integers(len(passages))].split()[: int(most ** rng.random())])
+        return text.rstrip(".,;:") + "." if rng.random() < 0.5 else text
 
     def inside(place: str, content: str) -> str:
         for name in reversed(place.split()):
@@ -212,15 +229,15 @@ def practice_page(rng: np.random.Generator, passages: list[str]) -> str:
         return inside(place, "".join(f"<{tag}>{link.format(passage(most))}</{tag}>" if tag else link.format(passage(most)) + " " for _ in range(count)))
 
     parts = [f"<h1>{MARK}{passage(12)}</h1>"] if rng.random() < 0.8 else []
-    for _ in range(rng.integers(1, 14)):
+    for _ in range(int(80 ** rng.random())):
         tag = rng.choice(["p", "p", "p", "p", "h2", "li", "blockquote"])
         parts.append(f"<{tag}>{MARK}{passage(120 if tag == 'p' else 15)}</{tag}>")
-        if rng.random() < 0.08:
+        if rng.random() < 0.15:
             parts.append(furniture())
     main = inside(MAIN_PLACES[rng.integers(len(MAIN_PLACES))], "".join(parts))
     before, after = ("".join(furniture() for _ in range(rng.integers(0, 4))) for _ in range(2))
     page = before + main + after
-    return f"<body>{inside(rng.choice(['div.page', 'div#wrapper', 'div.container']), page) if rng.random() < 0.4 else page}</body>"
+    return f"<html><body>{inside(rng.choice(['div.page', 'div#wrapper', 'div.container']), page) if rng.random() < 0.4 else page}</body></html>"
 
 
 def fit(pages: DataFrame, layouts: int = 1500, passages: int = 400) -> Labeller:

@@ -167,6 +167,15 @@ def test_main_text_without_site_furniture(spark):
     assert rows[90].text == rows[91].text == "" and rows[1].n_chars == len(rows[1].text)
 
 
+def test_long_articles_keep_every_paragraph(spark):
+    paragraphs = [prose(k, 3 + k % 60) + "." for k in range(60)]
+    article = "<h1>Title</h1>" + "".join(f"<p>{p}" for p in paragraphs)
+    html = f"<html><body><nav><ul><li><a href='/'>home</a></li></ul></nav><article>{article}</article><footer>about us</footer></body></html>"
+    pages = spark.createDataFrame([(k, html) for k in range(3)], "page_id long, html string")
+    texts = {r.text for r in html_text.with_main_text(pages, html_text.fit(pages)).collect()}
+    assert texts == {"\n".join(["Title", *paragraphs])}
+
+
 def test_language_model_adds_up(spark, nothing):
     table = spark.createDataFrame([(k, "a b a b c") for k in range(5)] + [(9, None), (10, "B")], "doc_id long, text string")
     trie = ngram_lm.fit(table)
