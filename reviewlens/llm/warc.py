@@ -31,6 +31,8 @@ CAPTURE = "page_id long, url_key string, file string, start long, size long"
 BLOCK_LINES = 3000
 #: Neighbouring records are fetched together up to so many bytes.
 READ_BYTES = 4_000_000
+#: Compressed records that one task reads back, about. Their places alone are so small that Spark would give them all to a few tasks.
+TASK_BYTES = 16_000_000
 
 
 def url_key(url: str | None) -> str:
@@ -209,7 +211,9 @@ def read_records(captures: DataFrame) -> DataFrame:
                 if place is not None:
                     group.append(place)
 
-    ordered = captures.select("file", "start", "size").repartitionByRange("file", "start").sortWithinPartitions("file", "start")
+    places = keep(captures.select("file", "start", "size"), "record-places")
+    tasks = -(-(places.agg(F.sum("size")).first()[0] or 1) // TASK_BYTES)
+    ordered = places.repartitionByRange(tasks, "file", "start").sortWithinPartitions("file", "start")
     return ordered.mapInArrow(read, schema)
 
 
