@@ -1,20 +1,22 @@
 """Language-model scores from an Elias-Fano n-gram trie.
 
-The trie has a level of words and a level of their successors. Each level is a growing sequence of whole
+The trie has a level of words, one of word pairs and one of runs of three. Each level is a growing sequence of whole
 numbers, stored as Elias-Fano codes: low bits as they are, high bits as a string of marks in which the place of a
-number is also the pointer to its neighbours. A successor is stored relative to its context (context times
-vocabulary size plus word), so that looking up a pair is one search among that context's few codes with
-equal high bits. Levels are split by word hash into files that tasks map into memory, so a model may be
+number is also the pointer to its neighbours. A run is stored relative to its context, the run without its last
+word (the context's place times vocabulary size plus word), so that looking up a run is one search among that
+context's few codes with equal high bits. Levels are split into files that tasks map into memory, so a model may be
 larger than any task, and no step gathers the corpus in one place.
 
-P(w) = (c + 1) / (N + V + 1), with N tokens and V distinct words in training, and
-P(w | h) = max(c(hw) - D, 0) / c(h) + rest(h) * P(w), where pairs seen fewer than ``least`` times go to the rest.
+P(w) = (c + 1) / (N + V + 1), with N tokens and V distinct words in training, and for each longer context h
+P(w | h) = max(c(hw) - D, 0) / c(h) + D * kinds(h) / c(h) * P(w | h without its first word), with kinds(h) the number
+of distinct words after h. A context that training never saw leaves the chance to the shorter one. Every run counts, however rare.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ from reviewlens.session import run_path
 
 END = np.uint64(0x5851F42D4C957F2D)
 DISCOUNT = 0.75
+#: Words in the longest runs.
+ORDER = 3
 #: Tokens that a counting task holds before it passes its counts on, and bytes of text for one file of a level.
 HELD_TOKENS, FILE_BYTES = 4_000_000, 64_000_000
 
@@ -104,11 +108,19 @@ def map_level(folder: str, name: str) -> dict[str, np.ndarray]:
     return {k: batch.column(i).values.to_numpy() for i, k in enumerate(batch.schema.names)}
 
 
+class Level(NamedTuple):
+    """Files of runs of one length. File k has the runs after contexts ``contexts[k]`` up to ``contexts[k + 1]``, numbered from ``offsets[k]``."""
+
+    names: list[str]
+    contexts: np.ndarray
+    offsets: np.ndarray
+
+
 class Trie:
-    """The two levels; files are opened when a task first needs them."""
+    """Words and longer runs; files are opened when a task first needs them."""
 
-    def __init__(self, folder: str, bits: int, words: list[str], sizes: list[int], tokens: int, pairs: list[str] | None = None):
-        self.folder, self.bits, self.words, self.pairs, self.tokens = folder, bits, words, pairs, tokens
+    def __init__(self, folder: str, bits: int, words: list[str], sizes: list[int], tokens: int, longer: tuple[Level, ...] = ()):
+        self.folder, self.bits, self.words, self.longer, self.tokens = folder, bits, words, longer, tokens
         self.offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
         self.open: dict[str, tuple[EliasFano, dict[str, np.ndarray]]] = {}
 
@@ -138,19 +150,37 @@ class Trie:
                 count[part] = np.where(at >= 0, arrays["count"][at], 0)
         return number, count
 
-    def find_pairs(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Discounted share of each sorted pair (context times vocabulary plus word), and its context's rest."""
-        share, rest = np.zeros(len(keys)), np.ones(len(keys))
-        contexts = keys // max(1, self.vocabulary)
-        cuts = np.searchsorted(contexts, self.offsets)
+    def find_runs(self, level: Level, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of each run of a context and a word, its discounted share, and its context's rest.
+
+        They are -1, 0 and 1 for an unknown context (-1). An unknown word (-1) has its context's rest too.
+        """
+        size = max(1, self.vocabulary)
+        seen = np.flatnonzero(context >= 0)
+        keys, back = np.unique(context[seen] * size + np.maximum(word[seen], 0), return_inverse=True)
+        number, share, rest = np.full(len(keys), -1, np.int64), np.zeros(len(keys)), np.ones(len(keys))
+        cuts = np.searchsorted(keys, level.contexts * size)
         for file in np.flatnonzero(np.diff(cuts)).tolist():
-            if self.pairs[file]:
-                codes, arrays = self.level(self.pairs[file])
+            if level.names[file]:
+                codes, arrays = self.level(level.names[file])
                 part = slice(cuts[file], cuts[file + 1])
-                at = codes.find((keys[part] - self.offsets[file] * self.vocabulary).astype(np.uint64))
-                share[part] = np.where(at >= 0, arrays["book"][arrays["share"][at]], 0)
-                rest[part] = arrays["rest"][contexts[part] - self.offsets[file]] / 65535
-        return share, rest
+                own = keys[part] - level.contexts[file] * size
+                at, total = codes.find(own.astype(np.uint64)), np.maximum(arrays["total"][own // size], 1).astype(float)
+                number[part] = np.where(at >= 0, at + level.offsets[file], -1)
+                share[part] = np.where(at >= 0, arrays["book"][arrays["count"][at]] - DISCOUNT, 0) / total
+                kinds = arrays["kinds"][own // size]
+                rest[part] = np.where(kinds > 0, DISCOUNT * kinds / total, 1)
+        known = word[seen] >= 0
+        out = np.full(len(context), -1, np.int64), np.zeros(len(context)), np.ones(len(context))
+        out[0][seen], out[1][seen], out[2][seen] = np.where(known, number[back], -1), np.where(known, share[back], 0), rest[back]
+        return out
+
+
+def before(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What stands one place earlier in the same text, or -1."""
+    out = np.roll(numbers, 1)
+    out[bounds[:-1]] = -1
+    return out
 
 
 def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +189,14 @@ def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 
 
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of each one's counts."""
+    order = np.argsort(keys, kind="stable")  # quick on lists that are sorted already
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
+    return keys[first], np.add.reduceat(counts, first, dtype=np.int64) if len(keys) else np.zeros(0, np.int64)
+
+
 def _counted(docs: DataFrame, tokens, split, files: int) -> DataFrame:
     """Add up counts of whole-number keys in tasks, then pass them on as packed arrays, one row per file."""
 
@@ -166,8 +204,7 @@ def _counted(docs: DataFrame, tokens, split, files: int) -> DataFrame:
         held, size = [], 0
 
         def flush():
-            keys, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([c for _, c in held])).astype(np.int64)
+            keys, counts = summed(*map(np.concatenate, zip(*held)))
             cuts = split(keys)
             used = np.flatnonzero(np.diff(cuts)).tolist()
             rows = [(f, np.diff(keys[cuts[f] : cuts[f + 1]], prepend=np.uint64(0)).tobytes(), counts[cuts[f] : cuts[f + 1]].astype(np.uint32).tobytes()) for f in used]
@@ -188,13 +225,13 @@ def _counted(docs: DataFrame, tokens, split, files: int) -> DataFrame:
 
 
 def _merged(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([np.cumsum(np.frombuffer(k, np.uint64), dtype=np.uint64) for k in frame["keys"]]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in frame["counts"]])).astype(np.int64)
+    return summed(np.concatenate([np.cumsum(np.frombuffer(k, np.uint64), dtype=np.uint64) for k in frame["keys"]]),
+                  np.concatenate([np.frombuffer(c, np.uint32) for c in frame["counts"]]))
 
 
-def fit(docs: DataFrame, least: int = 3) -> Trie:
-    """Count the words and word pairs of every text in ``docs`` (null: empty) and build the trie."""
-    spark, folder = docs.sparkSession, run_path(docs.sparkSession, "ngrams")
+def fit(docs: DataFrame, order: int = ORDER) -> Trie:
+    """Count the runs of up to ``order`` words of every text in ``docs`` (null: empty) and build the trie."""
+    folder = run_path(docs.sparkSession, "ngrams")
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(4, math.ceil(math.log2(max(1, volume / FILE_BYTES))))
     files = 1 << bits
@@ -210,36 +247,45 @@ def fit(docs: DataFrame, least: int = 3) -> Trie:
     rows = {r.file: r for r in keep(found.groupBy("file").applyInPandas(write_words, "file int, name string, size long, tokens long"), "word-level").collect()}
     pick = lambda name, none: [rows[f][name] if f in rows else none for f in range(files)]
     trie = Trie(folder, bits, pick("name", ""), pick("size", 0), sum(pick("tokens", 0)))
-    shared = spark.sparkContext.broadcast(trie)
+    for _ in range(1, order):
+        trie = _with_longer_runs(docs, trie, 4 * files)
+    return trie
 
-    def pairs(part: list[bytes | None]) -> np.ndarray:
+
+def _with_longer_runs(docs: DataFrame, trie: Trie, files: int) -> Trie:
+    """Add a level of runs that are one word longer than the longest so far."""
+    shared = docs.sparkSession.sparkContext.broadcast(trie)
+    known, size = int((trie.longer[-1] if trie.longer else trie).offsets[-1]), trie.vocabulary
+    contexts = np.linspace(0, known, files + 1).astype(np.int64)
+
+    def runs(part: list[bytes | None]) -> np.ndarray:
         trie = shared.value
         hashes, bounds = tokens_of(part)
         distinct, place = np.unique(hashes, return_inverse=True)
-        number, count = trie.find_words(distinct)
-        number = np.where(count >= least, number, -1)[place]  # a pair is no more frequent than its words
-        use = (number[:-1] >= 0) & (number[1:] >= 0)
-        use[bounds[1:-1] - 1] = False
-        return (number[:-1][use] * trie.vocabulary + number[1:][use]).astype(np.uint64)
-
-    def write_pairs(frame: pd.DataFrame) -> pd.DataFrame:
-        trie, file = shared.value, int(frame["file"].iloc[0])
+        word = trie.find_words(distinct)[0][place]
+        context = before(word, bounds)
+        for level in trie.longer:
+            context = before(trie.find_runs(level, context, word)[0], bounds)
+        use = context >= 0
+        return (context[use] * size + word[use]).astype(np.uint64)
+
+    def write_runs(frame: pd.DataFrame) -> pd.DataFrame:
+        file = int(frame["file"].iloc[0])
         keys, counts = _merged(frame)
-        keys, counts = keys[counts >= least], counts[counts >= least]
-        own = keys.astype(np.int64) - trie.offsets[file] * trie.vocabulary
-        context = own // trie.vocabulary
-        _, arrays = trie.level(trie.words[file])
-        share = (counts - DISCOUNT) / arrays["count"][context]
-        rest = 1 - np.bincount(context, share, len(arrays["count"]))
-        book = np.unique(np.quantile(share, np.linspace(0, 1, 256))) if len(share) else np.zeros(1)
-        codes = np.clip(np.searchsorted((book[1:] + book[:-1]) / 2, share), 0, 255).astype(np.uint8)
-        name = write_level(folder, elias_fano(own.astype(np.uint64)) | {"share": codes, "book": book, "rest": np.round(np.clip(rest, 0, 1) * 65535).astype(np.uint16)})
-        return pd.DataFrame({"file": [file], "name": [name]})
-
-    by_context = lambda keys: np.searchsorted(keys, (trie.offsets * trie.vocabulary).astype(np.uint64))
-    found = _counted(docs, pairs, by_context, files)
-    names = {r.file: r.name for r in keep(found.groupBy("file").applyInPandas(write_pairs, "file int, name string"), "pair-level").select("file", F.col("name").alias("name")).toPandas().itertuples()}
-    return Trie(folder, bits, trie.words, np.diff(trie.offsets).tolist(), trie.tokens, [names.get(f, "") for f in range(files)])
+        keys -= np.uint64(contexts[file] * size)
+        context, places = (keys // np.uint64(size)).astype(np.int64), int(contexts[file + 1] - contexts[file])
+        book, codes = np.unique(counts, return_inverse=True)
+        small = lambda values: values.astype(np.min_scalar_type(int(values.max())))
+        arrays = {"count": codes.astype(np.min_scalar_type(len(book))), "book": book,
+                  "total": small(np.bincount(context, counts, places).astype(np.int64)), "kinds": small(np.bincount(context, minlength=places))}
+        return pd.DataFrame({"file": [file], "name": [write_level(trie.folder, elias_fano(keys) | arrays)], "size": [len(keys)]})
+
+    by_context = lambda keys: np.searchsorted(keys, (contexts * size).astype(np.uint64))
+    found = _counted(docs, runs, by_context, files)
+    rows = {r.file: r for r in keep(found.groupBy("file").applyInPandas(write_runs, "file int, name string, size long"), "run-level").collect()}
+    names, sizes = [rows[f].name if f in rows else "" for f in range(files)], [rows[f]["size"] if f in rows else 0 for f in range(files)]
+    level = Level(names, contexts, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
+    return Trie(trie.folder, trie.bits, trie.words, np.diff(trie.offsets).tolist(), trie.tokens, (*trie.longer, level))
 
 
 def with_scores(docs: DataFrame, trie: Trie, keep_columns: list[str] | None = None) -> DataFrame:
@@ -255,17 +301,11 @@ def with_scores(docs: DataFrame, trie: Trie, keep_columns: list[str] | None = No
         distinct, place = np.unique(hashes, return_inverse=True)
         number, count = trie.find_words(distinct)
         alone = ((count + 1) / (trie.tokens + trie.vocabulary + 1))[place]
-        number, known = number[place], (count > 0)[place]
-        chance = alone.copy()
-        inner = np.ones(len(hashes), bool)
-        inner[bounds[:-1]] = False
-        context, word = np.roll(number, 1)[inner], number[inner]
-        seen = context >= 0
-        # an unknown word has its context's rest too, so it is looked up as word 0 and its share dropped
-        keys, back = np.unique(context[seen] * trie.vocabulary + np.maximum(word[seen], 0), return_inverse=True)
-        share, rest = trie.find_pairs(keys)
-        at = np.flatnonzero(inner)[seen]
-        chance[at] = np.where(word[seen] >= 0, share[back], 0) + rest[back] * alone[at]
+        word, known = number[place], (count > 0)[place]
+        chance, context = alone, before(word, bounds)
+        for level in trie.longer:
+            run, share, rest = trie.find_runs(level, context, word)
+            chance, context = share + rest * chance, before(run, bounds)
         sums = sums_by_text(np.column_stack([np.log10(alone), np.log10(np.maximum(chance, 1e-300)), known]), bounds)
         sizes = np.diff(bounds)
         return sizes, sums[:, 2].astype(np.int64), np.full(len(sizes), trie.tokens), sums[:, 0], sums[:, 1]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -193,6 +195,27 @@ def test_language_model_adds_up(spark, nothing):
     assert ngram_lm.with_scores(table, ngram_lm.fit(nothing)).count() == 7
 
 
+def test_language_model_counts_every_run_of_three_words(spark):
+    texts = [prose(k, 30) for k in range(20)] + ["once seen here"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    runs = [Counter(tuple(t[k : k + n]) for t in ([*x.split(), None] for x in texts) for k in range(len(t) - n + 1)) for n in (1, 2, 3)]
+
+    def chance(run):
+        if len(run) == 1:
+            return (runs[0][run] + 1) / (runs[0].total() + len(runs[0]) + 1)
+        after = [c for r, c in runs[len(run) - 1].items() if r[:-1] == run[:-1]]
+        if not after:
+            return chance(run[1:])
+        return (max(runs[len(run) - 1][run] - 0.75, 0) + 0.75 * len(after) * chance(run[1:])) / sum(after)
+
+    ask = ["once seen here", "seen here", texts[3], f"{texts[4]} unheard {texts[5]}", "once seen", ""]
+    rows = ngram_lm.with_scores(spark.createDataFrame(list(enumerate(ask)), "doc_id long, text string"), ngram_lm.fit(table)).collect()
+    for row in rows:
+        words = [*ask[row.doc_id].split(), None]
+        want = sum(math.log10(chance(tuple(words[max(0, k - 2) : k + 1]))) for k in range(len(words)))
+        assert row.score == pytest.approx(want, rel=1e-9)
+
+
 def test_pipeline_drops_planted_documents_and_keeps_clean_ones(spark, tmp_path):
     item = prose(77, 40)
     clean = [(k, prose(k + 1000, 80), "aa", "s", 1) for k in range(150)]
