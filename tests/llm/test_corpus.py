@@ -104,6 +104,14 @@ def test_benchmark_items_are_found_inside_long_texts(spark, nothing):
     assert decontamination.contained_items(table, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_wherever_they_stand(spark):
+    short = [f"{prose(k + 300, 1 + k % 8)} q{k}" for k in range(160)]
+    items = spark.createDataFrame([*enumerate(short), (999, " "), (998, "never there")], "item_id long, text string")
+    table = spark.createDataFrame([(k, f"{prose(k, 50 + k)} {t} {prose(k + 900, 50)}") for k, t in enumerate(short)] + [(900, short[0]), (901, "")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.containment) for r in decontamination.contained_items(table, items).collect())
+    assert found == [(k, k, 1.0) for k in range(160)] + [(900, 0, 1.0)]
+
+
 def test_language_is_learned_and_letterless_texts_are_undetermined(spark, docs):
     speak = lambda k: " ".join(random.Random(k).choice(["sun", "moon", "star"] if k % 2 else ["nube", "cielo", "viento"]) for _ in range(20))
     labelled = spark.createDataFrame([(k, speak(k), "aa" if k % 2 else "bb") for k in range(60)] + [(99, None, "aa"), (98, "x", None)], "doc_id long, text string, lang string")
