@@ -229,8 +229,11 @@ def test_pipeline_drops_planted_documents_and_keeps_clean_ones(spark, tmp_path):
     clean = [(k, prose(k + 1000, 80), "aa", "s", 1) for k in range(150)]
     toxic = [(k, f"{prose(k + 5000, 40)} vilezz {prose(k, 5)} vilezz", "aa", "s", 1) for k in range(200, 300)]
     odd = [(400, clean[3][1], "aa", "s", 1), (401, edited(clean[5][1], 1), "aa", "s", 1), (402, f"{prose(3, 100)} {item}", "aa", "s", 1), (403, None, None, None, None)]
-    spark.createDataFrame(clean + toxic + odd, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    shared = [(None, prose(61, 80), "aa", "s", 1), (None, prose(62, 80), "aa", "s", 1), (404, prose(63, 80), "aa", "s", 1), (404, prose(64, 80), "aa", "s", 1),
+              (404, edited(clean[7][1], 1), "aa", "s", 1), (404, clean[8][1], "aa", "s", 1), (404, f"{prose(65, 80)} {item}", "aa", "s", 1), (None, clean[9][1], "aa", "s", 1)]
+    spark.createDataFrame(clean + toxic + odd + shared, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(r[0], 1, int(r[0] >= 200)) for r in clean[:120] + toxic[:80]], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    left = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert left == (set(range(150)) - {3}) | {400, 403}
+    left = Counter((r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    want = [r for r in clean if r[0] not in (3, 8)] + [odd[0], odd[3], *shared[:4], shared[5]]
+    assert left == Counter((r[0], r[1]) for r in want)
