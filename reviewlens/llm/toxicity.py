@@ -1,10 +1,14 @@
 """Toxicity by two class-conditional Kneser-Ney letter models.
 
 Each class, toxic and ordinary, has a model of how words are spelled: the chance of
-a letter after the letters before it in the word. Both models fall back on the same
-continuation counts, so a spelling that neither class knows well says nothing, while
-one that a single class uses often says much. Letters rather than whole words let
-inflected forms of an insult count as one expression.
+a letter after the letters before it in the word. A letter is judged after the longest
+run of preceding letters that training knows, down to none, so an insult also shows
+in a compound or behind a new beginning. Both models hold back some chance for letters
+they have not seen there and deal it by the same continuation counts (how many
+different letters precede a run), which back off from run to shorter run down to the
+single letter. So a spelling that neither class knows well says little, while one that a
+single class uses often says much. Letters rather than whole words let inflected forms
+of an insult count as one expression.
 
 A text is read in passages of fixed length. Each passage has a length-normalised
 log-likelihood under either model; the largest difference (toxic minus ordinary)
@@ -14,11 +18,13 @@ not use, is the text's score.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from reviewlens.llm.batches import WordValues, sample_per_label, with_columns_from_text
@@ -31,27 +37,37 @@ PASSAGE_WORDS = 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted hashes of letter runs with their log-likelihood difference, and the logistic curve."""
+    """Sorted hashes of letter runs with their log-likelihood difference, and the logistic curve.
+
+    ``table`` is the first two as tasks have them already, so that they are sent once.
+    """
 
     keys: np.ndarray
     ratios: np.ndarray
     slope: float
     offset: float
+    table: Broadcast | None = None
 
     def word_ratios(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per word: the difference of its log-likelihoods, toxic minus ordinary, and its letters."""
         if not words:
             return np.zeros(0), np.zeros(0)
-        grams, contexts, owner = letter_runs(words)
-        value, known = self._find(grams)
-        fallback, _ = self._find(contexts)
-        difference = np.where(known, value, fallback)
-        return np.bincount(owner, difference, len(words)), np.bincount(owner, minlength=len(words))
+        runs, place, owner = letter_runs(words)
+        difference, open_ = np.zeros(len(place)), np.flatnonzero(place > 0)
+        for size in range(1, ORDER + 1):
+            open_ = open_[place[open_] >= size - 1]
+            fallback, known = self._find(~runs[size - 1][open_ - 1])
+            open_, fallback = open_[known], fallback[known]  # what never follows a run never follows a longer one
+            value, known = self._find(runs[size][open_])
+            difference[open_] = np.where(known, value, fallback)
+        real = place > 0
+        return np.bincount(owner[real], difference[real], len(words)), np.bincount(owner[real], minlength=len(words))
 
     def _find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        wanted, back = np.unique(wanted, return_inverse=True)  # in order, neighbours are found near each other
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         known = self.keys[at] == wanted
-        return np.where(known, self.ratios[at], 0.0), known
+        return np.where(known, self.ratios[at], 0.0)[back], known[back]
 
     def words(self) -> WordValues:
         return WordValues(lambda words: np.column_stack(self.word_ratios(words)))
@@ -76,11 +92,12 @@ def scored(work, words: WordValues, texts: list[bytes | None]) -> list[np.ndarra
     return [work(texts, words)]
 
 
-def letter_runs(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of every run of up to ``ORDER`` letters ending at each letter, of the same runs
-    without their last letter, and the number of the word that each belongs to.
+def letter_runs(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """For each length from 0 to ``ORDER``, hashes of the runs of so many letters that end at each letter,
+    and each letter's place in its word and the number of that word.
 
-    A word counts with a start and an end mark, and only its letters and digits do.
+    A word counts with a start mark, at place 0, and an end mark, and only its letters and digits do.
+    Runs longer than the place allows reach into the word before and mean nothing.
     """
     joined = np.frombuffer("".join(f"\x02{w}\x03" for w in words).encode("utf-32-le"), np.uint32)
     marks = joined == 2
@@ -90,79 +107,96 @@ def letter_runs(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     use = letter[np.searchsorted(distinct, joined)]
     joined, owner, marks = joined[use].astype(np.uint64), owner[use], marks[use]
     place = np.arange(len(joined)) - np.flatnonzero(marks)[owner]
-    run, context = np.zeros(len(joined), np.uint64), np.zeros(len(joined), np.uint64)
-    for back in range(ORDER - 1, -1, -1):
-        there = place >= back
-        letter_there = np.where(there, np.roll(joined, back), 0)
-        run = np.where(there, run * np.uint64(BASE) + letter_there + np.uint64(1), run)
-        if back == 1:
-            context = run.copy()
-    real = ~marks
-    return scramble(run[real]), scramble(~context[real]), owner[real]
-
-
-def fit(labelled: DataFrame, label: str = "toxic", per_label: int = 6000, least: int = 4) -> ToxicityModel:
+    run = np.zeros(len(joined), np.uint64)
+    runs = [scramble(run + np.uint64(1))]
+    for back in range(ORDER):
+        run = run + (np.roll(joined, back) + np.uint64(1)) * np.uint64(pow(BASE, back + 1, 1 << 64))
+        runs.append(scramble(run))
+    return runs, place, owner
+
+
+def fit(labelled: DataFrame, label: str = "toxic", per_label: int = 6000) -> ToxicityModel:
     """Fit on rows with ``doc_id``, ``text`` and a 0/1 label.
 
     At most about ``per_label`` texts of each class are used; four fifths give the
-    counts, the others the logistic curve. Letter runs found in fewer than ``least``
-    texts are left to the shared fallback. Rows without text or label teach nothing.
+    counts, the others the logistic curve. Rows without text or label teach nothing.
     With only one class there is nothing to compare: every score is that class's share.
     """
     sample = sample_per_label(labelled.where(F.col("text").isNotNull()), label, per_label)
     sample = sample.select("doc_id", "text", F.col(label).cast("int").alias("toxic"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0).alias("counts"))
-    counts = _letter_counts(sample.where("counts"), least)
-    table = _ratios(counts) if len(counts) else pd.DataFrame({"key": np.zeros(1, np.uint64), "ratio": np.zeros(1)})
-    order = np.argsort(table.key.to_numpy())
-    model = ToxicityModel(table.key.to_numpy()[order], table.ratio.to_numpy()[order], 1.0, 0.0)
-    rest = with_columns_from_text(sample.where("not counts"), lambda: partial(scored, model.differences, model.words()), {"difference": "double"}, ["toxic"]).toPandas()
+    parts = _word_counts(sample.where("counts")).groupBy().applyInPandas(_packed_ratios, "keys binary, ratios binary").toPandas()
+    if len(parts):
+        keys, ratios = np.frombuffer(b"".join(parts["keys"]), np.uint64), np.frombuffer(b"".join(parts["ratios"]), np.float32)
+    else:
+        keys, ratios = np.zeros(1, np.uint64), np.zeros(1, np.float32)
+    del parts
+    table = labelled.sparkSession.sparkContext.broadcast((keys, ratios))
+
+    def differences():
+        model = ToxicityModel(*table.value, 1.0, 0.0)
+        return partial(scored, model.differences, model.words())
+
+    rest = with_columns_from_text(sample.where("not counts"), differences, {"difference": "double"}, ["toxic"]).toPandas()
     slope, offset = fit_logistic(rest.difference.to_numpy(), rest.toxic.to_numpy())
-    return ToxicityModel(model.keys, model.ratios, slope, offset)
+    return ToxicityModel(keys, ratios, slope, offset, table)
 
 
-def _letter_counts(sample: DataFrame, least: int) -> pd.DataFrame:
-    """Texts of each class that hold each letter run, with the run's context."""
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """Texts of each class that hold each word, without its signs."""
+    letters = lambda text: {"".join(filter(str.isalnum, word)) for word in set(text.lower().split())}
 
     def count(frames):
         for frame in frames:
             for toxic, part in frame.groupby("toxic"):
-                runs, contexts = [], []
-                for text in part.text:
-                    words = list(set(text.lower().split()))
-                    if words:
-                        run, context, _ = letter_runs(words)
-                        run, first = np.unique(run, return_index=True)
-                        runs.append(run)
-                        contexts.append(context[first])
-                if runs:
-                    run, first, n = np.unique(np.concatenate(runs), return_index=True, return_counts=True)
-                    context = np.concatenate(contexts)[first]
-                    yield pd.DataFrame({"run": run.view(np.int64), "context": context.view(np.int64), "toxic": n * int(toxic), "ordinary": n * (1 - int(toxic))})
-
-    found = sample.select("text", "toxic").mapInPandas(count, "run long, context long, toxic long, ordinary long")
-    total = found.groupBy("run", "context").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    return total.where(F.col("toxic") + F.col("ordinary") >= least).toPandas()
-
-
-def _ratios(counts: pd.DataFrame) -> pd.DataFrame:
-    """Log-likelihood differences of seen runs, and of contexts for letters not seen after them.
-
-    For class c: P(x|h) = (max(n_c(hx) - D, 0) + D * kinds_c(h) * S(x|h)) / n_c(h), with S
-    the share of x among the continuations of h in both classes together.
+                found = Counter(word for text in part.text for word in letters(text))
+                yield pd.DataFrame({"word": list(found), "n": list(found.values())}).assign(toxic=int(toxic))
+
+    found = sample.select("text", "toxic").mapInPandas(count, "word string, n long, toxic int")
+    return found.groupBy("word").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary"))
+
+
+def _packed_ratios(counts: pd.DataFrame) -> pd.DataFrame:
+    """The table of ``_ratios`` in a few long values. It needs several times the room of the table, so a task makes it."""
+    keys, ratios = _ratios(counts)
+    cuts = range(0, len(keys), 500_000)
+    return pd.DataFrame({"keys": [keys[k : k + 500_000].tobytes() for k in cuts], "ratios": [ratios[k : k + 500_000].astype(np.float32).tobytes() for k in cuts]})
+
+
+def _ratios(counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and log-likelihood differences of seen runs, and of contexts for letters not seen after them.
+
+    For class c: P(x|h) = (max(n_c(hx) - D, 0) + D * kinds_c(h) * S(x|h')) / n_c(h), with h' the context h
+    without its first letter, and S(x|h) = (max(N(hx) - D, 0) + D * kinds(h) * S(x|h')) / N(h), where N(hx)
+    is the number of different letters before hx in both classes together and N(h) its sum over x.
     """
-    by_context = counts.groupby("context")
-    shared = (counts.toxic + counts.ordinary) / (by_context.toxic.transform("sum") + by_context.ordinary.transform("sum"))
-    chance, spare = {}, {}
-    for kind in ("toxic", "ordinary"):
-        n = counts[kind]
-        total = by_context[kind].transform("sum")
-        kinds = (n > 0).groupby(counts.context).transform("sum")
-        spare[kind] = np.where(total > 0, np.minimum(1.0, DISCOUNT * kinds / np.maximum(total, 1)), 1.0)
-        chance[kind] = np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1) + spare[kind] * shared
-    runs = pd.DataFrame({"key": counts.run, "ratio": np.log(chance["toxic"] / chance["ordinary"])})
-    contexts = pd.DataFrame({"key": counts.context, "ratio": np.log(spare["toxic"] / spare["ordinary"])}).drop_duplicates("key")
-    both = pd.concat([runs, contexts]).drop_duplicates("key")
-    return both.assign(key=both.key.to_numpy().view(np.uint64))
+    runs, place, owner = letter_runs(counts.word.tolist())
+    weights = [counts[kind].to_numpy(float)[owner] for kind in ("toxic", "ordinary")]
+    shared = np.full(len(place), 1 / (len(np.unique(runs[1])) + 1))  # S of the run one letter shorter, at each letter
+    keys, ratios = [], []
+    for size in range(1, ORDER + 1):
+        at = np.flatnonzero((place > 0) & (place >= size - 1))
+        if not len(at):
+            break
+        run, first, number = np.unique(runs[size][at], return_index=True, return_inverse=True)
+        context, group = np.unique(runs[size - 1][at[first] - 1], return_inverse=True)
+        fallback = shared[at[first]]
+
+        def smoothed(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            total, kinds = np.bincount(group, n), np.bincount(group, n > 0)
+            spare = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+            return np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)[group] + spare[group] * fallback, spare
+
+        (toxic, toxic_spare), (ordinary, ordinary_spare) = (smoothed(np.bincount(number, w[at])) for w in weights)
+        runs[size - 1] = None
+        keys += [run, ~context]
+        ratios += [np.log(toxic / ordinary), np.log(toxic_spare / ordinary_spare)]
+        if size < ORDER:
+            longer = place[at] >= size
+            _, one = np.unique(runs[size + 1][at[longer]], return_index=True)
+            shared[at] = smoothed(np.bincount(number[longer][one], minlength=len(run)).astype(float))[0][number]
+    keys, ratios = np.concatenate(keys), np.concatenate(ratios)
+    order = np.argsort(keys)
+    return keys[order], ratios[order]
 
 
 def fit_logistic(x: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -185,5 +219,10 @@ def fit_logistic(x: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[flo
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None, name: str = "score") -> DataFrame:
     """Add the chance, 0 to 1, that each text is toxic. Null, empty and blank texts get that of a text without evidence."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_columns_from_text(docs, lambda: partial(scored, shared.value.scores, shared.value.words()), {name: "double"}, keep)
+    table, slope, offset = model.table or docs.sparkSession.sparkContext.broadcast((model.keys, model.ratios)), model.slope, model.offset
+
+    def scores():
+        model = ToxicityModel(*table.value, slope, offset)
+        return partial(scored, model.scores, model.words())
+
+    return with_columns_from_text(docs, scores, {name: "double"}, keep)

@@ -147,6 +147,13 @@ def test_classifiers_separate_planted_classes(spark, docs, module, add, label, t
     assert all(0 <= r.score <= 1 for r in add(docs, module.fit(table.limit(0))).collect())
 
 
+def test_insults_show_behind_new_beginnings(spark, docs):
+    table = spark.createDataFrame([(k, insulting(k), k % 2) for k in range(200)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(table)
+    ratios, _ = model.word_ratios(["vilezz", "ultravilezz", "qvilezz", "xilezz", "ultraban", "ban"])
+    assert min(ratios[:4]) > 2 > 1 > max(ratios[4:])
+
+
 def test_rates_meet_targets(spark, nothing):
     table = spark.createDataFrame([(k, ("eee nnn " if k % 4 else "ooo www ") * 20) for k in range(400)] + [(990, None), (991, "")], "doc_id long, text string")
     labelled = table.where("doc_id < 100").select("doc_id", F.when(F.col("doc_id") % 4 > 0, "e").otherwise("o").alias("domain"))
