@@ -1,10 +1,10 @@
-"""Corpus jobs of ``(spark, tables_dir)`` over the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""Corpus jobs of ``(spark, tables_dir)`` over the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reviewlens.llm import decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, ngram_lm, quality, toxicity, warc
+from reviewlens.llm import decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, ngram_lm, quality, repeated_passages, toxicity, warc, whitening
 from reviewlens.llm.batches import sample_per_label
 
 
@@ -99,3 +99,14 @@ def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     scored = ngram_lm.with_scores(docs, ngram_lm.fit(docs.where(~held_out(7, 2))), ["doc_id"])
     return scored.withColumn("held_out", held_out(7, 2)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened coordinates of every embedding."""
+    return whitening.whiten(read(spark, tables_dir, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that occur again."""
+    cut = repeated_passages.remove_repeated_passages(read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,13 +21,13 @@ INVERSE = pow(BASE, -1, 2**64)
 STEP = 1 << 16
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(BASE, STEP), _powers(INVERSE, STEP)
+_UP, _DOWN = powers(BASE, STEP), powers(INVERSE, STEP)
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -62,7 +62,7 @@ def word_hashes(text: bytes | None, values: np.ndarray = BYTE_VALUES) -> np.ndar
 
 
 def _hash_step(data: np.ndarray, values: np.ndarray) -> np.ndarray:
-    up, down = (_UP, _DOWN) if len(data) <= STEP else (_powers(BASE, len(data)), _powers(INVERSE, len(data)))
+    up, down = (_UP, _DOWN) if len(data) <= STEP else (powers(BASE, len(data)), powers(INVERSE, len(data)))
     starts, ends = word_spans(data)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[: len(data)], out=sums[1:])
