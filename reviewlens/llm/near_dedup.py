@@ -26,6 +26,8 @@ from reviewlens.llm.storage import keep
 HALVES, HALF_SIZE = 8, 2
 #: Shingles that are compared at once in one block.
 BLOCK_SHINGLES = 400_000
+#: Rows of the bit table that finds documents in candidate pairs, 64 bits each: at most about 32 MB in memory.
+BIT_ROWS = 1 << 20
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -58,6 +60,17 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return with_columns_from_text(docs, make, {"shingles": "array<bigint>"}, ["doc_id"])
 
 
+def likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``members``, and few or more others, without a shuffle of texts.
+
+    Each id has a bit in a table of fixed size. With far more members than bits, more other rows come along.
+    """
+    draw = F.xxhash64("doc_id")
+    row, bit = F.pmod(draw, F.lit(BIT_ROWS)), F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(draw, 58).cast("int"))
+    table = members.groupBy(row.alias("_row")).agg(F.bit_or(bit).alias("_bits"))
+    return docs.join(F.broadcast(table), row == F.col("_row")).where(F.col("_bits").bitwiseAND(bit) != 0).drop("_row", "_bits")
+
+
 def bucket_pairs(classes: DataFrame) -> DataFrame:
     """Distinct pairs of a bucket's smallest id (``pivot``) and another member."""
     first = classes.select("doc_id", "halves", F.posexplode(F.slice("halves", 1, HALVES)).alias("i", "u"))
@@ -160,7 +173,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = keep(classes, "classes")
     pairs = keep(bucket_pairs(rows.join(classes.select(F.col("least_id").alias("doc_id")), "doc_id", "left_semi")), "pairs")
     members = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
-    sets = keep(shingle_sets(docs.join(members, "doc_id", "left_semi"), size), "shingle-sets")
+    sets = keep(shingle_sets(likely_members(docs, members), size), "shingle-sets")
 
     pivots = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     common = F.size(F.array_intersect("shingles", "pivot_shingles"))
