@@ -18,7 +18,7 @@ from reviewlens import config as C
 from reviewlens.functions import lexicon as L
 from reviewlens.functions import text as T
 from reviewlens.operators import signals as S
-from reviewlens.operators.rates import _stack, with_rank
+from reviewlens.operators.rates import _stack, pct, with_rank
 
 LexiconLike = L.Lexicon | Mapping[str, Iterable[str]] | None
 
@@ -130,3 +130,38 @@ def hospital_audit_list(flagged: DataFrame, hospital_rates: DataFrame, category:
     triggers = L.matched_keywords(L.lowered_text(C.TEXT_COL), L.DEFAULT.keywords(category))
     return flagged.filter(F.col(C.flag_col(category)) == 1).join(audited, C.HOSPITAL_COL).select(
         C.ID_COL, "hospital_rank", C.HOSPITAL_COL, f"{category}_rate", C.LABEL_COL, C.TEXT_COL, triggers.alias("triggers"))
+
+
+def common_names(reviews: DataFrame, feed: DataFrame, *, hospital_col: str = C.HOSPITAL_COL) -> DataFrame:
+    """Every stored spelling of a hospital's name in either table, with the common name to use instead.
+
+    Spellings are one hospital if they differ only in case and white space. The common name is the spelling
+    with the most rows in both tables, the smallest in code-point order among equals, without surplus white space. Null
+    and blank names are left out. The tables are counted where they lie; only spellings are shuffled.
+    """
+    count = lambda table, mine, other: table.groupBy(F.col(hospital_col).alias("spelling")).agg(F.count("*").alias(mine)).withColumn(other, F.lit(0))
+    rows = count(reviews, "n_reviews", "n_deliveries").unionByName(count(feed, "n_deliveries", "n_reviews"))
+    spellings = rows.groupBy("spelling").agg(F.sum("n_reviews").alias("n_reviews"), F.sum("n_deliveries").alias("n_deliveries"))
+    tidy = lambda c: T.strip_space(F.regexp_replace(c, T.SPACE_PATTERN, " "))
+    spellings = spellings.filter(~T.is_blank("spelling")).withColumn("_hospital", F.lower(tidy("spelling")))
+    most = F.min(F.struct(-(F.col("n_reviews") + F.col("n_deliveries")), "spelling"))["spelling"]
+    names = spellings.groupBy("_hospital").agg(tidy(most).alias(hospital_col))
+    return spellings.join(names, "_hospital").select("spelling", hospital_col, "n_reviews", "n_deliveries")
+
+
+def unexplained_terms(flagged: DataFrame, *, text_col: str = C.TEXT_COL, label_col: str = C.LABEL_COL, min_reviews: int = 2) -> DataFrame:
+    """Words and word pairs of reviews that no keyword flags, with how much more often negative ones hold them.
+
+    Takes one row per review with ``flag_any_concern``. Every term in at least ``min_reviews`` of the unflagged
+    reviews is listed. A review's terms are made distinct in place and counted before the shuffle, so a frequent word
+    travels as one row per task.
+    """
+    rows = flagged.filter(F.col(C.ANY_FLAG) == 0)
+    is_label = lambda k: F.col(label_col) == k
+    n = rows.agg(F.count_if(is_label(0)).alias("negative"), F.count_if(is_label(1)).alias("positive")).first()
+    tokens = rows.select(label_col, T.classifier_terms(text_col).alias("_tokens"))
+    terms = tokens.select(label_col, F.explode(F.array_distinct(T.with_bigrams(F.col("_tokens")))).alias("term"))
+    counts = terms.groupBy("term").agg(F.count_if(is_label(0)).alias("n_negative"), F.count_if(is_label(1)).alias("n_positive"))
+    counts = counts.filter(F.col("n_negative") + F.col("n_positive") >= min_reviews)
+    rates = counts.select("*", *[pct(F.col(f"n_{k}"), F.lit(n[k])).alias(f"{k}_rate") for k in ("negative", "positive")])
+    return rates.withColumn("lift", F.col("negative_rate") - F.col("positive_rate"))

@@ -9,7 +9,8 @@ form one MLlib pipeline that saves and loads as a unit.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,27 +67,52 @@ def train(
     id_col: str,
     text_col: str,
     label_col: str = "label",
+    design: Estimator | None = None,
     **params,
 ) -> PipelineModel:
-    """Fit the pipeline on labelled documents (persisted while fitting)."""
+    """Fit the pipeline on labelled documents (persisted while fitting).
+
+    ``design`` is any unfitted estimator or pipeline to fit in place of the default one. It finds the id, text
+    and label columns and balanced class weights in ``WEIGHT``.
+    """
     train_rows = with_balanced_weights(docs.select(id_col, text_col, F.col(label_col).cast("double").alias(label_col)), label_col)
     train_rows = train_rows.persist()
     try:
-        model = sentiment_pipeline(id_col=id_col, text_col=text_col, label_col=label_col, **params).fit(train_rows)
+        default = lambda: sentiment_pipeline(id_col=id_col, text_col=text_col, label_col=label_col, **params)
+        model = (Pipeline(stages=[design]) if design else default()).fit(train_rows)
     finally:
         train_rows.unpersist()
     return model
 
 
 def score(model: PipelineModel, rows: DataFrame, *, threshold: float = 0.5) -> DataFrame:
-    """Add ``y_prob_positive`` and ``y_pred`` (1 when the probability exceeds the threshold)."""
+    """Add ``y_prob_positive`` and ``y_pred`` (1 when the probability exceeds the threshold).
+
+    A model of another design gives the chance of label 1 as a number, or as the second entry of a vector.
+    """
     keep = [c for c in rows.columns]
-    out = _with_probability(model, rows) if _is_sentiment_model(model) else model.transform(rows)
-    return out.select(*keep, F.col(PROBABILITY).alias("y_prob_positive")).withColumn(
+    if _is_sentiment_model(model):
+        out, chance = _with_probability(model, rows), F.col(PROBABILITY)
+    else:
+        out, name = model.transform(rows), probability_column(model)
+        chance = vector_to_array(F.col(name))[1] if dict(out.dtypes)[name] == "vector" else F.col(name)
+    return out.select(*keep, chance.alias("y_prob_positive")).withColumn(
         "y_pred", (F.col("y_prob_positive") > threshold).cast("int")
     )
 
 
+def probability_column(model: PipelineModel) -> str:
+    """The column in which a fitted pipeline's last stage that has one gives its probabilities."""
+    stages = list(model.stages)
+    while stages:
+        stage = stages.pop()
+        if isinstance(stage, PipelineModel):
+            stages += stage.stages
+        elif stage.hasParam("probabilityCol"):
+            return stage.getOrDefault("probabilityCol")
+    raise ValueError("no stage of the model gives probabilities")
+
+
 def _is_sentiment_model(model: PipelineModel) -> bool:
     stages = model.stages
     return len(stages) == 2 and isinstance(stages[0], SublinearTfidfModel) and isinstance(stages[1], WeightedLogisticModel)

@@ -16,9 +16,11 @@ exact and no task holds more than one bucket.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens import config as C
 from reviewlens.operators.ordering import in_ranges
 
 MODEL = "model_name"
@@ -327,3 +329,41 @@ def score_drift(
         F.count_if(flipped).alias("n_flipped"),
     )
     return out.withColumn("flip_rate", F.lit(100.0) * F.col("n_flipped") / F.col("n_reviews"))
+
+
+def with_intervals(scored: DataFrame, threshold: float = 0.5, *, id_col: str = C.ID_COL, draws: int = 40_000, seed: int = 7) -> DataFrame:
+    """Accuracy and F1 of each model, and their differences between models, with 95% bootstrap intervals.
+
+    Accuracy and F1 depend only on how many reviews have which labels and predictions. So the reviews are counted
+    once by these, and drawing the counts from a multinomial distribution is the same as drawing that many reviews
+    with replacement. The driver sees at most 16 counts for each pair of models. Copies of a row count once.
+    """
+    rows = with_predictions(scored, threshold).groupBy(id_col, MODEL).agg(F.max(F.struct(LABEL, PRED)).alias("cell"))
+    held = rows.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct(MODEL, "cell"))).alias("held"))
+    none = F.struct(F.lit("none").alias(MODEL), F.lit(None).cast(rows.schema["cell"].dataType).alias("cell"))
+    pairs = F.transform("held", lambda m, k: F.transform(
+        F.concat(F.array(none), F.slice("held", F.lit(1), k)), lambda other: F.struct(m.alias("model"), other.alias("other"))))
+    counts = held.select(F.explode(F.flatten(pairs)).alias("p")).groupBy(
+        F.col(f"p.model.{MODEL}").alias("model"), F.col(f"p.other.{MODEL}").alias("other"), F.col("p.model.cell").alias("cell"), F.col("p.other.cell").alias("other_cell")).count()
+    groups: dict[tuple[str, str], list] = {}
+    for r in counts.orderBy("model", "other", "cell", "other_cell").collect():
+        groups.setdefault((r["model"], r["other"]), []).append((r["cell"], r["other_cell"], r["count"]))
+    out = []
+    for (model, other), cells in groups.items():
+        n = np.array([c for _, _, c in cells])
+        drawn = np.vstack([n, np.random.default_rng(seed).multinomial(n.sum(), n / n.sum(), draws)])
+        values = _metrics_of(drawn, [c for c, _, _ in cells])
+        if other != "none":
+            values = values - _metrics_of(drawn, [c for _, c, _ in cells])
+        for metric, value in zip(("accuracy", "f1"), values):
+            low, high = np.quantile(value[1:], [0.025, 0.975])
+            out.append((model, other, metric, int(n.sum()), float(value[0]), float(low), float(high)))
+    return scored.sparkSession.createDataFrame(out, f"{MODEL} string, compared_with string, metric string, n long, value double, low double, high double")
+
+
+def _metrics_of(counts: np.ndarray, cells: list) -> np.ndarray:
+    """Accuracy and F1 of class 1 for each row of counts by (label, prediction); 0 where a ratio has no denominator."""
+    label, predicted = np.array([c[0] for c in cells]), np.array([c[1] for c in cells])
+    right, hit = counts @ (label == predicted), counts @ (label * predicted)
+    either = counts @ (label + predicted)
+    return np.array([right / counts.sum(axis=1), 2 * hit / np.maximum(either, 1)])

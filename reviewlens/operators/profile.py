@@ -181,3 +181,37 @@ def feed_profile(feed: DataFrame, *, late_after: str = "1 hour", very_late_after
         F.sum("late").cast("long").alias("late_deliveries"),
         F.sum("very_late").cast("long").alias("very_late_deliveries"),
     )
+
+
+#: Size of a quantile sketch; ranks are then off by about 0.2% at most.
+SKETCH_SIZE = 2000
+SHARES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90, "p99": 0.99}
+
+
+def length_summaries(reviews: DataFrame, *, hospital_col: str = C.HOSPITAL_COL, text_col: str = C.TEXT_COL) -> DataFrame:
+    """Per hospital and measure: count, extremes and a quantile sketch of review lengths.
+
+    Summaries of other reviews can be merged in, so a hot hospital is summed up in each task and old reviews aren't needed again.
+    """
+    measures = F.array(*[F.struct(F.lit(name).alias("measure"), size(text_col).cast("long").alias("length"))
+                         for name, size in (("char_len", T.char_len), ("word_count", T.word_count))])
+    rows = reviews.filter(F.col(hospital_col).isNotNull()).select(hospital_col, F.inline(measures))
+    return rows.groupBy(hospital_col, "measure").agg(
+        F.count("*").alias("n"), F.min("length").alias("shortest"), F.max("length").alias("longest"),
+        F.kll_sketch_agg_bigint("length", SKETCH_SIZE).alias("sketch"))
+
+
+def merged_summaries(summaries: DataFrame, *, hospital_col: str = C.HOSPITAL_COL) -> DataFrame:
+    """One summary for each hospital and measure from several."""
+    return summaries.groupBy(hospital_col, "measure").agg(
+        F.sum("n").alias("n"), F.min("shortest").alias("shortest"), F.max("longest").alias("longest"),
+        F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+
+
+def summary_quantiles(summaries: DataFrame, *, hospital_col: str = C.HOSPITAL_COL) -> DataFrame:
+    """The lengths below which given shares of each hospital's reviews lie, each off by at most 1% of its reviews."""
+    found = F.kll_sketch_get_quantile_bigint("sketch", F.array(*map(F.lit, SHARES.values())))
+    rows = summaries.withColumn("_found", found)
+    return rows.select(
+        hospital_col, "measure", "n", F.col("shortest").cast("int").alias("shortest"),
+        *[F.col("_found")[k].cast("int").alias(name) for k, name in enumerate(SHARES)], F.col("longest").cast("int").alias("longest"))

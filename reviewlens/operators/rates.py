@@ -436,3 +436,26 @@ def coverage_by_script(flagged: DataFrame, *, text_col: str = C.TEXT_COL, label_
     rows = [[F.lit(s), c(s, "n"), pct(c(s, "found"), c(s, "n")), c(s, "negative"), c(s, "unexplained"), pct(c(s, "unexplained"), c(s, "negative"))]
             for s in groups]
     return _stack(marked.agg(*aggs), rows, ["script", "n_reviews", "flagged_rate", "n_negative", "n_unexplained", "unexplained_rate"])
+
+
+def flag_counts(flagged: DataFrame, *, hospital_col: str = C.HOSPITAL_COL, lexicon: LexiconLike = None) -> DataFrame:
+    """Reviews and flagged reviews per hospital and category: sums that later ones can be added to."""
+    flags = [C.flag_col(c) for c in L.resolve(lexicon).names]
+    return flagged.filter(F.col(hospital_col).isNotNull()).groupBy(hospital_col).agg(
+        F.count("*").alias("total_reviews"), *[F.sum(f).cast("long").alias(f) for f in flags])
+
+
+def merged_counts(before: DataFrame | None, new: DataFrame, *, hospital_col: str = C.HOSPITAL_COL) -> DataFrame:
+    """Stored counts with new ones added; ``n_new`` has the new reviews and ``last_rank`` stays as stored."""
+    new = new.withColumn("n_new", F.col("total_reviews")).withColumn("last_rank", F.lit(None).cast("int"))
+    rows = new if before is None else new.unionByName(before.withColumn("n_new", F.lit(0).cast("long")))
+    sums = [F.sum(c).alias(c) for c in new.columns if c not in (hospital_col, "last_rank")]
+    return rows.groupBy(hospital_col).agg(*sums, F.max("last_rank").alias("last_rank"))
+
+
+def rates_from_counts(counts: DataFrame, *, hospital_col: str = C.HOSPITAL_COL, min_reviews: int = 5, lexicon: LexiconLike = None) -> DataFrame:
+    """The report of :func:`concern_by_hospital` from the sums of :func:`flag_counts`."""
+    names = L.resolve(lexicon).names
+    rates = [pct(F.col(C.flag_col(c)), F.col("total_reviews")).alias(f"{c}_rate") for c in names]
+    rows = counts.filter(F.col("total_reviews") >= min_reviews).select(hospital_col, *rates, "total_reviews")
+    return ranked(rows, [F.col(f"{names[0]}_rate").desc(), F.col(hospital_col).asc()])

@@ -107,6 +107,19 @@ def mismatch_cases(flagged: DataFrame, *, label_col: str = C.LABEL_COL) -> DataF
     return flagged.withColumn("mismatch_type", mismatch_type(label_col)).filter(F.col("mismatch_type").isNotNull())
 
 
+def correct_labels(flagged: DataFrame, checked: DataFrame, *, id_col: str = C.ID_COL, label_col: str = C.LABEL_COL) -> DataFrame:
+    """The flagged reviews with human-checked labels in place of their own.
+
+    ``checked`` has one label per id; ids that the reviews lack are ignored. ``label_before`` keeps the label from
+    before any correction, so correcting twice changes nothing.
+    """
+    first = F.col("label_before") if "label_before" in flagged.columns else F.col(label_col)
+    rows = flagged.withColumn("label_before", first)
+    new = checked.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_checked"))
+    joined = rows.join(new, F.col(id_col) == F.col("_id"), "left")
+    return joined.withColumn(label_col, F.coalesce("_checked", label_col)).drop("_id", "_checked")
+
+
 def lexicon_predict(flagged: DataFrame, *, any_col: str = C.ANY_FLAG, target: str = "y_pred") -> DataFrame:
     """Keyword rule: predict positive (1) exactly when nothing is flagged."""
     return flagged.withColumn(target, (F.col(any_col) == 0).cast("int"))

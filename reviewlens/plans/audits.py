@@ -8,7 +8,8 @@ from reviewlens.config import DEFAULT_LEXICON
 from reviewlens.operators import audit, rates, signals
 from reviewlens.plans import tables as TB
 from reviewlens.plans.concerns import CONCERN_BY_HOSPITAL_SQL
-from reviewlens.plans.tables import FLAGGED_REVIEWS_SQL, VALIDATED_REVIEWS_SQL, _sql_str
+from reviewlens.plans.reviews import build_flagged_stage
+from reviewlens.plans.tables import _WS, FLAGGED_REVIEWS_SQL, VALIDATED_REVIEWS_SQL, _sql_str, sql_trim
 
 
 def hospital_audit_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +39,16 @@ def audit_lexicon_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.lexicon_changes(TB.validated_reviews(spark, tables_dir), lexicons)
 
 
+def unify_hospital_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One common name for every spelling of a hospital in the scraped reviews and the live feed."""
+    return audit.common_names(TB.read_table(spark, tables_dir, TB.HOSPITAL_REVIEWS), TB.read_table(spark, tables_dir, TB.REVIEW_FEED))
+
+
+def find_lexicon_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and word pairs that mark negative reviews no keyword explains."""
+    return audit.unexplained_terms(build_flagged_stage(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _MISTREATMENT = ", ".join(_sql_str(k) for k in DEFAULT_LEXICON["mistreatment"])
@@ -92,3 +103,25 @@ WITH names AS (SELECT DISTINCT lexicon_name FROM concern_lexicons),
 SELECT lexicon_name, category, review_id, side, keywords FROM hits
 QUALIFY count(*) OVER (PARTITION BY lexicon_name, category, review_id) = 1
 """
+
+UNIFY_HOSPITAL_NAMES_SQL = f"""
+WITH s AS (SELECT hospital_name AS spelling, CAST(sum(r) AS BIGINT) AS n_reviews, CAST(sum(1 - r) AS BIGINT) AS n_deliveries,
+                  {sql_trim(f"regexp_replace(hospital_name, '[{_WS}]+', ' ', 'g')")} AS tidy
+           FROM (SELECT hospital_name, 1 AS r FROM hospital_reviews UNION ALL SELECT hospital_name, 0 FROM review_feed)
+           WHERE hospital_name IS NOT NULL GROUP BY hospital_name)
+SELECT spelling, first_value(tidy) OVER (PARTITION BY lower(tidy) ORDER BY n_reviews + n_deliveries DESC, spelling) AS hospital_name,
+       n_reviews, n_deliveries
+FROM s WHERE tidy <> ''
+"""
+
+FIND_LEXICON_GAPS_SQL = f"""
+WITH r AS (SELECT review_id, label, regexp_extract_all(lower(review_text), '[\\p{{L}}\\p{{N}}_]{{2,}}') AS w
+           FROM ({FLAGGED_REVIEWS_SQL}) WHERE flag_any_concern = 0),
+     t AS (SELECT DISTINCT review_id, label, unnest(w || list_transform(range(1, greatest(len(w), 1)), lambda i: w[i] || ' ' || w[i + 1])) AS term FROM r),
+     n AS (SELECT nullif(count(*) FILTER (WHERE label = 0), 0) AS neg, nullif(count(*) FILTER (WHERE label = 1), 0) AS pos FROM r),
+     c AS (SELECT term, count(*) FILTER (WHERE label = 0) AS n_negative, count(*) FILTER (WHERE label = 1) AS n_positive
+           FROM t GROUP BY term HAVING count(*) > 1)
+SELECT term, n_negative, n_positive, 100.0 * n_negative / neg AS negative_rate, 100.0 * n_positive / pos AS positive_rate,
+       100.0 * n_negative / neg - 100.0 * n_positive / pos AS lift
+FROM c, n
+"""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens import config as C
 from reviewlens import session
-from reviewlens.operators import audit, rates, signals
+from reviewlens.operators import audit, profile, rates, signals
 from reviewlens.plans import reviews as R
 from reviewlens.plans import tables as TB
 from reviewlens.config import DEFAULT_LEXICON as _LEX
@@ -118,6 +119,53 @@ def concern_report(spark: SparkSession, tables_dir: str, *, output: str | None =
     return spark.read.parquet(f"{path}/summary")
 
 
+def update_hospital_rates(spark: SparkSession, scraped: DataFrame, rates_dir: str, *, min_reviews: int = 5) -> DataFrame:
+    """Take newly scraped raw reviews into the hospital counts stored at ``rates_dir`` and report the new rates.
+
+    Stored are counts per hospital and the ids counted so far, a part for each scrape, so no earlier review is read
+    again. A review that was counted before counts once. Returns the rates per hospital with ``n_new``, its reviews first
+    counted now, and ``previous_rank``, its rank in the report before.
+    """
+    folder = session.current_version(spark, rates_dir)
+    stage = TB.with_flags(scraped).select(C.ID_COL, C.HOSPITAL_COL, *map(C.flag_col, _LEX))
+    before = folder and spark.read.parquet(f"{folder}/counts")
+    parts = [r.path for r in spark.read.parquet(f"{folder}/parts").collect()] if folder else []
+    if parts:
+        stage = stage.join(spark.read.parquet(*parts), C.ID_COL, "left_anti")
+
+    def write(path: str) -> None:
+        stage.write.parquet(f"{path}/new")
+        new = rates.flag_counts(spark.read.parquet(f"{path}/new"))
+        rates.merged_counts(before, new).write.parquet(f"{path}/merged")
+        merged = spark.read.parquet(f"{path}/merged")
+        report = rates.rates_from_counts(merged, min_reviews=min_reviews).select(C.HOSPITAL_COL, F.col("rank").alias("last_rank"))
+        merged.drop("last_rank").join(report, C.HOSPITAL_COL, "left").write.parquet(f"{path}/counts")
+        spark.read.parquet(f"{path}/new").select(C.ID_COL).write.parquet(f"{path}/ids")
+        spark.createDataFrame([(p,) for p in [*parts, f"{path}/ids"]], "path string").coalesce(1).write.parquet(f"{path}/parts")
+
+    stored = spark.read.parquet(f"{session.store_version(spark, rates_dir, write)}/merged")
+    extra = stored.select(C.HOSPITAL_COL, "n_new", F.col("last_rank").alias("previous_rank"))
+    return rates.rates_from_counts(stored, min_reviews=min_reviews).join(extra, C.HOSPITAL_COL)
+
+
+def length_quantiles_by_hospital(spark: SparkSession, tables_dir: str, *, summary_dir: str | None = None) -> DataFrame:
+    """How long the reviews of each hospital are, from summaries to which later reviews can be added."""
+    path = summary_dir or session.run_path(spark, "length_summaries")
+    reviews = TB.validated_reviews(spark, tables_dir).select(C.ID_COL, C.HOSPITAL_COL, C.TEXT_COL)
+    return add_to_length_summaries(spark, reviews, path)
+
+
+def add_to_length_summaries(spark: SparkSession, reviews: DataFrame, summary_dir: str) -> DataFrame:
+    """Add new reviews to the summaries stored at ``summary_dir`` and return the quantiles; no earlier review is read.
+
+    Reviews that the summaries hold already would count twice.
+    """
+    folder = session.current_version(spark, summary_dir)
+    new = profile.length_summaries(reviews)
+    merged = profile.merged_summaries(spark.read.parquet(folder).unionByName(new)) if folder else new
+    return profile.summary_quantiles(spark.read.parquet(session.store_version(spark, summary_dir, lambda p: merged.write.parquet(p))))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _CATS = list(_LEX)

@@ -23,6 +23,11 @@ def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.binary_metrics(_scores(spark, tables_dir))
 
 
+def compare_models_with_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and F1 of each model and their differences, with 95% intervals."""
+    return E.with_intervals(_scores(spark, tables_dir))
+
+
 def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support-weighted F1 over both classes per model."""
     return E.weighted_f1(E.with_predictions(_scores(spark, tables_dir)))

@@ -1,4 +1,4 @@
-"""The live-feed jobs over the ``review_feed`` table: triage and the daily backlog."""
+"""The live-feed jobs over the ``review_feed`` table: triage, the daily backlog, model scores and hourly concern rates."""
 
 from __future__ import annotations
 
@@ -7,26 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens import session
 from reviewlens.config import DEFAULT_LEXICON
 from reviewlens.plans import tables as TB
-from reviewlens.plans.tables import _WS, _sql_str
-from reviewlens.streaming import backlog, triage
+from reviewlens.plans.tables import _WS, _sql_str, sql_flags
+from reviewlens.plans import models
+from reviewlens.streaming import backlog, deliveries, triage
 
 
-def _run_triage(spark: SparkSession, tables_dir: str, run: str) -> None:
-    """Stream ``review_feed`` through the triage until everything available is processed.
+def _feed_source(tables_dir: str) -> tuple[str, dict[str, str]]:
+    """The ``review_feed`` table as a stream's file source: a pattern and its options.
 
-    The table is streamed as a file source (the folder holding it is the
-    base path, and the table's file or folder is matched by name).
+    The folder holding the table is the base path, and the table's file or folder is matched by name.
     """
     source = TB.table_path(tables_dir, TB.REVIEW_FEED)
     base = tables_dir.rstrip("/")
     name = source[len(base) + 1:]
-    pattern = f"{base}/{name[:-1]}[{name[-1]}]"
+    return f"{base}/{name[:-1]}[{name[-1]}]", {"basePath": base}
+
+
+def _run_triage(spark: SparkSession, tables_dir: str, run: str) -> None:
+    """Stream ``review_feed`` through the triage until everything available is processed."""
+    pattern, options = _feed_source(tables_dir)
     query = triage.start_triage(
         spark,
         pattern,
         f"{run}/output",
         f"{run}/checkpoint",
-        source_options={"basePath": base},
+        source_options=options,
     )
     query.awaitTermination()
 
@@ -51,6 +56,30 @@ def triage_backlog_by_hospital(spark: SparkSession, tables_dir: str, *, output:
     return backlog.daily_backlog(triage_review_stream(spark, tables_dir, output=output))
 
 
+def score_feed_stream(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
+    """Score every review of the live feed as it comes with the saved sentiment model, and mark where keywords disagree.
+
+    A later call with the same ``output`` goes on where the last one stopped.
+    """
+    run = output or session.run_path(spark, "feed_scores")
+    model = models.full_model(spark, tables_dir)
+    score = lambda rows: rows.join(models.score_with(model, rows.select("feed_id", "review_text"), "feed_id"), "feed_id")
+    feed = deliveries.read_feed(spark, *_feed_source(tables_dir))
+    deliveries.start_scoring(feed, score, f"{run}/output", f"{run}/checkpoint").awaitTermination()
+    return deliveries.read_scores(spark, f"{run}/output")
+
+
+def live_concern_rates(spark: SparkSession, tables_dir: str, *, output: str | None = None, max_delay: str = "3 days") -> DataFrame:
+    """Concern rates per hospital and hour of posting, kept up to date from the live feed.
+
+    A later call with the same ``output`` goes on where the last one stopped.
+    """
+    run = output or session.run_path(spark, "live_rates")
+    feed = deliveries.read_feed(spark, *_feed_source(tables_dir))
+    deliveries.start_rates(feed, f"{run}/output", f"{run}/checkpoint", max_delay=max_delay).awaitTermination()
+    return deliveries.read_rates(spark, f"{run}/output")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _triggers(cat: str) -> str:
@@ -77,3 +106,20 @@ SELECT hospital_name, CAST(received_at AS DATE) AS day, count(*) AS reviews,
 FROM ({TRIAGE_REVIEW_STREAM_SQL})
 GROUP BY hospital_name, CAST(received_at AS DATE)
 """
+
+_FIRST_DELIVERIES_SQL = f"""
+SELECT *, {sql_flags()} FROM review_feed
+WHERE review_text IS NOT NULL AND regexp_replace(review_text, '[{_WS}]+', '', 'g') <> ''
+QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY received_at, review_text, hospital_name NULLS LAST, posted_at NULLS LAST) = 1
+"""
+
+_HOURLY_RATES = ", ".join(
+    f"100.0 * count(*) FILTER (WHERE NOT late AND {flag} = 1) / nullif(count(*) FILTER (WHERE NOT late), 0) AS {name}_rate"
+    for name, flag in [*((c, f"flag_{c}") for c in DEFAULT_LEXICON), ("any_concern", "flag_any_concern")])
+
+LIVE_CONCERN_RATES_SQL = f"""
+SELECT date_trunc('hour', coalesce(posted_at, received_at)) AS hour_start, hospital_name,
+       count(*) FILTER (WHERE NOT late) AS n_reviews, count(*) FILTER (WHERE late) AS n_too_late, {_HOURLY_RATES}
+FROM (SELECT *, coalesce(received_at > posted_at + INTERVAL 3 DAY, false) AS late FROM ({_FIRST_DELIVERIES_SQL}))
+WHERE hospital_name IS NOT NULL GROUP BY ALL
+"""

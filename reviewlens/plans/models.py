@@ -10,16 +10,16 @@ instead of training again.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import config as C
 from reviewlens import session
-from reviewlens.operators import classify, evaluate, features, signals
+from reviewlens.operators import classify, evaluate, features, naive_bayes, signals
 from reviewlens.operators.rates import pct
 from reviewlens.plans import tables as TB
-from reviewlens.plans.tables import EXPORT_STAGE_SQL as _EX
+from reviewlens.plans.tables import EXPORT_STAGE_SQL as _EX, VALIDATED_REVIEWS_SQL as _V, _WS
 
 EXPORT_ID = "export_row"
 
@@ -180,10 +180,10 @@ def score_new_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every validated scraped review with the held-out model that was saved last."""
     model, _ = held_out_model(spark, tables_dir)
     v = TB.validated_reviews(spark, tables_dir).select(C.ID_COL, C.TEXT_COL)
-    return _score_with(model, v, C.ID_COL)
+    return score_with(model, v, C.ID_COL)
 
 
-def _score_with(model: PipelineModel, rows: DataFrame, id_col: str) -> DataFrame:
+def score_with(model: PipelineModel, rows: DataFrame, id_col: str) -> DataFrame:
     """Score rows keyed by ``id_col`` with a model whose vectoriser expects the export id."""
     stage = model.stages[0]
     trained_id = stage.getOrDefault(stage.idCol)
@@ -194,6 +194,28 @@ def _score_with(model: PipelineModel, rows: DataFrame, id_col: str) -> DataFrame
     return out.select(id_col, "y_pred", "y_prob_positive")
 
 
+def train_own_model(spark: SparkSession, tables_dir: str, *, design: Estimator | None = None, model_dir: str | None = None) -> DataFrame:
+    """Train the caller's model design on the labelled export, make it the saved model, and score all reviews with it.
+
+    ``design`` is any ``pyspark.ml`` estimator or pipeline (default: naive Bayes on word counts). A new
+    ``model_dir`` first gets the default model, so that it never lacks one; the caller's then replaces it, and
+    scoring loads what was saved last.
+    """
+    path = model_dir or session.run_path(spark, "own_model")
+    if session.current_version(spark, path) is None:
+        session.store_version(spark, path, lambda p: classify.save(full_model(spark, tables_dir), p))
+    model = classify.train(labelled(spark, tables_dir), id_col=EXPORT_ID, text_col=C.TEXT_COL, design=design or naive_bayes.WordNaiveBayes())
+    session.store_version(spark, path, lambda p: classify.save(model, p))
+    return score_with_saved_model(spark, tables_dir, path)
+
+
+def score_with_saved_model(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """Every validated review scored by the model saved last in ``model_dir``, whatever its design."""
+    model = classify.load(session.current_version(spark, model_dir))
+    v = TB.validated_reviews(spark, tables_dir).select(F.col(C.ID_COL).alias(EXPORT_ID), C.TEXT_COL)
+    return classify.score(model, v).select(F.col(EXPORT_ID).alias(C.ID_COL), "y_pred", "y_prob_positive")
+
+
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the full model, one row per term plus the intercept."""
     return classify.coefficients(full_model(spark, tables_dir))
@@ -202,7 +224,7 @@ def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every validated review scored by the full model."""
     v = TB.validated_reviews(spark, tables_dir).select(C.ID_COL, C.TEXT_COL)
-    return _score_with(full_model(spark, tables_dir), v, C.ID_COL)
+    return score_with(full_model(spark, tables_dir), v, C.ID_COL)
 
 
 def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,3 +283,18 @@ WITH raw AS (SELECT dt.export_row, dt.term, (1.0 + ln(dt.c)) * v.idf AS r
              FROM ({_DOC_TERMS}) dt JOIN ({NGRAM_VOCABULARY_SQL}) v USING (term))
 SELECT export_row, term, r / sqrt(sum(r * r) OVER (PARTITION BY export_row)) AS weight FROM raw
 """
+
+TRAIN_OWN_MODEL_SQL = f"""
+WITH d AS (SELECT export_row, sentiment_label AS label, regexp_extract_all(lower(review_text), '[^{_WS}]+') AS words
+           FROM ({_EX}) WHERE sentiment_label IN (0, 1)),
+     w AS (SELECT word, count(*) FILTER (WHERE label = 0) AS c0, count(*) FILTER (WHERE label = 1) AS c1
+           FROM (SELECT label, unnest(words) AS word FROM d) GROUP BY word),
+     t AS (SELECT count(*) AS size, sum(c0) AS t0, sum(c1) AS t1 FROM w),
+     n AS (SELECT ln((1 + count(*) FILTER (WHERE label = 1)) / (1 + count(*) FILTER (WHERE label = 0))) AS prior FROM d),
+     s AS (SELECT review_id, sum(ln((1 + c1) / (size + t1)) - ln((1 + c0) / (size + t0))) AS odds
+           FROM (SELECT review_id, unnest(regexp_extract_all(lower(review_text), '[^{_WS}]+')) AS word FROM ({_V})) JOIN w USING (word), t
+           GROUP BY review_id)
+SELECT review_id, CAST(1 / (1 + exp(-(prior + coalesce(odds, 0)))) > 0.5 AS INTEGER) AS y_pred,
+       1 / (1 + exp(-(prior + coalesce(odds, 0)))) AS y_prob_positive
+FROM ({_V}) LEFT JOIN s USING (review_id), n
+"""

@@ -108,6 +108,21 @@ def add_scrape(spark: SparkSession, scraped: DataFrame, stage_dir: str) -> DataF
     return counts.select((F.col("n_total") - known).alias("n_new"), "n_total", "n_flagged", "n_type_a", "n_type_b")
 
 
+def apply_label_corrections(spark: SparkSession, checked: DataFrame, stage_dir: str) -> DataFrame:
+    """Put human-checked labels into the flagged stage stored at ``stage_dir``; later runs read the corrected stage.
+
+    ``checked`` has a ``review_id`` and a ``label``, one row per review. Returns each review's label before and now,
+    and the mismatch type that the label now gives.
+    """
+    stage = TB.read_stage(spark, stage_dir)
+    if stage is None:
+        raise FileNotFoundError(f"no flagged stage is stored at {stage_dir}")
+    corrected = signals.correct_labels(stage, checked)
+    session.store_version(spark, stage_dir, lambda p: corrected.write.parquet(p))
+    kind = F.coalesce(signals.mismatch_type(), F.lit(C.CONSISTENT)).alias("mismatch_type")
+    return TB.read_stage(spark, stage_dir).select(C.ID_COL, "label_before", C.LABEL_COL, C.ANY_FLAG, kind)
+
+
 def derive_flagged(spark: SparkSession, tables_dir: str, lexicon: L.Lexicon | None = None) -> DataFrame:
     return TB.flagged_reviews(spark, tables_dir, lexicon).select(*FLAGGED_COLUMNS)
 

@@ -208,3 +208,33 @@ def test_topics_share_one_model(spark, small):
     assert fitted == {t: [r["term"] for r in terms if r["topic"] == t] for t in fitted}
     per_topic = {r["topic"]: r["n_reviews"] for r in topics.topic_distribution(spark, small).collect()}
     assert sum(per_topic.values()) == topics.dominant_topic(spark, small).count()
+
+
+def test_own_designs_are_trained_saved_and_used(spark, small, tmp_path):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import HashingTF, Tokenizer
+
+    from reviewlens.plans import models
+
+    design = Pipeline(stages=[Tokenizer(inputCol="review_text", outputCol="words"), HashingTF(inputCol="words", outputCol="features"), NaiveBayes()])
+    path = str(tmp_path / "model")
+    first = models.train_own_model(spark, small, design=design, model_dir=path)
+    assert first.count() == models.score_reviews(spark, small).count()
+    assert first.filter("y_prob_positive between 0 and 1 and y_pred = cast(y_prob_positive > 0.5 as int)").count() == first.count()
+    second = models.train_own_model(spark, small, model_dir=path)
+    later = models.score_with_saved_model(spark, small, path)
+    assert second.exceptAll(later).isEmpty() and not first.exceptAll(later).isEmpty()
+
+
+def test_naive_bayes_counts_words(spark, tmp_path):
+    from reviewlens.operators.naive_bayes import WordNaiveBayes, WordNaiveBayesModel
+
+    docs = spark.createDataFrame([("good good care", 1), ("bad care", 0), (None, 1)], "review_text string, label int")
+    model = WordNaiveBayes().fit(docs)
+    model.save(str(tmp_path / "words"))
+    rows = spark.createDataFrame([(1, "GOOD good"), (2, "unknown"), (3, None), (4, "bad")], "id int, review_text string")
+    got = {r.id: r.prob_positive for r in WordNaiveBayesModel.load(str(tmp_path / "words")).transform(rows).collect()}
+    prior, good, bad = math.log(3 / 2), math.log((3 / 6) / (1 / 5)), math.log((1 / 6) / (2 / 5))
+    chance = lambda odds: pytest.approx(1 / (1 + math.exp(-odds)), abs=1e-12)
+    assert got == {1: chance(prior + 2 * good), 2: chance(prior), 3: chance(prior), 4: chance(prior + bad)}

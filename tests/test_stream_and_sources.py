@@ -12,7 +12,7 @@ import pytest
 
 from reviewlens.operators import prepare, profile
 from reviewlens.sources import files
-from reviewlens.streaming import backlog, triage
+from reviewlens.streaming import backlog, deliveries, triage
 
 T0 = dt.datetime(2024, 7, 1, 9, 0)
 
@@ -185,3 +185,35 @@ def test_earlier_delivery_in_a_later_batch_wins(spark, tmp_path):
     batch = triage.triage_batch(_feed(spark, sum(deliveries, [])))
     assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
     assert {r["feed_id"]: r["received_at"] for r in streamed.collect()} == {1: T0, 2: T0}
+
+
+DELIVERIES = [
+    [(1, T0 + dt.timedelta(hours=2), T0, "app", "H", "We waited hours"), (2, T0, None, "maps", "H", " \t"), (3, T0, T0, "app", None, "Rude staff")],
+    [(1, T0 + dt.timedelta(hours=1), T0, "app", "K", "Fine"), (4, T0 + dt.timedelta(days=4), T0, "app", "H", "Late words"), (5, T0, None, "app", "H", "b")],
+    [(1, T0 + dt.timedelta(hours=1), T0, "app", "K", "Zebra"), (5, T0, None, "app", "H", "a long wait"), (5, T0, None, "app", "K", "a long wait")],
+]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_hourly_rates_do_not_depend_on_batches(spark, tmp_path, order):
+    src, out, ck = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "ck")
+    for k in order:
+        _feed(spark, DELIVERIES[k]).coalesce(1).write.parquet(str(src / f"part{k}"))
+        for _ in range(2):  # the second run starts again and finds nothing new
+            deliveries.start_rates(deliveries.read_feed(spark, str(src / "*")), out, ck).awaitTermination()
+    got = sorted((r.hour_start, r.hospital_name, r.n_reviews, r.n_too_late, r.delays_wait_rate) for r in deliveries.read_rates(spark, out).collect())
+    assert got == [(T0, "H", 1, 1, 100.0), (T0, "K", 1, 0, 0.0)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_feed_scores_do_not_depend_on_batches(spark, tmp_path, order):
+    from pyspark.sql import functions as F
+
+    score = lambda rows: rows.withColumn("y_prob_positive", F.length("review_text") / 100.0).withColumn("y_pred", F.lit(1))
+    src, out, ck = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "ck")
+    for k in order:
+        _feed(spark, DELIVERIES[k]).coalesce(1).write.parquet(str(src / f"part{k}"))
+        deliveries.start_scoring(deliveries.read_feed(spark, str(src / "*")), score, out, ck).awaitTermination()
+    got = {r.feed_id: (r.hospital_name, r.y_prob_positive, r.flag_any_concern, r.mismatch_type) for r in deliveries.read_scores(spark, out).collect()}
+    kind = "A: positive_label+concern_flags"
+    assert got == {1: ("K", 0.04, 0, None), 3: (None, 0.1, 1, kind), 4: ("H", 0.1, 1, kind), 5: ("H", 0.11, 1, kind)}
