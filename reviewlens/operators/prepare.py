@@ -108,7 +108,10 @@ def dedupe_by_id(df: DataFrame, id_col: str = C.ID_COL) -> DataFrame:
 
     A table without the id column stays as it is, and so do rows without an id.
     """
-    return df.distinct() if id_col in df.columns else df
+    if id_col not in df.columns:
+        return df
+    own = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
+    return df.withColumn("__own", own).distinct().drop("__own")
 
 
 def dedupe_content(

@@ -14,23 +14,23 @@ from reviewlens.plans.tables import _WS, FLAGGED_REVIEWS_SQL, VALIDATED_REVIEWS_
 
 def hospital_audit_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All reviews that report mistreatment at the quarter of hospitals with the highest rates."""
-    flagged = TB.flagged_reviews(spark, tables_dir)
+    flagged = build_flagged_stage(spark, tables_dir)
     return audit.hospital_audit_list(flagged, rates.concern_by_hospital(flagged))
 
 
 def rank_hospitals_by_any_concern(spark: SparkSession, tables_dir: str, min_reviews: int = 5) -> DataFrame:
     """Hospitals by the share of reviews with any concern, with a 95% interval."""
-    return rates.any_concern_ranking(TB.flagged_reviews(spark, tables_dir), min_reviews=min_reviews)
+    return rates.any_concern_ranking(build_flagged_stage(spark, tables_dir), min_reviews=min_reviews)
 
 
 def concern_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How few hospitals hold most of the flagged reviews."""
-    return rates.concern_concentration(TB.flagged_reviews(spark, tables_dir))
+    return rates.concern_concentration(build_flagged_stage(spark, tables_dir))
 
 
 def lexicon_coverage_by_script(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the English keywords miss complaints written in Indian scripts."""
-    return rates.coverage_by_script(TB.flagged_reviews(spark, tables_dir))
+    return rates.coverage_by_script(build_flagged_stage(spark, tables_dir))
 
 
 def audit_lexicon_change(spark: SparkSession, tables_dir: str) -> DataFrame:

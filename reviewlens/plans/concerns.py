@@ -16,52 +16,52 @@ from reviewlens.plans.tables import FLAGGED_REVIEWS_SQL as _F, VALIDATED_REVIEWS
 
 def concern_by_hospital(spark: SparkSession, tables_dir: str, min_reviews: int = 5) -> DataFrame:
     """Per-hospital concern rates for hospitals with at least ``min_reviews`` reviews, ranked."""
-    return rates.concern_by_hospital(TB.flagged_reviews(spark, tables_dir), min_reviews=min_reviews)
+    return rates.concern_by_hospital(R.build_flagged_stage(spark, tables_dir), min_reviews=min_reviews)
 
 
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counts and shares of the flagged reviews."""
-    return rates.overview_kpis(TB.flagged_reviews(spark, tables_dir))
+    return rates.overview_kpis(R.build_flagged_stage(spark, tables_dir))
 
 
 def concern_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged count and rate per concern category and for any concern."""
-    return rates.concern_totals(TB.flagged_reviews(spark, tables_dir))
+    return rates.concern_totals(R.build_flagged_stage(spark, tables_dir))
 
 
 def concern_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Concern rate per category within positive and within negative reviews."""
-    return rates.concern_by_sentiment(TB.flagged_reviews(spark, tables_dir))
+    return rates.concern_by_sentiment(R.build_flagged_stage(spark, tables_dir))
 
 
 def concern_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review count and concern rates per star rating of the flagged reviews."""
-    return rates.concern_by_rating(TB.flagged_reviews(spark, tables_dir))
+    return rates.concern_by_rating(R.build_flagged_stage(spark, tables_dir))
 
 
 def keyword_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per default-lexicon keyword, negative minus positive rate of the reviews containing it."""
-    return rates.keyword_lift(TB.flagged_reviews(spark, tables_dir))
+    return rates.keyword_lift(R.build_flagged_stage(spark, tables_dir))
 
 
 def mismatch_by_hospital(spark: SparkSession, tables_dir: str, *, min_reviews: int = 5) -> DataFrame:
     """Type A and type B mismatch counts and shares per hospital with enough reviews."""
-    return rates.mismatch_by_hospital(TB.flagged_reviews(spark, tables_dir), min_reviews=min_reviews)
+    return rates.mismatch_by_hospital(R.build_flagged_stage(spark, tables_dir), min_reviews=min_reviews)
 
 
 def concern_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative minus positive concern rate per category, ranked ascending."""
-    return rates.concern_lift(TB.flagged_reviews(spark, tables_dir))
+    return rates.concern_lift(R.build_flagged_stage(spark, tables_dir))
 
 
 def concern_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews flagged in both categories of every ordered pair."""
-    return rates.concern_cooccurrence(TB.flagged_reviews(spark, tables_dir))
+    return rates.concern_cooccurrence(R.build_flagged_stage(spark, tables_dir))
 
 
 def mismatch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and shares of type A, type B and consistent reviews."""
-    return rates.mismatch_summary(TB.flagged_reviews(spark, tables_dir))
+    return rates.mismatch_summary(R.build_flagged_stage(spark, tables_dir))
 
 
 def top_hospitals(spark: SparkSession, tables_dir: str, metric: str = "mistreatment_rate", top_n: int = 15) -> DataFrame:
@@ -83,19 +83,19 @@ def sample_flagged(
     spark: SparkSession, tables_dir: str, category: str = "any", n: int = 5, seed: int = 42, excerpt_len: int = 200
 ) -> DataFrame:
     """A repeatable audit sample of flagged reviews with triggers and excerpts."""
-    return audit.sample_flagged(TB.flagged_reviews(spark, tables_dir), category, n, seed, excerpt_len)
+    return audit.sample_flagged(R.build_flagged_stage(spark, tables_dir), category, n, seed, excerpt_len)
 
 
 def sample_mismatches(
     spark: SparkSession, tables_dir: str, kind: str = "A", n: int = 3, seed: int = 1, excerpt_len: int = 250
 ) -> DataFrame:
     """A repeatable sample of type A (or B) mismatches with triggers and excerpts."""
-    return audit.sample_mismatches(TB.flagged_reviews(spark, tables_dir), kind, n, seed, excerpt_len)
+    return audit.sample_mismatches(R.build_flagged_stage(spark, tables_dir), kind, n, seed, excerpt_len)
 
 
 def hospital_concern_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly review count and concern rates per hospital, from dated reviews."""
-    return rates.concern_trend(TB.flagged_reviews(spark, tables_dir))
+    return rates.concern_trend(R.build_flagged_stage(spark, tables_dir))
 
 
 def concern_report(spark: SparkSession, tables_dir: str, *, output: str | None = None, min_reviews: int = 5) -> DataFrame:

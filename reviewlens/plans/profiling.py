@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.functions import text as T
 from reviewlens.operators import audit, profile
 from reviewlens.plans import tables as TB
+from reviewlens.plans.reviews import build_flagged_stage
 from reviewlens import config as C
 from pyspark.sql import functions as F
 from reviewlens.config import FREQUENCY_STOPWORDS as _FREQ
@@ -31,12 +32,12 @@ def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, share and rank of each label in the validated reviews."""
-    return profile.sentiment_distribution(TB.validated_reviews(spark, tables_dir))
+    return profile.sentiment_distribution(build_flagged_stage(spark, tables_dir))
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of validated reviews per distinct rating."""
-    return profile.rating_distribution(TB.validated_reviews(spark, tables_dir))
+    return profile.rating_distribution(build_flagged_stage(spark, tables_dir))
 
 
 def length_features(spark: SparkSession, tables_dir: str) -> DataFrame:

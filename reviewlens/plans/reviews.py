@@ -204,7 +204,7 @@ def dedupe_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_flagged(spark: SparkSession, tables_dir: str, category: str = "any") -> DataFrame:
     """Reviews flagged in one category (or any), with id, label and hospital."""
-    flagged = TB.flagged_reviews(spark, tables_dir)
+    flagged = build_flagged_stage(spark, tables_dir)
     return signals.filter_flagged(flagged, category).select(C.ID_COL, C.LABEL_COL, C.HOSPITAL_COL)
 
 
@@ -215,14 +215,14 @@ def explain_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mismatch_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews whose label contradicts their flags, typed A or B."""
-    return signals.mismatch_cases(TB.flagged_reviews(spark, tables_dir)).select(
+    return signals.mismatch_cases(build_flagged_stage(spark, tables_dir)).select(
         C.ID_COL, C.LABEL_COL, C.ANY_FLAG, C.HOSPITAL_COL, "mismatch_type"
     )
 
 
 def lexicon_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword-rule predictions for every flagged review."""
-    return signals.lexicon_predict(TB.flagged_reviews(spark, tables_dir)).select(C.ID_COL, C.LABEL_COL, "y_pred")
+    return signals.lexicon_predict(build_flagged_stage(spark, tables_dir)).select(C.ID_COL, C.LABEL_COL, "y_pred")
 
 
 def concern_flags_custom_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,12 +54,10 @@ def validated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flagged_reviews(spark: SparkSession, tables_dir: str, lexicon: L.Lexicon | None = None) -> DataFrame:
-    """V with concern flags.
+    """V with concern flags, worked out anew.
 
-    Flags are deterministic per row and copies sharing an id are equal, so the
-    flags are computed before the per-id deduplication. The shuffle of that
-    deduplication then carries only the columns a later step reads; reports
-    that only count flags never move the review text.
+    Telling copies apart moves the review texts and a filter on flags would test the keywords again, so reports
+    read the stored stage instead (``reviews.build_flagged_stage``), which does both once.
     """
     return with_flags(read_table(spark, tables_dir, HOSPITAL_REVIEWS), lexicon)
 
@@ -88,8 +86,8 @@ def source_version(spark: SparkSession, tables_dir: str, table: str) -> str:
     from pyspark.sql import functions as F
 
     path = table_path(tables_dir, table)
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    digest = files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0]
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")  # lists files, reads none
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return f"{_absolute(path)}@{digest}"
 
 

@@ -44,7 +44,7 @@ CSV_OPTIONS = {
 
 
 def _not_found(path: str, err: AnalysisException) -> FileNotFoundError:
-    return FileNotFoundError(f"Data file not found: {path} ({err})")
+    return FileNotFoundError(f"there is nothing to read at {path}: {err}")
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
@@ -72,7 +72,7 @@ def read_reviews(
         return read_csv(spark, path, schema=schema, markers=markers)
     if filetype == "json":
         return read_json(spark, path, schema=schema, layout=json_layout)
-    raise ValueError(f"Unsupported filetype: {filetype!r}; use 'csv' or 'json'")
+    raise ValueError(f"reviews can be read from 'csv' or 'json' files, not {filetype!r}")
 
 
 def read_csv(
@@ -139,22 +139,23 @@ def read_json_columns(spark: SparkSession, path: str, schema: T.StructType) -> D
     """Read an object of columns: ``{column: {position: value}}``.
 
     Each column becomes a map from position to value; every map is exploded
-    into ``(position, value)`` rows and rows are reassembled per position by
-    a grouped aggregate, so the reassembly runs in parallel.
+    into ``(position, value)`` rows and rows are reassembled per file and position
+    by a grouped aggregate, so the reassembly runs in parallel.
     """
     map_schema = T.StructType([T.StructField(f.name, T.MapType(T.StringType(), f.dataType)) for f in schema.fields])
     doc = spark.read.schema(map_schema).option("multiLine", "true").json(path)
+    doc = doc.select("*", F.col("_metadata.file_path").alias("__file"))
     parts = []
     for f in schema.fields:
         others = [F.lit(None).cast(g.dataType).alias(g.name) for g in schema.fields if g.name != f.name]
-        part = doc.select(F.explode(F.col(f.name)).alias("__pos", "__v")).select(
-            "__pos", F.col("__v").alias(f.name), *others
+        part = doc.select("__file", F.explode(F.col(f.name)).alias("__pos", "__v")).select(
+            "__file", "__pos", F.col("__v").alias(f.name), *others
         )
-        parts.append(part.select("__pos", *schema.fieldNames()))
+        parts.append(part.select("__file", "__pos", *schema.fieldNames()))
     cells = parts[0]
     for p in parts[1:]:
         cells = cells.unionByName(p)
-    rows = cells.groupBy("__pos").agg(*[F.max(F.col(n)).alias(n) for n in schema.fieldNames()])
+    rows = cells.groupBy("__file", "__pos").agg(*[F.max(F.col(n)).alias(n) for n in schema.fieldNames()])
     return rows.select(*schema.fieldNames())
 
 

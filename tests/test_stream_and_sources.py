@@ -134,6 +134,19 @@ def test_json_layouts_read_alike(spark, tmp_path):
     assert reads[0][0]["review_text"].startswith('He said "soon",\n')
 
 
+def test_columns_of_several_json_files_stay_apart(spark, tmp_path):
+    for k in (0, 1):
+        columns = {"review_id": {"0": 2 * k, "1": 2 * k + 1}, "review_text": {"0": f"a{k}", "1": f"b{k}"}}
+        (tmp_path / f"{k}.json").write_text(json.dumps(columns))
+    rows = files.read_json(spark, str(tmp_path), layout="columns").collect()
+    assert sorted((r.review_id, r.review_text) for r in rows) == [(0, "a0"), (1, "b0"), (2, "a1"), (3, "b1")]
+
+
+def test_equal_reviews_without_ids_all_stay(spark):
+    rows = spark.createDataFrame([(None, "a"), (None, "a"), (1, "a"), (1, "a")], "review_id long, review_text string")
+    assert sorted(r.review_id or 0 for r in prepare.dedupe_by_id(rows).collect()) == [0, 0, 1]
+
+
 def test_json_lines_keep_texts_that_begin_with_a_brace(spark, tmp_path):
     # Made-up reviews.
     rows = [{"review_id": k, "review_text": t} for k, t in enumerate(["{sic} slow", "[no] bed", "fine"])]
