@@ -21,6 +21,8 @@ from reviewlens.llm.batches import with_columns_from_text
 
 #: Elements whose contents are never shown as text.
 HIDDEN_TAGS = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "button", "canvas"}
+#: Elements that may stand in a page's head; any other element, or text, ends it.
+HEAD_TAGS = {"head", "title", "meta", "link", "style", "script", "base", "noscript", "template"}
 #: Elements without an end tag.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that stand in a line of text; all others begin and end a block.
@@ -49,6 +51,8 @@ class BlockParser(HTMLParser):
         self.linked = self.hidden = 0
 
     def handle_starttag(self, tag, attrs):
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._close("head")
         if tag not in INLINE_TAGS:
             self.end_block()
             if tag in ("p", "li", "td", "tr", "dd", "dt", "option") and any(t == tag for t, _ in self.open[-3:]):
@@ -74,6 +78,8 @@ class BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._close("head")
         if not self.hidden:
             self.text.append(data)
             if any(t == "a" for t, _ in self.open[-3:]):
@@ -102,15 +108,19 @@ def path_places(path: tuple[str, ...]) -> list[int]:
     return sorted({crc32(token.encode()) % PATH_SIZE for token in path})
 
 
+@lru_cache(100_000)
+def word_place(word: str) -> int:
+    return crc32(word.encode()) % WORD_SIZE
+
+
 def block_vectors(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
     out = np.zeros((len(blocks), SIZE), np.float32)
     for row, (path, text, linked) in zip(out, blocks):
         row[path_places(path)] = 1
         words = text.lower().split()
-        shown = words[:: max(1, len(words) // 50)]
         hashed = [0] * WORD_SIZE
-        for word in shown:
-            hashed[crc32(word.encode()) % WORD_SIZE] += 1 / len(shown)
+        for word in words:
+            hashed[word_place(word)] += 1 / len(words)
         row[PATH_SIZE:] = *hashed, math.log1p(len(text)) / 5, linked / len(text), text[-1] in ".!?", len(words) > 20, 1
     return out
 
@@ -127,8 +137,8 @@ class Labeller:
         direction = lambda: [np.zeros((SIZE, 4 * STATE)), make(STATE, 4 * STATE), np.zeros(4 * STATE)]
         self.values = [*direction(), *direction(), make(2 * STATE), np.zeros(())]
 
-    def _read(self, x: np.ndarray, real: np.ndarray, values: list[np.ndarray], order: range) -> tuple[np.ndarray, list]:
-        """The state after each block, reading in ``order``; padding leaves it as it is."""
+    def _read(self, x: np.ndarray, real: np.ndarray, values: list[np.ndarray], order: range, learning: bool) -> tuple[np.ndarray, list]:
+        """The state after each block, reading in ``order``; padding leaves it as it is. Gate values are kept for ``learning`` alone."""
         inputs, state, cell, out, kept = x @ values[0] + values[2], np.zeros((len(x), STATE)), np.zeros((len(x), STATE)), np.zeros((*x.shape[:2], STATE)), []
         for t in order:
             gates = inputs[:, t] + state @ values[1]
@@ -138,12 +148,13 @@ class Labeller:
             cell = np.where(there, forget * cell + take * new, cell)
             state = np.where(there, give * np.tanh(cell), state)
             out[:, t] = state
-            kept.append((take, forget, give, new, before, before_cell, cell, there))
+            if learning:
+                kept.append((take, forget, give, new, before, before_cell, cell, there))
         return out, kept
 
-    def logits(self, x: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, tuple]:
-        ahead, kept_ahead = self._read(x, real, self.values[:3], range(x.shape[1]))
-        back, kept_back = self._read(x, real, self.values[3:6], range(x.shape[1] - 1, -1, -1))
+    def logits(self, x: np.ndarray, real: np.ndarray, learning: bool = False) -> tuple[np.ndarray, tuple]:
+        ahead, kept_ahead = self._read(x, real, self.values[:3], range(x.shape[1]), learning)
+        back, kept_back = self._read(x, real, self.values[3:6], range(x.shape[1] - 1, -1, -1), learning)
         both = np.concatenate([ahead, back], axis=2)
         return both @ self.values[6] + self.values[7], (both, kept_ahead, kept_back)
 
@@ -173,7 +184,7 @@ class Labeller:
                 part = [pages[k] for k in order[start : start + batch]]
                 x, real = padded([v for v, _ in part])
                 label, _ = padded([y[:, None] for _, y in part])
-                logits, (both, ahead, back) = self.logits(x, real)
+                logits, (both, ahead, back) = self.logits(x, real, learning=True)
                 error = np.where(real, 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - label[:, :, 0], 0) / real.sum()
                 spread = error[:, :, None] * self.values[6]
                 slopes = [*self._slopes(x, ahead, range(x.shape[1]), spread[:, :, :STATE], self.values[:3]),
@@ -240,12 +251,24 @@ def practice_page(rng: np.random.Generator, passages: list[str]) -> str:
     return f"<html><body>{inside(rng.choice(['div.page', 'div#wrapper', 'div.container']), page) if rng.random() < 0.4 else page}</body></html>"
 
 
-def fit(pages: DataFrame, layouts: int = 1500, passages: int = 400) -> Labeller:
-    """Train on ``layouts`` invented pages, worded with blocks of about ``passages`` pages drawn by a hash of their html."""
+def fit(pages: DataFrame, layouts: int = 1500, passages: int = 400, blocks: int = 10, words: int = 120) -> Labeller:
+    """Train on ``layouts`` invented pages, worded with blocks of about ``passages`` pages drawn by a hash of their html.
+
+    From each page come up to ``blocks`` blocks, spread over the whole page, and ``words`` words from the middle of each.
+    """
+    def work(htmls):
+        found = []
+        for html in htmls:
+            texts = [text for _, text, _ in blocks_of((html or b"").decode("utf-8", "replace")) if len(text) > 40]
+            spread = [texts[k * len(texts) // blocks].split() for k in range(blocks)] if len(texts) > blocks else [t.split() for t in texts]
+            found.append("\n".join(" ".join(t[(start := max(0, len(t) - words) // 2) : start + words]) for t in spread))
+        return [found]
+
     pages = pages.where(F.col("html").isNotNull())
     share = passages / max(1, pages.count())
-    drawn = pages.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < share * (1 << 20)).select(F.substring("html", 1, 20_000).alias("html")).limit(2 * passages).collect()
-    texts = [text for row in drawn for _, text, _ in blocks_of(row.html) if len(text) > 40] or ["word " * 30]
+    drawn = pages.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < share * (1 << 20)).select("html").limit(2 * passages)
+    rows = with_columns_from_text(drawn, lambda: work, {"passages": "string"}, [], text="html").collect()
+    texts = [text for row in rows for text in row.passages.split("\n") if text] or ["word " * 30]
     rng, examples = np.random.default_rng(11), []
     for _ in range(layouts):
         blocks = blocks_of(practice_page(rng, texts).replace("&", "&amp;"))

@@ -11,6 +11,7 @@ Everything is DataFrame expressions and aggregates; only one number per domain a
 from __future__ import annotations
 
 import math
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -69,6 +70,7 @@ def fit_rates(table: DataFrame, domains: int, weights: list[float] | None, least
 
     The total is the smallest for which no domain has to shrink. Errors count relative to a domain's
     present tokens; as the chances of a document sum to one, a full gradient step then never overshoots.
+    Steps go on until all targets are met, or until the largest miss has stopped falling, which is then warned of.
     """
     chance = [F.col("chances")[k] for k in range(domains)]
     expected = lambda frame, rate: [v or 0.0 for v in frame.agg(*[F.sum(F.col("n_tokens") * rate * c) for c in chance]).first()]
@@ -77,25 +79,29 @@ def fit_rates(table: DataFrame, domains: int, weights: list[float] | None, least
     budget = max((t / w for t, w in zip(present, weights) if w > 0), default=0.0)
     target = [w * budget for w in weights]
     rate, now = F.lit(1.0), present
+    misses = []
     for step in range(1, steps + 1):
-        if all(abs(a - b) <= tolerance * max(b, 1.0) for a, b in zip(now, target)):
+        misses.append(max(abs(a - b) / max(b, 1.0) for a, b in zip(now, target)))
+        if misses[-1] <= tolerance or len(misses) > 12 and misses[-1] > 0.98 * misses[-13]:
             break
         slope = [(a - b) / max(p, 1.0) for a, b, p in zip(now, target, present)]
         rate = F.greatest(F.lit(least), rate - reduce(Column.__add__, [c * g for c, g in zip(chance, slope)]))
         if step % 6 == 0:  # keeps the expression short
             table, rate = keep(table.withColumn("rate", rate), "rates"), F.col("rate")
         now = expected(table, rate)
+    if misses and misses[-1] > tolerance:
+        warnings.warn(f"targets of domains are missed by up to {misses[-1]:.0%}: expected tokens {now}, targets {target}", stacklevel=2)
     return table.withColumn("rate", rate)
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, least: float = 0.0, steps: int = 40, tolerance: float = 0.002) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, least: float = 0.0, steps: int = 400, tolerance: float = 0.002) -> DataFrame:
     """Rates at which to read documents so that domains get their target share of tokens.
 
     Returns per document ``doc_id``, ``domain`` (the likeliest), ``chances`` (by domain), ``n_tokens``, ``rate`` and
     ``copies``, the rate as a whole number, rounded up or down by a hash of the id so that totals stay as
     expected. ``weights`` names a share for each domain; left out, shares move halfway towards equal ones. With a
     ``least`` of 1 every document is read at least once. Null and empty texts have no tokens and
-    the labelled table's shares as chances. Without labelled documents there is one domain, ``all``, and every rate is 1.
+    the labelled table's shares as chances. Targets that can't be met are warned of. Without labelled documents there is one domain, ``all``, and every rate is 1.
     """
     table = keep(features(docs), "features")
     model = fit_domains(table, labelled) or {"all": (0.0, [0.0] * (len(MARKERS) + 1))}

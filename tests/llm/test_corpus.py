@@ -244,3 +244,16 @@ def test_pipeline_drops_planted_documents_and_keeps_clean_ones(spark, tmp_path):
     left = Counter((r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
     want = [r for r in clean if r[0] not in (3, 8)] + [odd[0], odd[3], *shared[:4], shared[5]]
     assert left == Counter((r[0], r[1]) for r in want)
+
+
+@pytest.mark.parametrize("start, end", [("<html><head><title>t</title></head><body>", "</body></html>"), ("<html><head><title>t</title><body>", ""), ("<head><meta charset=x><title>t</title>", "")])
+def test_pages_may_leave_out_optional_tags(start, end):
+    page = f"{start}<article><p>One.<p>Two &amp; more.</article>{end}"
+    assert [text for _, text, _ in html_text.blocks_of(page)] == ["One.", "Two & more."]
+
+
+def test_targets_that_cannot_be_met_are_warned_of(spark):
+    table = spark.createDataFrame([(k, "eee nnn ooo www " * 20) for k in range(40)], "doc_id long, text string")
+    labelled = table.select("doc_id", F.when(F.col("doc_id") % 2 > 0, "e").otherwise("o").alias("domain"))
+    with pytest.warns(UserWarning, match="missed"):
+        assert mixing.mix(table, labelled, {"e": 0.9, "o": 0.1}).count() == 40
