@@ -231,6 +231,32 @@ def test_language_model_counts_every_run_of_three_words(spark):
         assert row.score == pytest.approx(want, rel=1e-9)
 
 
+def test_language_model_is_the_same_in_many_files(spark):
+    texts = [f"{prose(k, 20)} the " + " the ".join(prose(k + 50, 12).split()) for k in range(12)]  # half of the words are equal
+    table = spark.createDataFrame(list(enumerate([*texts, None, "the the the"])), "doc_id long, text string")
+    whole, cut = ngram_lm.fit(table), ngram_lm.fit(table, run_tokens=20)
+    assert len(cut.starts) > 20 and len(cut.split) and not len(whole.split)
+    one, other = ([r.score for r in ngram_lm.with_scores(table, t).orderBy("doc_id").collect()] for t in (whole, cut))
+    assert one == pytest.approx(other, rel=1e-12)
+
+
+@pytest.mark.parametrize("count, top", [(0, 1), (1, 1), (1, 2**61), (63, 64), (64, 64), (3000, 3100), (3000, 2**40), (70_000, 2**61)])
+def test_codes_find_every_number_and_no_other(count, top):
+    numbers = sorted({random.Random(k).randrange(top) for k in range(count)})
+    array = ngram_lm.np.array(numbers, "u8")
+    codes = ngram_lm.EliasFano(ngram_lm.elias_fano(array))
+    assert codes.find(array).tolist() == list(range(len(numbers)))
+    near = sorted({n + d for n in numbers for d in (-1, 1) if n + d >= 0} - set(numbers))
+    assert set(codes.find(ngram_lm.np.array([*near, top + 5], "u8")).tolist()) == {-1}
+
+
+def test_quantised_probabilities_are_close():
+    values = ngram_lm.np.random.default_rng(1).random(200_000) ** 4 + 1e-9
+    parts = ngram_lm.quantised("p", values)
+    assert len(parts["p_book"]) <= ngram_lm.LEVELS
+    assert parts["p_book"][parts["p_code"]] == pytest.approx(values, rel=5e-4)
+
+
 def test_pipeline_drops_planted_documents_and_keeps_clean_ones(spark, tmp_path):
     item = prose(77, 40)
     clean = [(k, prose(k + 1000, 80), "aa", "s", 1) for k in range(150)]
