@@ -129,6 +129,27 @@ def test_forward_sums_all_segmentations():
     assert total[0, 2, 0] == pytest.approx(0.2 + 0.5 * 0.3) and total[1, 1, 0] == pytest.approx(0.3)
 
 
+def test_long_words_are_segmented_whole():
+    rng = random.Random(5)
+    pieces = ["a", "b", "ab", "ba", "bab", "abba", "aabbaabb", "▁", "▁ab"]
+    chances = language_id.np.array([[rng.random(), rng.random()] for _ in pieces] + [[0.01, 0.02], [0, 0]]) / 4
+    word = language_id.START + "".join(rng.choice("aaabbbc") for _ in range(700))
+    sums = [[1.0], [1.0]]  # made up for the test: both languages, with plain floats
+    for end in range(1, len(word) + 1):
+        for k, s in enumerate(sums):
+            one = word[end - 1] if word[end - 1] in pieces else None
+            s.append(s[end - 1] * (0 if one else chances[-2][k]) + sum(s[end - len(p)] * chances[j][k] for j, p in enumerate(pieces) if len(p) <= end and word.endswith(p, 0, end)))
+            if end % 100 == 0:
+                s[-20:] = [x * 2.0**200 for x in s[-20:]]
+    want = [math.log(s[-1]) - 200 * (len(word) // 100) * math.log(2) for s in sums]
+    segmenter = language_id.Segmenter(pieces)
+    assert language_id.long_word(segmenter, chances, word) == pytest.approx(want, rel=1e-9)
+    model = language_id.LanguageModel(["x", "y"], pieces, chances)
+    values = model._values(segmenter, [word[1:61], word[1:], "12", ""])
+    short = language_id.forward(segmenter.spans(language_id.letter_codes([word[:61]])), chances, 61)[0, 61]
+    assert values[0, 1:] == pytest.approx(language_id.np.log(short)) and values[1, 1:] == pytest.approx(want) and not values[2:].any()
+
+
 def insulting(k: int) -> str:
     return f"{prose(k, 30)} {'vilezz ' * (k % 2)}{prose(k + 500, 30)}"
 
