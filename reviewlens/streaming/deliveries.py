@@ -5,20 +5,19 @@ equally early ones the smallest text, then hospital, then posting time counts, n
 
 * :func:`start_scoring` keeps no state: each micro-batch is scored and written, and readers take each
   review's first delivery over all batches.
-* :func:`start_rates` keeps each review's first delivery in the state store. When an earlier one comes, it
+* :func:`start_rates` keeps each review's first delivery in a table. When an earlier one comes, it
   takes the old one off the hourly counts and adds the new one, so each batch only writes changes of counts.
+  A batch meets the table in one join, whatever the number of its reviews.
 
 The checkpoint and :mod:`reviewlens.streaming.batches` see to it that a restart neither loses nor repeats anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens import config as C
 from reviewlens.functions import lexicon as L
@@ -66,55 +65,63 @@ def read_scores(spark: SparkSession, output_path: str) -> DataFrame:
     return first.drop(C.TEXT_COL).withColumn("mismatch_type", signals.mismatch_type("y_pred"))
 
 
-def rate_changes(feed: DataFrame, *, max_delay: str = "3 days", lexicon: LexiconLike = None) -> DataFrame:
-    """Changes of the hourly counts: +1 for a review's first delivery, -1 for one that an earlier delivery replaces.
+def counted_deliveries(feed: DataFrame, *, max_delay: str = "3 days", lexicon: LexiconLike = None) -> DataFrame:
+    """The first delivery of each review in ``feed``, with its hour, its flags and whether it was ``too_late``.
 
     The hour is that of posting, or of delivery where the posting time is unknown. A review that came more than
-    ``max_delay`` after posting counts as too late and in nothing else. Reviews without a hospital count nowhere.
+    ``max_delay`` after posting counts as too late and in nothing else.
     """
     lex = L.resolve(lexicon)
-    flags = [*map(C.flag_col, lex.names), C.ANY_FLAG]
     late = F.coalesce(F.col("received_at") > F.col("posted_at") + F.expr(f"INTERVAL {max_delay}"), F.lit(False))
-    rows = signals.concern_flags(feed.filter(~T.is_blank(C.TEXT_COL)), lexicon=lex).select(
-        "feed_id", F.unix_micros(F.col("received_at").cast("timestamp")).alias("received"), C.TEXT_COL, C.HOSPITAL_COL,
-        F.unix_micros(F.col("posted_at").cast("timestamp")).alias("posted"),
+    first = first_deliveries(feed.filter(~T.is_blank(C.TEXT_COL)).select("feed_id", "received_at", *TIES))
+    return signals.concern_flags(first, lexicon=lex).select(
+        "feed_id", "received_at", *TIES,
         F.date_trunc("hour", F.coalesce("posted_at", "received_at")).cast("timestamp_ntz").cast("string").alias("hour"),
-        late.cast("int").alias("too_late"), *flags)
-    counted = ["hour", C.HOSPITAL_COL, "too_late", *flags]
-    state = f"received long, {C.TEXT_COL} string, {C.HOSPITAL_COL} string, posted long, hour string, too_late int, " + ", ".join(f"{f} int" for f in flags)
-    names = [part.split()[0] for part in state.split(", ")]
-    changes = f"hour string, {C.HOSPITAL_COL} string, too_late int, " + ", ".join(f"{f} int" for f in flags) + ", change int"
+        late.cast("int").alias("too_late"), *map(C.flag_col, lex.names), C.ANY_FLAG)
 
-    def order(row: tuple) -> tuple:
-        text, hospital, posted = row[1].encode(), row[2], row[3]
-        return row[0], text, hospital is None, (hospital or "").encode(), posted is None, posted or 0
 
-    def settle(key: tuple, parts: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
-        known = held.get if held.exists else None
-        new = [tuple(None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in row) for part in parts for row in part[names].itertuples(index=False)]
-        first = min([*new, *([known] if known else [])], key=order)
-        if known and order(first) == order(known):
-            return
-        held.update(first)
-        rows = [(first, 1), *([(known, -1)] if known else [])]
-        yield pd.DataFrame([(*[dict(zip(names, row))[c] for c in counted], change) for row, change in rows], columns=[*counted, "change"])
+def replacements(new: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``feed_id``, ``first`` and ``replaced`` for each delivery in ``new`` that comes before the one in ``known``.
 
-    return rows.groupBy("feed_id").applyInPandasWithState(settle, changes, state, "update", GroupStateTimeout.NoTimeout)
+    ``replaced`` is null for reviews that are not known yet. Both tables have the columns of ``counted_deliveries``.
+    """
+    columns = [c for c in new.columns if c != "feed_id"]
+    rows = new.withColumn("is_new", F.lit(1))
+    if known is not None:
+        known = known.select(new.columns).join(new.select("feed_id"), "feed_id", "left_semi")
+        rows = rows.unionByName(known.withColumn("is_new", F.lit(0)))
+    row, order, old = F.struct(*columns), F.struct(delivery_order(), "is_new"), F.col("is_new") == 0
+    return rows.groupBy("feed_id").agg(
+        F.min_by(row, order).alias("first"), F.min_by("is_new", order).alias("is_new"),
+        F.min_by(F.when(old, row), F.when(old, order)).alias("replaced"),
+    ).filter("is_new = 1").drop("is_new")
 
 
 def start_rates(feed: DataFrame, output_path: str, checkpoint_path: str, *, max_delay: str = "3 days", lexicon: LexiconLike = None):
-    """Keep hourly concern counts per hospital up to date from a feed stream; returns the query."""
+    """Keep hourly concern counts per hospital up to date from a feed stream; returns the query.
+
+    Reviews without a hospital count nowhere.
+    """
     flags = [*map(C.flag_col, L.resolve(lexicon).names), C.ANY_FLAG]
+    held = f"{output_path}/deliveries"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        change, counts = F.col("change"), F.col("too_late") == 0
-        sums = [F.sum(F.when(counts, F.col(f) * change).otherwise(0)).alias(f) for f in flags]
-        hours = batch.filter(F.col(C.HOSPITAL_COL).isNotNull()).groupBy("hour", C.HOSPITAL_COL).agg(
-            F.sum(F.when(counts, change).otherwise(0)).alias("n_reviews"), F.sum(F.when(counts, 0).otherwise(change)).alias("n_too_late"), *sums)
-        batches.write_batch(hours, output_path, batch_id)
-
-    changes = rate_changes(feed, max_delay=max_delay, lexicon=lexicon)
-    return changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+        # A batch that is repeated after a failure must not see its own deliveries.
+        known = batches.read_batches(batch.sparkSession, held).filter(F.col("batch_id") < batch_id) if batch_id else None
+        found = replacements(counted_deliveries(batch, max_delay=max_delay, lexicon=lexicon), known).persist()
+        try:
+            batches.write_batch(found.select("feed_id", "first.*"), held, batch_id)
+            rows = found.select("first.*", F.lit(1).alias("change")).unionByName(
+                found.filter("replaced is not null").select("replaced.*", F.lit(-1).alias("change")))
+            change, counts = F.col("change"), F.col("too_late") == 0
+            sums = [F.sum(F.when(counts, F.col(f) * change).otherwise(0)).alias(f) for f in flags]
+            hours = rows.filter(F.col(C.HOSPITAL_COL).isNotNull()).groupBy("hour", C.HOSPITAL_COL).agg(
+                F.sum(F.when(counts, change).otherwise(0)).alias("n_reviews"), F.sum(F.when(counts, 0).otherwise(change)).alias("n_too_late"), *sums)
+            batches.write_batch(hours, output_path, batch_id)
+        finally:
+            found.unpersist()
+
+    return feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
 
 
 def read_rates(spark: SparkSession, output_path: str, *, lexicon: LexiconLike = None) -> DataFrame:

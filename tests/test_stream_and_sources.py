@@ -230,3 +230,12 @@ def test_feed_scores_do_not_depend_on_batches(spark, tmp_path, order):
     got = {r.feed_id: (r.hospital_name, r.y_prob_positive, r.flag_any_concern, r.mismatch_type) for r in deliveries.read_scores(spark, out).collect()}
     kind = "A: positive_label+concern_flags"
     assert got == {1: ("K", 0.04, 0, None), 3: (None, 0.1, 1, kind), 4: ("H", 0.1, 1, kind), 5: ("H", 0.11, 1, kind)}
+
+
+def test_only_earlier_deliveries_replace_known_ones(spark):
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    known = [(1, at(5), T0, "app", "H", "Rude"), (2, at(5), T0, "app", "H", "Rude"), (3, at(5), None, "app", None, "Rude")]
+    new = [(1, at(4), T0, "app", "K", "Slow"), (2, at(5), T0, "maps", "H", "Rude"), (3, at(5), T0, "app", None, "Rude"), (4, at(9), T0, "app", "H", "Fine")]
+    tables = [deliveries.counted_deliveries(_feed(spark, rows)) for rows in (new, known)]
+    found = {r.feed_id: (r.first.hospital_name, r.replaced and r.replaced.hospital_name) for r in deliveries.replacements(*tables).collect()}
+    assert found == {1: ("K", "H"), 3: (None, None), 4: ("H", None)}
