@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.features import SublinearTfidf, SublinearTfidfModel
@@ -25,8 +25,9 @@ PROBABILITY = "__prob_positive"
 def with_balanced_weights(df: DataFrame, label_col: str = "label", weight_col: str = WEIGHT) -> DataFrame:
     """Add ``n / (2 * n_label)`` per row from a per-label count (one row per label)."""
     counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("__nl"))
-    n = df.agg(F.count(F.lit(1))).scalar()
-    k = df.select(label_col).distinct().agg(F.count(F.lit(1))).scalar()
+    # One window over a row per label.
+    every = Window.partitionBy()
+    n, k = F.sum("__nl").over(every), F.count(F.lit(1)).over(every)
     weights = counts.select(label_col, (n.cast("double") / (k.cast("double") * F.col("__nl"))).alias(weight_col))
     return df.join(F.broadcast(weights), label_col)
 
@@ -75,13 +76,12 @@ def train(
     ``design`` is any unfitted estimator or pipeline to fit in place of the default one. It finds the id, text
     and label columns and balanced class weights in ``WEIGHT``.
     """
-    train_rows = with_balanced_weights(docs.select(id_col, text_col, F.col(label_col).cast("double").alias(label_col)), label_col)
-    train_rows = train_rows.persist()
+    docs = docs.select(id_col, text_col, F.col(label_col).cast("double").alias(label_col)).persist()
     try:
         default = lambda: sentiment_pipeline(id_col=id_col, text_col=text_col, label_col=label_col, **params)
-        model = (Pipeline(stages=[design]) if design else default()).fit(train_rows)
+        model = (Pipeline(stages=[design]) if design else default()).fit(with_balanced_weights(docs, label_col))
     finally:
-        train_rows.unpersist()
+        docs.unpersist()
     return model
 
 

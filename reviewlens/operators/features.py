@@ -109,13 +109,16 @@ def document_terms(docs: DataFrame, *, id_col: str, text_col: str, bigrams: bool
     """``(id, term, c)``: count of each unigram (and bigram) per document.
 
     Documents are hash-partitioned by id first, so the per-document count is
-    computed where the document lives.
+    computed where the document lives. Terms take many times the room of
+    their text, so the number of partitions is given: Spark would otherwise
+    merge them by the size of the texts.
     """
     tokens = F.col("__tokens")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     terms = TX.with_bigrams(tokens) if bigrams else tokens
     return (
         docs.select(id_col, text_col)
-        .repartition(id_col)
+        .repartition(partitions, id_col)
         .select(id_col, TX.classifier_terms(text_col).alias("__tokens"))
         .select(id_col, F.explode(terms).alias("term"))
         .groupBy(id_col, "term")

@@ -6,15 +6,21 @@ with curvature at least ``regParam`` in the penalised coordinates, so a
 gradient norm below ``tol`` puts the coefficients within about
 ``tol / regParam`` of the exact minimiser. MLlib's L-BFGS stops far earlier
 on sparse TF-IDF data (its coefficients drift by 1e-5 after 1,000 passes),
-so the solver here is a truncated Newton method with a Jacobi-preconditioned
+so the solver here is a truncated Newton method with a preconditioned
 conjugate-gradient inner loop and an Armijo line search.
 
+The more rows there are, the worse the problem's condition gets, and with it
+the number of passes. So the preconditioner is the Hessian of a bounded sample
+of the rows, solved on the driver. It only chooses the directions in which the
+solver looks: gradients, products and the stopping rule take in every row.
+
 Every gradient and every Hessian-vector product is one distributed pass over
-the training rows: each task reads its partition's sparse rows as Arrow
-buffers, forms margins and per-term partial sums with numpy, and emits at
-most one row per term; Spark's partial aggregation then sums those rows by
-term. Only vectors of the feature count (the vocabulary, bounded by its
-``maxFeatures``) reach the driver. The training rows are checkpointed to the
+the training rows, which are packed once into blocks: the entries of some
+thousand sparse rows behind each other, as the bytes of numpy arrays. A pass
+hands whole blocks to the tasks and has no shuffle; each task forms margins
+and sums them up by term. Only vectors of the feature count (the vocabulary,
+bounded by its ``maxFeatures``) reach the driver, one for each task of a pass,
+of which there are as many as cores. The blocks are checkpointed to the
 shared folder once, so a lost executor re-reads them instead of recomputing
 the features.
 """
@@ -47,7 +53,12 @@ from pyspark.sql import functions as F
 from reviewlens import session
 
 _VECTOR_JSON = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-_PASS_SCHEMA = "j int, a double, b double"
+_PASS_SCHEMA = "a binary, b binary"
+_BLOCK_SCHEMA = "idx binary, val binary, sizes binary, y binary, s binary, features int"
+#: Entries of sparse rows in one block, about.
+BLOCK_ENTRIES = 1_000_000
+#: Entries in the sample of rows that the preconditioner holds on the driver, about.
+SAMPLE_ENTRIES = 1_000_000
 
 
 def vector_entries(col: Column) -> tuple[Column, Column, Column]:
@@ -109,23 +120,23 @@ class WeightedLogisticRegression(Estimator, _LogisticParams, DefaultParamsReadab
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def _training_rows(self, dataset: DataFrame) -> DataFrame:
+    def _training_blocks(self, dataset: DataFrame) -> DataFrame:
         indices, values, size = vector_entries(F.col(self.getFeaturesCol()))
         weight = F.col(self.getWeightCol()) if self.isSet(self.weightCol) and self.getWeightCol() else F.lit(1.0)
         rows = dataset.select(
             indices.alias("idx"), values.alias("val"), size.alias("size"),
             F.col(self.getLabelCol()).cast("double").alias("y"), weight.cast("double").alias("s"),
         ).filter(F.col("y").isNotNull() & F.col("s").isNotNull())
-        return session.cut_lineage(rows)
+        blocks = session.cut_lineage(rows.mapInArrow(_pack_task(BLOCK_ENTRIES), _BLOCK_SCHEMA))
+        return blocks.coalesce(dataset.sparkSession.sparkContext.defaultParallelism)
 
     def _fit(self, dataset: DataFrame) -> WeightedLogisticModel:
-        rows = self._training_rows(dataset).persist()
+        blocks = self._training_blocks(dataset).persist()
         try:
-            d = rows.agg(F.max("size")).first()[0] or 0
-            solver = _NewtonSolver(rows.select("idx", "val", "y", "s"), d, self)
-            coef, intercept, gnorm, iters = solver.solve()
+            d = blocks.agg(F.max("features")).first()[0] or 0
+            coef, intercept, gnorm, iters = _NewtonSolver(blocks.drop("features"), d, self).solve()
         finally:
-            rows.unpersist()
+            blocks.unpersist()
         model = WeightedLogisticModel(
             coefficients=coef.tolist(), intercept=float(intercept), gradientNorm=float(gnorm), iterations=iters
         )
@@ -135,26 +146,21 @@ class WeightedLogisticRegression(Estimator, _LogisticParams, DefaultParamsReadab
 class _NewtonSolver:
     """Driver-side Newton-CG iteration over vectors of the feature count."""
 
-    def __init__(self, rows: DataFrame, d: int, est: WeightedLogisticRegression):
-        self.rows, self.d = rows, d
+    def __init__(self, blocks: DataFrame, d: int, est: WeightedLogisticRegression):
+        self.blocks, self.d = blocks, d
         self.reg = est.getRegParam()
         self.fit_intercept = est.getFitIntercept()
         self.max_iter, self.tol = est.getMaxIter(), est.getTol()
         self.max_inner = est.getOrDefault(est.maxInnerIter)
         self.pen = np.full(d + 1, self.reg)
         self.pen[d] = 0.0
+        self.near = _SampleHessian(blocks, d)
 
     def _pass(self, w: np.ndarray, v: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, float]:
         """One pass: gradient sums and Hessian diagonal, or a Hessian-vector product."""
         d = self.d
-        fn = _pass_task(w, v, d)
-        sums = self.rows.mapInArrow(fn, _PASS_SCHEMA).groupBy("j").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-        table = sums.toArrow()
-        j = table.column("j").to_numpy()
-        a_col = table.column("a").to_numpy()
-        b_col = table.column("b").to_numpy()
-        a, b = np.zeros(d + 2), np.zeros(d + 2)
-        a[j], b[j] = a_col, b_col
+        table = self.blocks.mapInArrow(_pass_task(w, v, d), _PASS_SCHEMA).toArrow()
+        a, b = (sum((np.frombuffer(part.as_py()) for part in table.column(k)), np.zeros(d + 2)) for k in ("a", "b"))
         return a[: d + 1], b[: d + 1], float(a[d + 1])
 
     def _objective(self, w: np.ndarray):
@@ -174,6 +180,7 @@ class _NewtonSolver:
         d = self.d
         w = np.zeros(d + 1)
         f, g, diag = self._objective(w)
+        first = float(np.linalg.norm(g))
         it = 0
         for it in range(1, self.max_iter + 1):
             gnorm = float(np.linalg.norm(g))
@@ -181,11 +188,11 @@ class _NewtonSolver:
                 it -= 1
                 break
             # Inexact Newton: solve H x = -g to a residual that shrinks with |g|.
-            target = min(0.5, math.sqrt(gnorm)) * gnorm
-            precond = np.where(diag > 0, diag, 1.0)
+            target = max(min(0.1, math.sqrt(gnorm / first)) * gnorm, 0.1 * self.tol)
+            self.near.move(w, diag, self.pen, self.fit_intercept)
             x = np.zeros(d + 1)
             r = -g
-            z = r / precond
+            z = self.near.solve(r)
             p = z.copy()
             rz = float(r @ z)
             for _ in range(self.max_inner):
@@ -193,29 +200,119 @@ class _NewtonSolver:
                 curv = float(p @ hp)
                 if curv <= 0:
                     break
-                alpha = rz / curv
+                alpha = float(r @ p) / curv
                 x += alpha * p
-                r = r - alpha * hp
-                if float(np.linalg.norm(r)) <= target:
+                r_next = r - alpha * hp
+                if float(np.linalg.norm(r_next)) <= target:
                     break
-                z = r / precond
-                rz_next = float(r @ z)
-                p = z + (rz_next / rz) * p
-                rz = rz_next
+                z = self.near.solve(r_next)
+                # The preconditioner is solved roughly, so it differs a little from step to step.
+                p = z + float(z @ (r_next - r)) / rz * p
+                r, rz = r_next, float(r_next @ z)
             slope = float(g @ x)
-            step = 1.0
+            step, rounding = 1.0, 1e-12 * abs(f)
             while True:
                 f_new, g_new, diag_new = self._objective(w + step * x)
-                if f_new <= f + 1e-4 * step * slope or step < 1e-10:
+                if f_new <= f + 1e-4 * step * slope + rounding or step < 1e-10:
                     break
                 step *= 0.5
-            if step < 1e-10:
+            if step < 1e-10 or (f_new > f - rounding and float(np.linalg.norm(g_new)) >= gnorm):
                 break
             w = w + step * x
             f, g, diag = f_new, g_new, diag_new
         return w[:d], w[d], float(np.linalg.norm(g)), it
 
 
+class _SampleHessian:
+    """Roughly solves ``H z = r`` with the Hessian of evenly spaced training rows, scaled to the exact diagonal."""
+
+    def __init__(self, blocks: DataFrame, d: int):
+        total = blocks.agg(F.sum(F.octet_length("idx"))).first()[0] or 0
+        parts = blocks.mapInArrow(_sample_task(max(1, math.ceil(total / 4 / SAMPLE_ENTRIES))), "idx binary, val binary, sizes binary, s binary").toArrow()
+        j, x, sizes, self.s = (
+            np.frombuffer(b"".join(parts.column(k).to_pylist()), t) for k, t in (("idx", "i4"), ("val", "f8"), ("sizes", "i4"), ("s", "f8"))
+        )
+        # The intercept is one more entry of each row.
+        self.n, self.d = len(sizes), d
+        self.j = np.concatenate([j, np.full(self.n, d)]).astype(np.int64)
+        self.x = np.concatenate([x, np.ones(self.n)])
+        self.row = np.concatenate([np.repeat(np.arange(self.n), sizes), np.arange(self.n)])
+
+    def _margins(self, v: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.x * v[self.j], minlength=self.n)
+
+    def _sums(self, u: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return np.bincount(self.j, x * u[self.row], minlength=self.d + 1)
+
+    def move(self, w: np.ndarray, diag: np.ndarray, pen: np.ndarray, fit_intercept: bool) -> None:
+        """Take the Hessian at ``w``, where ``diag`` is the exact one's diagonal."""
+        p = np.exp(-np.logaddexp(0.0, -self._margins(w)))
+        self.curv = self.s * p * (1.0 - p)
+        own = self._sums(self.curv, self.x * self.x)
+        self.scale = np.sqrt(np.where(own > 0, np.maximum(diag - pen, 0.0) / np.where(own > 0, own, 1.0), 0.0))
+        if not fit_intercept:
+            self.scale[self.d] = 0.0
+        self.diag = np.where(diag > 0, diag, 1.0)
+        self.rest = np.where(self.scale > 0, pen, self.diag)
+
+    def _times(self, v: np.ndarray) -> np.ndarray:
+        return self.scale * self._sums(self.curv * self._margins(self.scale * v), self.x) + self.rest * v
+
+    def solve(self, r: np.ndarray, share: float = 0.01, most: int = 200) -> np.ndarray:
+        """Conjugate gradients until the residual is ``share`` of ``r``."""
+        x, z = np.zeros(self.d + 1), r / self.diag
+        p, rz = z, float(r @ z)
+        goal = share * share * rz
+        for _ in range(most):
+            if rz <= goal:
+                break
+            hp = self._times(p)
+            alpha = rz / float(p @ hp)
+            x, r = x + alpha * p, r - alpha * hp
+            z = r / self.diag
+            last, rz = rz, float(r @ z)
+            p = z + rz / last * p
+        return x
+
+
+def _sample_task(every: int):
+    """The per-partition function that takes one in ``every`` rows from each block."""
+
+    def run(batches):
+        for batch in batches:
+            for block in zip(*(batch.column(k) for k in ("idx", "val", "sizes", "s"))):
+                j, x, sizes, s = (np.frombuffer(c.as_buffer(), t) for c, t in zip(block, ("i4", "f8", "i4", "f8")))
+                taken = np.arange(len(sizes)) % every == 0
+                inside = np.repeat(taken, sizes)
+                columns = {"idx": j[inside], "val": x[inside], "sizes": sizes[taken], "s": s[taken]}
+                yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns.values()], names=list(columns))
+
+    return run
+
+
+def _pack_task(entries: int):
+    """The per-partition function that packs sparse rows into blocks of about ``entries`` entries."""
+
+    def run(batches):
+        for batch in batches:
+            ends = batch.column("idx").offsets.to_numpy()
+            start = 0
+            while start < len(batch):
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + entries, "right")) - 1)
+                part = batch.slice(start, stop - start)
+                idx, val = (part.column(k).flatten().to_numpy(zero_copy_only=False) for k in ("idx", "val"))
+                y, s = (part.column(k).to_numpy(zero_copy_only=False) for k in ("y", "s"))
+                columns = [idx.astype(np.int32), val, np.diff(ends[start: stop + 1]).astype(np.int32), y, s]
+                size = pa.array([max(part.column("size").to_pylist())], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array([c.tobytes()], pa.binary()) for c in columns), size],
+                    names=["idx", "val", "sizes", "y", "s", "features"],
+                )
+                start = stop
+
+    return run
+
+
 def _pass_task(w: np.ndarray, v: np.ndarray | None, d: int):
     """The per-partition function of one pass.
 
@@ -231,34 +328,25 @@ def _pass_task(w: np.ndarray, v: np.ndarray | None, d: int):
 
         a, b = np.zeros(d + 2), np.zeros(d + 2)
         for batch in batches:
-            idx, val = batch.column("idx"), batch.column("val")
-            offsets = idx.offsets.to_numpy()
-            j = idx.values.to_numpy(zero_copy_only=False)[offsets[0]: offsets[-1]].astype(np.int64)
-            x = val.values.to_numpy(zero_copy_only=False)[offsets[0]: offsets[-1]]
-            y = batch.column("y").to_numpy(zero_copy_only=False)
-            s = batch.column("s").to_numpy(zero_copy_only=False)
-            n = len(y)
-            if n == 0:
-                continue
-            row = np.repeat(np.arange(n), np.diff(offsets))
-            m = margins(w, j, x, row, n)
-            p = np.exp(-np.logaddexp(0.0, -m))
-            curv = s * p * (1.0 - p)
-            if v is None:
-                r = s * (p - y)
-                a[:d] += np.bincount(j, x * r[row], minlength=d)[:d]
-                b[:d] += np.bincount(j, x * x * curv[row], minlength=d)[:d]
-                a[d] += r.sum()
-                b[d] += curv.sum()
-                a[d + 1] += float(np.sum(s * (np.logaddexp(0.0, m) - y * m)))
-            else:
-                u = curv * margins(v, j, x, row, n)
-                a[:d] += np.bincount(j, x * u[row], minlength=d)[:d]
-                a[d] += u.sum()
-        keep = np.nonzero((a != 0) | (b != 0))[0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keep.astype(np.int32)), pa.array(a[keep]), pa.array(b[keep])], names=["j", "a", "b"]
-        )
+            for block in zip(*(batch.column(k) for k in ("idx", "val", "sizes", "y", "s"))):
+                j, x, sizes, y, s = (np.frombuffer(c.as_buffer(), t) for c, t in zip(block, ("i4", "f8", "i4", "f8", "f8")))
+                j, n = j.astype(np.int64), len(y)
+                row = np.repeat(np.arange(n), sizes)
+                m = margins(w, j, x, row, n)
+                p = np.exp(-np.logaddexp(0.0, -m))
+                curv = s * p * (1.0 - p)
+                if v is None:
+                    r = s * (p - y)
+                    a[:d] += np.bincount(j, x * r[row], minlength=d)
+                    b[:d] += np.bincount(j, x * x * curv[row], minlength=d)
+                    a[d] += r.sum()
+                    b[d] += curv.sum()
+                    a[d + 1] += float(np.sum(s * (np.logaddexp(0.0, m) - y * m)))
+                else:
+                    u = curv * margins(v, j, x, row, n)
+                    a[:d] += np.bincount(j, x * u[row], minlength=d)
+                    a[d] += u.sum()
+        yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in (a, b)], names=["a", "b"])
 
     return run
 

@@ -238,3 +238,30 @@ def test_naive_bayes_counts_words(spark, tmp_path):
     prior, good, bad = math.log(3 / 2), math.log((3 / 6) / (1 / 5)), math.log((1 / 6) / (2 / 5))
     chance = lambda odds: pytest.approx(1 / (1 + math.exp(-odds)), abs=1e-12)
     assert got == {1: chance(prior + 2 * good), 2: chance(prior), 3: chance(prior), 4: chance(prior + bad)}
+
+
+def test_many_alike_rows_need_few_solver_passes(spark, monkeypatch):
+    """Features that nearly always come together make a badly conditioned problem, the more so with heavy rows."""
+    from pyspark.ml.linalg import Vectors
+
+    from reviewlens.operators import logistic
+
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(1500, 30))
+    X = np.hstack([base, base + 0.01 * rng.normal(size=base.shape)])
+    y = (base @ rng.normal(size=30) + 3 * rng.normal(size=1500) > 0).astype(float)
+    df = spark.createDataFrame([(Vectors.dense(x), float(t), 1000.0) for x, t in zip(X, y)], ["features", "label", "w"])
+    passes, one_pass = [], logistic._NewtonSolver._pass
+    monkeypatch.setattr(logistic._NewtonSolver, "_pass", lambda *args: passes.append(1) or one_pass(*args))
+    monkeypatch.setattr(logistic, "BLOCK_ENTRIES", 5_000)
+    model = logistic.WeightedLogisticRegression(weightCol="w").fit(df)
+    got = np.array(model.getOrDefault(model.coefficients) + [model.getOrDefault(model.intercept)])
+    assert np.allclose(got, _newton(X, y, np.full(1500, 1000.0)), rtol=1e-5, atol=1e-7)
+    assert len(passes) < 60
+
+
+def test_terms_are_counted_in_as_many_partitions_as_set(spark):
+    """Short texts must not be merged into few partitions, as their terms take far more room."""
+    df = spark.createDataFrame([(i, t, l) for i, (_, t, l) in enumerate(DOCS * 4)], DOC_SCHEMA)
+    counts = features.document_terms(df, id_col="id", text_col="text")
+    assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
