@@ -304,3 +304,12 @@ def test_targets_that_cannot_be_met_are_warned_of(spark):
     labelled = table.select("doc_id", F.when(F.col("doc_id") % 2 > 0, "e").otherwise("o").alias("domain"))
     with pytest.warns(UserWarning, match="missed"):
         assert mixing.mix(table, labelled, {"e": 0.9, "o": 0.1}).count() == 40
+
+
+def test_near_duplicates_broadcast_no_table_of_documents(spark, capsys):
+    """Candidate pairs are small on disk, but a broadcast would gather all of them on the driver."""
+    classes = spark.createDataFrame([(k, [k % 3 + j for j in range(2 * near_dedup.HALVES)]) for k in range(20)], "doc_id long, halves array<long>")
+    pairs = near_dedup.bucket_pairs(classes)
+    pairs.explain()
+    assert {tuple(r) for r in pairs.collect()} == {(k % 3, k) for k in range(3, 20)}
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
