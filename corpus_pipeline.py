@@ -48,7 +48,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """Keep one document of each group that shares four fifths of its five-word shingles."""
     rows = with_row_ids(docs)
     gone = near_dedup.near_duplicates(by_row(rows)).where("not kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
+    # Ids are few bytes on disk, and Spark would gather them on the driver for a broadcast.
+    return rows.join(gone.hint("shuffle_hash"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
