@@ -116,3 +116,12 @@ def test_length_statistics(spark):
     one = spark.createDataFrame([(5, 5)], "char_len int, word_count int")
     h1 = profile.length_histogram(one).filter("measure = 'char_len'").orderBy("bin").collect()
     assert h1[0]["lower"] == 4.5 and h1[-1]["upper"] == 5.5 and h1[20]["n"] == 1
+
+
+def test_stop_words_are_looked_up_in_a_set(spark, capsys):
+    """A long stop list must not be compared with each token word by word."""
+    df = spark.createDataFrame([(["the", "good", "w3", "a", "good"],), ([],)], "t array<string>")
+    kept = df.select(T.drop_stopwords(df.t, [f"w{k}" for k in range(40)]).alias("t"), T.drop_stopwords(df.t, []).alias("all"))
+    assert [tuple(r) for r in kept.collect()] == [(["the", "good", "good"], ["the", "good", "w3", "good"]), ([], [])]
+    kept.explain()
+    assert "INSET" in capsys.readouterr().out
