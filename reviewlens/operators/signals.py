@@ -211,6 +211,7 @@ def lexicon_changes(
     flags: ``gained`` by the analyst's list or ``lost``, with the keywords of the
     flagging side in the order of its list. A category that one side lacks flags
     nothing there. Keyword tables are written by people, so they are read to the driver.
+    A keyword is looked for once in each review, however many lists have it.
     """
     old = dict(L.resolve(current).categories)
     first = lexicons.groupBy("lexicon_name", "category", F.lower("keyword").alias("keyword")).agg(F.min("position").alias("position"))
@@ -221,8 +222,11 @@ def lexicon_changes(
     pairs = [{"lexicon_name": name, "category": cat, "new": cats.get(cat, []), "old": old.get(cat, ())}
              for name, cats in new.items() for cat in dict.fromkeys([*old, *cats])]
     table = F.from_json(F.lit(json.dumps(pairs)), "array<struct<lexicon_name:string,category:string,new:array<string>,old:array<string>>>")
-    rows = reviews.select(id_col, L.lowered_text(text_col).alias(_LOWER), F.explode(table).alias("p"))
-    found = lambda side: F.filter(f"p.{side}", lambda k: F.contains(F.col(_LOWER), k)).alias(side)
+    keywords = F.from_json(F.lit(json.dumps(sorted({k for p in pairs for side in ("new", "old") for k in p[side]}))), "array<string>")
+    # The outer array holds the lowered text, so that it isn't lowered again for each keyword.
+    matches = F.transform(F.array(L.lowered_text(text_col)), lambda text: F.filter(keywords, lambda k: F.contains(text, k)))[0]
+    rows = reviews.select(id_col, matches.alias("matches")).select(id_col, "matches", F.explode(F.when(F.size("matches") > 0, table)).alias("p"))
+    found = lambda side: F.array_intersect(f"p.{side}", "matches").alias(side)
     rows = rows.select("p.lexicon_name", "p.category", id_col, found("new"), found("old"))
     gained = F.size("new") > 0
     return rows.filter(gained != (F.size("old") > 0)).select(

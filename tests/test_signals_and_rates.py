@@ -197,3 +197,13 @@ def test_mismatch_by_hospital_threshold_and_types(spark):
     h = got["H"]
     assert (h["n_reviews"], h["type_a"], h["type_b"]) == (3, 1, 1)
     assert h["type_a_pct"] == pytest.approx(100 / 3) and h["type_b_pct"] == pytest.approx(100 / 3)
+
+
+def test_lexicon_changes_look_for_a_keyword_once(spark, capsys):
+    reviews = spark.createDataFrame([(1, "A SLOW and cold ward"), (2, "cold food"), (3, None), (4, "fine")], "review_id long, review_text string")
+    lists = spark.createDataFrame([(n, "delays_wait", k, i) for n in ("a", "b") for i, k in enumerate(["slow", "Cold", "slow"])],
+                                  "lexicon_name string, category string, keyword string, position int")
+    found = signals.lexicon_changes(reviews, lists, current={"delays_wait": ["cold", "fine"]})
+    assert sorted(tuple(r) for r in found.collect()) == [(n, "delays_wait", 4, "lost", ["fine"]) for n in ("a", "b")]
+    found.explain()
+    assert capsys.readouterr().out.lower().count("contains(") == 1
