@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.features import SublinearTfidf, SublinearTfidfModel
-from reviewlens.operators.logistic import WeightedLogisticModel, WeightedLogisticRegression
+from reviewlens.operators.logistic import WeightedLogisticModel, WeightedLogisticRegression, chance
 from reviewlens.operators.rates import with_rank
 
 WEIGHT = "__class_weight"
@@ -92,11 +92,11 @@ def score(model: PipelineModel, rows: DataFrame, *, threshold: float = 0.5) -> D
     """
     keep = [c for c in rows.columns]
     if _is_sentiment_model(model):
-        out, chance = _with_probability(model, rows), F.col(PROBABILITY)
+        out, positive = _with_probability(model, rows), F.col(PROBABILITY)
     else:
         out, name = model.transform(rows), probability_column(model)
-        chance = vector_to_array(F.col(name))[1] if dict(out.dtypes)[name] == "vector" else F.col(name)
-    return out.select(*keep, chance.alias("y_prob_positive")).withColumn(
+        positive = vector_to_array(F.col(name))[1] if dict(out.dtypes)[name] == "vector" else F.col(name)
+    return out.select(*keep, positive.alias("y_prob_positive")).withColumn(
         "y_pred", (F.col("y_prob_positive") > threshold).cast("int")
     )
 
@@ -121,27 +121,13 @@ def _is_sentiment_model(model: PipelineModel) -> bool:
 def _with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """The vectoriser and classifier applied without building vectors.
 
-    TF-IDF weights ``(id, term_index, weight)`` meet the coefficient table (at
-    most ``maxFeatures`` rows, so it is broadcast) and are summed per document
-    in term order, the same products and order as the pipeline's own
-    transform, so both give identical probabilities. Rows with no known term
-    score the intercept alone.
+    Each row's weights meet the coefficients where its text lies, with the same products in the same order
+    as in the pipeline's own transform, so both give identical probabilities. Rows with no known term score the
+    intercept alone.
     """
     tfidf, lr = model.stages
-    id_col = tfidf.getOrDefault(tfidf.idCol)
-    coef = lr.getOrDefault(lr.coefficients)
-    intercept = float(lr.getOrDefault(lr.intercept))
-    table = rows.sparkSession.createDataFrame(
-        [(i, float(c)) for i, c in enumerate(coef)], "term_index int, __coef double"
-    )
-    products = tfidf.weights(rows).join(F.broadcast(table), "term_index").select(
-        id_col, F.struct("term_index", (F.col("weight") * F.col("__coef")).alias("t")).alias("__p")
-    )
-    dots = products.groupBy(id_col).agg(
-        F.aggregate(F.sort_array(F.collect_list("__p")), F.lit(0.0), lambda acc, e: acc + e["t"]).alias("__dot")
-    )
-    margin = F.coalesce(F.col("__dot"), F.lit(0.0)) + F.lit(intercept)
-    return rows.join(dots, id_col, "left").withColumn(PROBABILITY, F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).drop("__dot")
+    margin = tfidf.weighted_sum(lr.getOrDefault(lr.coefficients), lr.getOrDefault(lr.intercept))
+    return rows.withColumn(PROBABILITY, chance(margin))
 
 
 def explain(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -7,29 +7,36 @@ size has a fixed bound and it is safe to broadcast. Weights are
 each document's L2 norm; MLlib's ``IDF`` lacks the leading ``1 +`` and has no
 sublinear option, so the weights are DataFrame expressions.
 
-Documents are hash-partitioned by their id once, before their terms are
-exploded; counting terms per document, the per-document norm and the
-assembly of sparse vectors then need no further shuffle.
+Finding and weighing the terms of a text needs nothing but the text and the
+vocabulary, so it is a column expression: Spark cuts the text into tokens, and
+Python looks up the tokens of some thousand texts at once as numbers. No term
+becomes a row of its own unless the caller asks for such rows. Only the counts
+behind the vocabulary are shuffled, after each task has summed up its own.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlens import session
 from reviewlens.functions import text as TX
 
 TEST, TRAIN = "test", "train"
+#: Tokens that a task counts at once for the vocabulary, about.
+HELD_TOKENS = 2_000_000
 
 
 # ---------------------------------------------------------------- split
@@ -129,6 +136,10 @@ def document_terms(docs: DataFrame, *, id_col: str, text_col: str, bigrams: bool
 def vocabulary_from_counts(doc_terms: DataFrame, n_docs, *, min_df: int = 2, max_features: int = 10_000) -> DataFrame:
     """``(term, term_index, df, total, idf)`` of the kept terms; indices in code-point order."""
     stats = doc_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("c").alias("total"))
+    return _kept_terms(stats, n_docs, min_df, max_features)
+
+
+def _kept_terms(stats: DataFrame, n_docs, min_df: int, max_features: int) -> DataFrame:
     kept = stats.filter(F.col("df") >= min_df).orderBy(F.col("total").desc(), F.col("term").asc()).limit(max_features)
     n = n_docs if not isinstance(n_docs, int) else F.lit(n_docs)
     # At most max_features rows, so numbering them in one window is bounded.
@@ -142,9 +153,46 @@ def vocabulary_from_counts(doc_terms: DataFrame, n_docs, *, min_df: int = 2, max
 
 
 def ngram_vocabulary(docs: DataFrame, *, id_col: str, text_col: str, min_df: int = 2, max_features: int = 10_000) -> DataFrame:
-    """Unigram and bigram vocabulary of the documents, with df, total and idf."""
+    """Unigram and bigram vocabulary of the documents, one per row, with df, total and idf."""
     n = docs.agg(F.count(F.lit(1))).scalar()
-    return vocabulary_from_counts(document_terms(docs, id_col=id_col, text_col=text_col), n, min_df=min_df, max_features=max_features)
+    tokens = docs.select(TX.classifier_terms(text_col).alias("tokens"))
+    stats = tokens.mapInArrow(_count_terms, "term string, df long, total long").groupBy("term").agg(
+        F.sum("df").alias("df"), F.sum("total").alias("total"))
+    return _kept_terms(stats, n, min_df, max_features)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per unigram and bigram of many token lists: the lists that have it and how often it occurs."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch.column(0))
+        size += len(held[-1].flatten())
+        if size >= HELD_TOKENS:
+            yield _term_counts(pa.concat_arrays(held))
+            held, size = [], 0
+    if size:
+        yield _term_counts(pa.concat_arrays(held))
+
+
+def _term_counts(tokens: pa.ListArray) -> pa.RecordBatch:
+    coded = tokens.flatten().dictionary_encode()
+    words, word, row = coded.dictionary, coded.indices.to_numpy().astype(np.int64), _rows_of(tokens)
+    pair = np.flatnonzero(row[1:] == row[:-1])
+    # A word's number stands for itself, and pairs come behind all words.
+    term = np.concatenate([word, (word[pair] + 1) * len(words) + word[pair + 1]])
+    found, times = np.unique(term * len(tokens) + np.concatenate([row, row[pair]]), return_counts=True)
+    term = found // len(tokens)
+    first = np.flatnonzero(np.diff(term, prepend=-1))
+    term, df, total = term[first], np.diff(first, append=len(term)), np.add.reduceat(times, first)
+    alone = int(np.searchsorted(term, len(words)))
+    before, after = (words.take(pa.array(k)) for k in (term[alone:] // len(words) - 1, term[alone:] % len(words)))
+    names = pa.concat_arrays([words.take(pa.array(term[:alone])), pc.binary_join_element_wise(before, after, " ")])
+    return pa.RecordBatch.from_arrays([names, pa.array(df), pa.array(total)], names=["term", "df", "total"])
+
+
+def _rows_of(lists: pa.ListArray) -> np.ndarray:
+    """For each entry of some lists the number of its list."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
 
 
 def tfidf_weights(doc_terms: DataFrame, vocab: DataFrame, *, id_col: str) -> DataFrame:
@@ -156,30 +204,40 @@ def tfidf_weights(doc_terms: DataFrame, vocab: DataFrame, *, id_col: str) -> Dat
     return raw.select(id_col, "term", "term_index", (F.col("__raw") / norm).alias("weight"))
 
 
-_VECTOR_SCHEMA = T.StructType([T.StructField("v", VectorUDT())])
-
-
-def sparse_vectors(weights: DataFrame, size: int, *, id_col: str, output_col: str = "features") -> DataFrame:
-    """One sparse MLlib vector per document from ``(id, term_index, weight)`` rows.
-
-    The vector is assembled in the JVM: sorted index and value arrays are
-    written in the vector type's JSON form and parsed back as a vector.
-    """
-    per_doc = weights.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("__e"))
-    return per_doc.select(id_col, _vector_from_entries(F.col("__e"), size).alias(output_col))
-
-
-def _vector_from_entries(entries, size: int):
-    entries = F.coalesce(entries, F.array().cast("array<struct<term_index:int,weight:double>>"))
-    payload = F.struct(
-        F.struct(
-            F.lit(0).cast("tinyint").alias("type"),
-            F.lit(size).alias("size"),
-            F.transform(entries, lambda e: e["term_index"]).alias("indices"),
-            F.transform(entries, lambda e: e["weight"]).alias("values"),
-        ).alias("v")
-    )
-    return F.from_json(F.to_json(payload), _VECTOR_SCHEMA)["v"]
+class TermWeights:
+    """Finds the terms of a vocabulary in token lists and gives their TF-IDF weights."""
+
+    def __init__(self, vocabulary: list[str], idf: list[float]):
+        parts = [t.split(" ") for t in vocabulary]
+        words = sorted({w for p in parts for w in p})
+        number = {w: i for i, w in enumerate(words)}
+        self.words, self.idf = pa.array(words, pa.string()), np.array(idf, float)
+        # Words that the vocabulary lacks get the number behind the last one.
+        self.term_of_word = np.full(len(words) + 1, -1)
+        for i, p in enumerate(parts):
+            if len(p) == 1:
+                self.term_of_word[number[p[0]]] = i
+        pairs = [(number[p[0]] * len(words) + number[p[1]], i) for i, p in enumerate(parts) if len(p) == 2]
+        self.pairs, self.term_of_pair = pa.array([k for k, _ in pairs], pa.int64()), np.array([i for _, i in pairs] + [-1])
+
+    def __call__(self, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """List, term and weight of each distinct known term of each list, in that order."""
+        size, row = max(1, len(self.idf)), _rows_of(tokens)
+        word = pc.index_in(tokens.flatten(), value_set=self.words).fill_null(len(self.words)).to_numpy().astype(np.int64)
+        alone, known = self.term_of_word[word], word < len(self.words)
+        pair = np.flatnonzero(known[1:] & known[:-1] & (row[1:] == row[:-1]))
+        keys = pa.array(word[pair] * len(self.words) + word[pair + 1])
+        both = self.term_of_pair[pc.index_in(keys, value_set=self.pairs).fill_null(-1).to_numpy()]
+        found = np.concatenate([row[alone >= 0] * size + alone[alone >= 0], row[pair[both >= 0]] * size + both[both >= 0]])
+        found, times = np.unique(found, return_counts=True)
+        row, term = found // size, found % size
+        raw = (1.0 + np.log(times)) * self.idf[term]
+        return row, term, raw / np.sqrt(np.bincount(row, raw * raw, len(tokens)))[row]
+
+
+def _lists(row: np.ndarray, count: int, values: pa.Array) -> pa.ListArray:
+    """``count`` lists from their entries behind each other; ``row`` tells each entry's list."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(count + 1)), pa.int32()), values)
 
 
 # ---------------------------------------------------------------- ML stage
@@ -235,15 +293,42 @@ class SublinearTfidfModel(Model, _TfidfParams, DefaultParamsReadable, DefaultPar
             [(t, i, float(w)) for i, (t, w) in enumerate(zip(terms, idf))], "term string, term_index int, idf double"
         )
 
+    def _lookup(self) -> TermWeights:
+        return TermWeights(self.getOrDefault(self.vocabulary), self.getOrDefault(self.idf))
+
     def weights(self, dataset: DataFrame) -> DataFrame:
+        """``(id, term, term_index, weight)`` of each distinct known term of each row."""
+        lookup = self._lookup()
+
+        @F.arrow_udf("array<struct<term_index:int,weight:double>>")
+        def entries(tokens: pa.Array) -> pa.Array:
+            row, term, weight = lookup(tokens)
+            return _lists(row, len(tokens), pa.StructArray.from_arrays([pa.array(term, pa.int32()), pa.array(weight)], ["term_index", "weight"]))
+
         id_col = self.getOrDefault(self.idCol)
-        counts = document_terms(dataset, id_col=id_col, text_col=self.getInputCol())
-        return tfidf_weights(counts, self.vocabulary_frame(dataset.sparkSession), id_col=id_col)
+        found = dataset.select(id_col, F.inline(entries(TX.classifier_terms(self.getInputCol()))))
+        terms = self.vocabulary_frame(dataset.sparkSession).select("term_index", "term")
+        return found.join(F.broadcast(terms), "term_index").select(id_col, "term", "term_index", "weight")
+
+    def weighted_sum(self, coefficients: list[float], intercept: float = 0.0) -> Column:
+        """Each row's weights times the terms' coefficients, added up in term order, and the intercept."""
+        lookup, factors = self._lookup(), np.array(coefficients, float)
+
+        @F.arrow_udf("double")
+        def total(tokens: pa.Array) -> pa.Array:
+            row, term, weight = lookup(tokens)
+            return pa.array(np.bincount(row, weight * factors[term], len(tokens)) + intercept)
+
+        return total(TX.classifier_terms(self.getInputCol()))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        id_col = self.getOrDefault(self.idCol)
-        size = len(self.getOrDefault(self.vocabulary))
-        vecs = sparse_vectors(self.weights(dataset), size, id_col=id_col, output_col="__vec")
-        out = dataset.join(vecs, id_col, "left")
-        empty = _vector_from_entries(F.lit(None), size)
-        return out.withColumn(self.getOutputCol(), F.coalesce(F.col("__vec"), empty)).drop("__vec")
+        lookup = self._lookup()
+
+        @F.arrow_udf(VectorUDT())
+        def vectors(tokens: pa.Array) -> pa.Array:
+            row, term, weight = lookup(tokens)
+            lists = [_lists(row, len(tokens), pa.array(v)) for v in (term.astype(np.int32), weight)]
+            kind, size = (pa.array(np.full(len(tokens), v, t)) for v, t in ((0, np.int8), (len(lookup.idf), np.int32)))
+            return pa.StructArray.from_arrays([kind, size, *lists], ["type", "size", "indices", "values"])
+
+        return dataset.withColumn(self.getOutputCol(), vectors(TX.classifier_terms(self.getInputCol())))

@@ -32,6 +32,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -49,10 +50,10 @@ from pyspark.ml.param.shared import (
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from reviewlens import session
 
-_VECTOR_JSON = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 _PASS_SCHEMA = "a binary, b binary"
 _BLOCK_SCHEMA = "idx binary, val binary, sizes binary, y binary, s binary, features int"
 #: Entries of sparse rows in one block, about.
@@ -62,12 +63,8 @@ SAMPLE_ENTRIES = 1_000_000
 
 
 def vector_entries(col: Column) -> tuple[Column, Column, Column]:
-    """``(indices, values, size)`` arrays of an MLlib vector column, in the JVM.
-
-    A vector column is stored as its struct form; writing it as JSON and
-    reading that back as the struct exposes the arrays without a Python UDF.
-    """
-    v = F.from_json(F.to_json(F.struct(col.alias("v"))), _VECTOR_JSON)["v"]
+    """``(indices, values, size)`` arrays of an MLlib vector column, which Spark stores as a struct."""
+    v = F.unwrap_udt(col)
     values = F.coalesce(v["values"], F.array().cast("array<double>"))
     dense_idx = F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(
         F.array().cast("array<int>")
@@ -88,6 +85,12 @@ def linear_margin(indices: Column, values: Column, coefficients: list[float], in
     return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t) + F.lit(float(intercept))
 
 
+@F.arrow_udf(DoubleType())
+def chance(margin: pa.Array) -> pa.Array:
+    """The probability of the positive class at a margin."""
+    return pc.divide(1.0, pc.add(1.0, pc.exp(pc.negate(margin))))
+
+
 class _LogisticParams(
     HasFeaturesCol, HasLabelCol, HasWeightCol, HasRegParam, HasFitIntercept, HasMaxIter, HasTol,
     HasPredictionCol, HasThreshold,
@@ -369,8 +372,7 @@ class WeightedLogisticModel(Model, _LogisticParams, DefaultParamsReadable, Defau
         return linear_margin(indices, values, self.getOrDefault(self.coefficients), self.getOrDefault(self.intercept))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
-        out = dataset.withColumn(self.getOrDefault(self.probabilityCol), prob)
+        out = dataset.withColumn(self.getOrDefault(self.probabilityCol), chance(self.margin()))
         return out.withColumn(
             self.getPredictionCol(),
             (F.col(self.getOrDefault(self.probabilityCol)) > F.lit(self.getThreshold())).cast("double"),

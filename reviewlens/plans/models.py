@@ -65,10 +65,8 @@ def ngram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sublinear, L2-normalised TF-IDF weights of each labelled export row."""
     docs = labelled(spark, tables_dir)
-    counts = features.document_terms(docs, id_col=EXPORT_ID, text_col=C.TEXT_COL)
-    n = docs.agg(F.count(F.lit(1))).scalar()
-    vocab = features.vocabulary_from_counts(counts, n)
-    return features.tfidf_weights(counts, vocab, id_col=EXPORT_ID).select(EXPORT_ID, "term", "weight")
+    vectoriser = features.SublinearTfidf(inputCol=C.TEXT_COL, idCol=EXPORT_ID).fit(docs)
+    return vectoriser.weights(docs).select(EXPORT_ID, "term", "weight")
 
 
 def fit_held_out(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:

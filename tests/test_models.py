@@ -265,3 +265,25 @@ def test_terms_are_counted_in_as_many_partitions_as_set(spark):
     df = spark.createDataFrame([(i, t, l) for i, (_, t, l) in enumerate(DOCS * 4)], DOC_SCHEMA)
     counts = features.document_terms(df, id_col="id", text_col="text")
     assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_terms_are_weighed_where_their_text_lies(spark):
+    """No row per term is shuffled to weigh or score texts, so a task needs no more memory when there are more texts."""
+    df = spark.createDataFrame([(i, t, l) for i, (_, t, l) in enumerate(DOCS * 4)], DOC_SCHEMA)
+    model = classify.train(df, id_col="id", text_col="text")
+    for result in (model.stages[0].weights(df), model.transform(df), classify.score(model, df)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "ArrowEvalPython" in plan and "hashpartitioning" not in plan and "Window" not in plan
+
+
+def test_vocabulary_counts_agree_with_rows_of_terms(spark, monkeypatch):
+    # Made-up texts with repeats, other scripts, pairs across a text's end and no tokens at all.
+    texts = ["good care good care", "care good", "नमस्ते care", "", None, "a b", "Good_care 24 24 24", "good care"]
+    df = spark.createDataFrame(list(enumerate(texts * 3)), "id long, text string").repartition(3)
+    monkeypatch.setattr(features, "HELD_TOKENS", 5)
+    counts = features.document_terms(df, id_col="id", text_col="text")
+    expected = features.vocabulary_from_counts(counts, df.count()).collect()
+    assert sorted(features.ngram_vocabulary(df, id_col="id", text_col="text").collect()) == sorted(expected)
+    weights = features.tfidf_weights(counts, features.vocabulary_from_counts(counts, df.count()), id_col="id").collect()
+    got = features.SublinearTfidf(inputCol="text", idCol="id").fit(df).weights(df).collect()
+    assert {r[:3]: pytest.approx(r[3], abs=1e-12) for r in weights} == {r[:3]: r[3] for r in got} and len(got) == len(weights)
