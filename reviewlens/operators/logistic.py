@@ -235,23 +235,30 @@ class _SampleHessian:
         j, x, sizes, self.s = (
             np.frombuffer(b"".join(parts.column(k).to_pylist()), t) for k, t in (("idx", "i4"), ("val", "f8"), ("sizes", "i4"), ("s", "f8"))
         )
-        # The intercept is one more entry of each row.
+        # The intercept is one more entry of each row. Entries are kept by row and by feature, so that both sums run through them in order.
         self.n, self.d = len(sizes), d
-        self.j = np.concatenate([j, np.full(self.n, d)]).astype(np.int64)
-        self.x = np.concatenate([x, np.ones(self.n)])
-        self.row = np.concatenate([np.repeat(np.arange(self.n), sizes), np.arange(self.n)])
+        ends = np.cumsum(sizes)
+        self.j, self.x = np.insert(j.astype(np.int64), ends, d), np.insert(x, ends, 1.0)
+        row, order = np.repeat(np.arange(self.n), sizes + 1), np.argsort(self.j, kind="stable")
+        self.row_starts = ends - sizes + np.arange(self.n)
+        self.row_by_feature, self.x_by_feature = row[order], self.x[order]
+        self.used, self.feature_starts = np.unique(self.j[order], return_index=True)
 
     def _margins(self, v: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, self.x * v[self.j], minlength=self.n)
+        return np.add.reduceat(self.x * v[self.j], self.row_starts) if self.n else np.zeros(0)
 
     def _sums(self, u: np.ndarray, x: np.ndarray) -> np.ndarray:
-        return np.bincount(self.j, x * u[self.row], minlength=self.d + 1)
+        """Per feature the sum of ``u`` of the row times ``x``, which is in the order of features."""
+        out = np.zeros(self.d + 1)
+        if self.n:
+            out[self.used] = np.add.reduceat(x * u[self.row_by_feature], self.feature_starts)
+        return out
 
     def move(self, w: np.ndarray, diag: np.ndarray, pen: np.ndarray, fit_intercept: bool) -> None:
         """Take the Hessian at ``w``, where ``diag`` is the exact one's diagonal."""
         p = np.exp(-np.logaddexp(0.0, -self._margins(w)))
         self.curv = self.s * p * (1.0 - p)
-        own = self._sums(self.curv, self.x * self.x)
+        own = self._sums(self.curv, self.x_by_feature**2)
         self.scale = np.sqrt(np.where(own > 0, np.maximum(diag - pen, 0.0) / np.where(own > 0, own, 1.0), 0.0))
         if not fit_intercept:
             self.scale[self.d] = 0.0
@@ -259,7 +266,7 @@ class _SampleHessian:
         self.rest = np.where(self.scale > 0, pen, self.diag)
 
     def _times(self, v: np.ndarray) -> np.ndarray:
-        return self.scale * self._sums(self.curv * self._margins(self.scale * v), self.x) + self.rest * v
+        return self.scale * self._sums(self.curv * self._margins(self.scale * v), self.x_by_feature) + self.rest * v
 
     def solve(self, r: np.ndarray, share: float = 0.01, most: int = 200) -> np.ndarray:
         """Conjugate gradients until the residual is ``share`` of ``r``."""
