@@ -11,8 +11,10 @@ conjugate-gradient inner loop and an Armijo line search.
 
 The more rows there are, the worse the problem's condition gets, and with it
 the number of passes. So the preconditioner is the Hessian of a bounded sample
-of the rows, solved on the driver. It only chooses the directions in which the
-solver looks: gradients, products and the stopping rule take in every row.
+of the rows, solved on the driver. Rows with rare terms are likelier to be in it
+and count for less, as evenly drawn rows would lack most of these terms. The
+sample only chooses the directions in which the solver looks: gradients,
+products and the stopping rule take in every row.
 
 Every gradient and every Hessian-vector product is one distributed pass over
 the training rows, which are packed once into blocks: the entries of some
@@ -59,7 +61,7 @@ _BLOCK_SCHEMA = "idx binary, val binary, sizes binary, y binary, s binary, featu
 #: Entries of sparse rows in one block, about.
 BLOCK_ENTRIES = 1_000_000
 #: Entries in the sample of rows that the preconditioner holds on the driver, about.
-SAMPLE_ENTRIES = 1_000_000
+SAMPLE_ENTRIES = 3_000_000
 
 
 def vector_entries(col: Column) -> tuple[Column, Column, Column]:
@@ -157,7 +159,6 @@ class _NewtonSolver:
         self.max_inner = est.getOrDefault(est.maxInnerIter)
         self.pen = np.full(d + 1, self.reg)
         self.pen[d] = 0.0
-        self.near = _SampleHessian(blocks, d)
 
     def _pass(self, w: np.ndarray, v: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, float]:
         """One pass: gradient sums and Hessian diagonal, or a Hessian-vector product."""
@@ -184,6 +185,7 @@ class _NewtonSolver:
         w = np.zeros(d + 1)
         f, g, diag = self._objective(w)
         first = float(np.linalg.norm(g))
+        near = _SampleHessian(self.blocks, diag)
         it = 0
         for it in range(1, self.max_iter + 1):
             gnorm = float(np.linalg.norm(g))
@@ -192,10 +194,10 @@ class _NewtonSolver:
                 break
             # Inexact Newton: solve H x = -g to a residual that shrinks with |g|.
             target = max(min(0.1, math.sqrt(gnorm / first)) * gnorm, 0.1 * self.tol)
-            self.near.move(w, diag, self.pen, self.fit_intercept)
+            near.move(w, diag, self.pen, self.fit_intercept)
             x = np.zeros(d + 1)
             r = -g
-            z = self.near.solve(r)
+            z = near.solve(r)
             p = z.copy()
             rz = float(r @ z)
             for _ in range(self.max_inner):
@@ -208,7 +210,7 @@ class _NewtonSolver:
                 r_next = r - alpha * hp
                 if float(np.linalg.norm(r_next)) <= target:
                     break
-                z = self.near.solve(r_next)
+                z = near.solve(r_next)
                 # The preconditioner is solved roughly, so it differs a little from step to step.
                 p = z + float(z @ (r_next - r)) / rz * p
                 r, rz = r_next, float(r_next @ z)
@@ -227,11 +229,17 @@ class _NewtonSolver:
 
 
 class _SampleHessian:
-    """Roughly solves ``H z = r`` with the Hessian of evenly spaced training rows, scaled to the exact diagonal."""
+    """Roughly solves ``H z = r`` with the Hessian of a sample of the training rows, scaled to the exact diagonal.
 
-    def __init__(self, blocks: DataFrame, d: int):
-        total = blocks.agg(F.sum(F.octet_length("idx"))).first()[0] or 0
-        parts = blocks.mapInArrow(_sample_task(max(1, math.ceil(total / 4 / SAMPLE_ENTRIES))), "idx binary, val binary, sizes binary, s binary").toArrow()
+    ``diag`` is the exact Hessian's diagonal where all coefficients are 0. A row's chance to be in the sample is
+    in proportion to its share in that diagonal.
+    """
+
+    def __init__(self, blocks: DataFrame, diag: np.ndarray):
+        d = len(diag) - 1
+        totals = blocks.mapInArrow(_leverage_task(diag), "entries double, leverage double").agg(F.sum("entries"), F.sum("leverage")).first()
+        rate = SAMPLE_ENTRIES / totals[1] if (totals[0] or 0) > SAMPLE_ENTRIES else math.inf
+        parts = blocks.mapInArrow(_sample_task(diag, rate), "idx binary, val binary, sizes binary, s binary").toArrow()
         j, x, sizes, self.s = (
             np.frombuffer(b"".join(parts.column(k).to_pylist()), t) for k, t in (("idx", "i4"), ("val", "f8"), ("sizes", "i4"), ("s", "f8"))
         )
@@ -268,7 +276,7 @@ class _SampleHessian:
     def _times(self, v: np.ndarray) -> np.ndarray:
         return self.scale * self._sums(self.curv * self._margins(self.scale * v), self.x_by_feature) + self.rest * v
 
-    def solve(self, r: np.ndarray, share: float = 0.01, most: int = 200) -> np.ndarray:
+    def solve(self, r: np.ndarray, share: float = 0.1, most: int = 200) -> np.ndarray:
         """Conjugate gradients until the residual is ``share`` of ``r``."""
         x, z = np.zeros(self.d + 1), r / self.diag
         p, rz = z, float(r @ z)
@@ -285,16 +293,46 @@ class _SampleHessian:
         return x
 
 
-def _sample_task(every: int):
-    """The per-partition function that takes one in ``every`` rows from each block."""
+def _leverages(diag: np.ndarray):
+    """The function that gives each row's share in the Hessian's diagonal, added up over its entries."""
+
+    def shares(j, x, sizes, s):
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        return 0.25 * s * np.bincount(row, x * x / diag[j], minlength=len(sizes))
+
+    return shares
+
+
+def _leverage_task(diag: np.ndarray):
+    """The per-partition function that counts entries, and adds them up weighted by their row's leverage."""
+    leverages = _leverages(diag)
+
+    def run(batches):
+        for batch in batches:
+            for block in zip(*(batch.column(k) for k in ("idx", "val", "sizes", "s"))):
+                j, x, sizes, s = (np.frombuffer(c.as_buffer(), t) for c, t in zip(block, ("i4", "f8", "i4", "f8")))
+                sums = float(len(j)), float(leverages(j, x, sizes, s) @ sizes)
+                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in sums], names=["entries", "leverage"])
+
+    return run
+
+
+def _sample_task(diag: np.ndarray, rate: float):
+    """The per-partition function that takes rows with a chance of ``rate`` times their leverage, or all if it is infinite.
+
+    Rows are taken whenever the sum of chances passes a whole number, so the same blocks give the same sample. A row
+    taken stands for the others: its weight is divided by its chance.
+    """
+    leverages = _leverages(diag)
 
     def run(batches):
         for batch in batches:
             for block in zip(*(batch.column(k) for k in ("idx", "val", "sizes", "s"))):
                 j, x, sizes, s = (np.frombuffer(c.as_buffer(), t) for c, t in zip(block, ("i4", "f8", "i4", "f8")))
-                taken = np.arange(len(sizes)) % every == 0
+                likely = np.ones(len(s)) if rate == math.inf else np.minimum(1.0, rate * leverages(j, x, sizes, s))
+                taken = (np.diff(np.floor(np.cumsum(likely) + 0.5), prepend=0.0) > 0) & (likely > 0)
                 inside = np.repeat(taken, sizes)
-                columns = {"idx": j[inside], "val": x[inside], "sizes": sizes[taken], "s": s[taken]}
+                columns = {"idx": j[inside], "val": x[inside], "sizes": sizes[taken], "s": s[taken] / likely[taken]}
                 yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns.values()], names=list(columns))
 
     return run
@@ -333,28 +371,32 @@ def _pass_task(w: np.ndarray, v: np.ndarray | None, d: int):
     """
 
     def run(batches):
-        def margins(coef, j, x, row, n):
-            return np.bincount(row, x * coef[j], minlength=n) + coef[d]
-
         a, b = np.zeros(d + 2), np.zeros(d + 2)
         for batch in batches:
             for block in zip(*(batch.column(k) for k in ("idx", "val", "sizes", "y", "s"))):
                 j, x, sizes, y, s = (np.frombuffer(c.as_buffer(), t) for c, t in zip(block, ("i4", "f8", "i4", "f8", "f8")))
-                j, n = j.astype(np.int64), len(y)
-                row = np.repeat(np.arange(n), sizes)
-                m = margins(w, j, x, row, n)
-                p = np.exp(-np.logaddexp(0.0, -m))
+                j, filled = j.astype(np.int64), sizes > 0
+                starts = (np.cumsum(sizes) - sizes)[filled]
+
+                def margins(coef):
+                    out = np.full(len(y), coef[d])
+                    if len(starts):
+                        out[filled] += np.add.reduceat(x * coef[j], starts)
+                    return out
+
+                m = margins(w)
+                p = 1.0 / (1.0 + np.exp(-np.clip(m, -700.0, 700.0)))
                 curv = s * p * (1.0 - p)
                 if v is None:
                     r = s * (p - y)
-                    a[:d] += np.bincount(j, x * r[row], minlength=d)
-                    b[:d] += np.bincount(j, x * x * curv[row], minlength=d)
+                    a[:d] += np.bincount(j, x * np.repeat(r, sizes), minlength=d)
+                    b[:d] += np.bincount(j, x * x * np.repeat(curv, sizes), minlength=d)
                     a[d] += r.sum()
                     b[d] += curv.sum()
                     a[d + 1] += float(np.sum(s * (np.logaddexp(0.0, m) - y * m)))
                 else:
-                    u = curv * margins(v, j, x, row, n)
-                    a[:d] += np.bincount(j, x * u[row], minlength=d)
+                    u = curv * margins(v)
+                    a[:d] += np.bincount(j, x * np.repeat(u, sizes), minlength=d)
                     a[d] += u.sum()
         yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in (a, b)], names=["a", "b"])
 

@@ -287,3 +287,25 @@ def test_vocabulary_counts_agree_with_rows_of_terms(spark, monkeypatch):
     weights = features.tfidf_weights(counts, features.vocabulary_from_counts(counts, df.count()), id_col="id").collect()
     got = features.SublinearTfidf(inputCol="text", idCol="id").fit(df).weights(df).collect()
     assert {r[:3]: pytest.approx(r[3], abs=1e-12) for r in weights} == {r[:3]: r[3] for r in got} and len(got) == len(weights)
+
+
+def test_sample_that_guides_the_solver_has_rare_terms(spark, monkeypatch):
+    """Evenly drawn rows would lack them. The rows taken stand for all rows."""
+    from pyspark.ml.linalg import Vectors
+
+    from reviewlens.operators import logistic
+
+    common, rare = 20, 10
+    # One row in nine of the first 1,800 has a rare term alone, each term 20 times; the others have five common terms.
+    terms = [[common + i // 9 % rare] if i % 9 == 4 and i < 1_800 else sorted({(i * 7 + k * k) % common for k in range(5)}) for i in range(4_000)]
+    rows = [(Vectors.sparse(common + rare, t, [1.0] * len(t)), float(i % 2), 100.0) for i, t in enumerate(terms)]
+    df = spark.createDataFrame(rows, ["features", "label", "w"]).coalesce(1)
+    samples, move = [], logistic._SampleHessian.move
+    monkeypatch.setattr(logistic._SampleHessian, "move", lambda self, *args: samples.append(self) or move(self, *args))
+    monkeypatch.setattr(logistic, "SAMPLE_ENTRIES", 2_200)
+    logistic.WeightedLogisticRegression(weightCol="w", maxIter=1).fit(df)
+    sample = samples[0]
+    assert set(sample.used) == set(range(common + rare + 1)) and len(sample.j) < 4_000
+    weight = np.bincount(sample.j, np.repeat(sample.s, np.diff(sample.row_starts, append=len(sample.j))), common + rare)
+    exact = np.bincount(np.concatenate(terms), minlength=common + rare) * 100.0
+    assert np.allclose(weight[:-1], exact, rtol=0.3)
