@@ -95,6 +95,16 @@ def test_messy_export(spark):
     assert counts["n_repeats"] == 2 and counts["n_missing_text"] == 2 and counts["n_bad_label"] == 1 and counts["n_out"] == 4
 
 
+def test_training_rows_are_told_apart_without_sorting_texts(spark, capsys):
+    """A task that sorts holds all texts of its input, copies too."""
+    lines = [(3, "kind nurse", "1.0", "4"), (1, "kind nurse", "1", "4.0"), (2, "kind nurse", "0", None), (4, None, "1", "4")]
+    rows = prepare.clean_export(spark.createDataFrame(lines, "export_row long, feedback string, sentiment_label string, ratings string"))
+    kept = rows.select("export_row", "review_text", "sentiment_label", "rating")
+    kept.explain()
+    assert {tuple(r) for r in kept.collect()} == {(1, "kind nurse", 1, 4.0), (2, "kind nurse", 0, None)}
+    assert "HashAggregate" in (plan := capsys.readouterr().out) and "SortAggregate" not in plan
+
+
 def test_standardise_headers(spark):
     df = spark.createDataFrame([(1, "t", "1", "5", "z", "q")], "export_row long, ` Feedback` string, `Sentiment Label ` string, Ratings string, `` string, `Unnamed: 5` string")
     assert prepare.standardise_export_columns(df).columns == ["export_row", "review_text", "sentiment_label", "rating"]
